@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens import operators as ops
+from bazaarlens import streaming
 from bazaarlens.plans.storage import new_run_folder, write_table
 from bazaarlens.sources.schemas import TABLE_NAMES
 from bazaarlens.sources.tables import load_tables, read_table
@@ -221,6 +222,18 @@ def load_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _row_counts(spark, stored)
 
 
+# DuckDB statement stating the row counts, over views named after the tables.
+LOAD_MARKETPLACE_TABLES_SQL = """
+SELECT 'shop_orders' AS table_name, count(*) AS rows FROM shop_orders
+UNION ALL SELECT 'order_items', count(*) FROM order_items
+UNION ALL SELECT 'order_payments', count(*) FROM order_payments
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'category_names', count(*) FROM category_names
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'sellers', count(*) FROM sellers
+"""
+
+
 # The twelve reports of the suite, by output table name.
 SUITE_REPORTS = (
     "monthly_order_volume",
@@ -251,3 +264,41 @@ def report_suite(spark: SparkSession, folder: str) -> DataFrame:
         for name in SUITE_REPORTS
     }
     return _row_counts(spark, written).withColumnRenamed("table_name", "report_name")
+
+
+# Streams over the stored files of a table
+
+
+def table_files(folder: str, name: str) -> str:
+    """The Parquet files of one table as a pattern a file stream source accepts.
+
+    ``<name>.parquet`` may be one file or a folder of part files.  A stream
+    source needs a folder or a glob, so the name is wrapped in a one-choice
+    glob, which matches exactly that path.
+    """
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
+
+
+def monthly_order_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream shop_orders into running monthly counts; newest month first."""
+    run = new_run_folder(spark, "monthly_order_volume_stream")
+    table = streaming.run_monthly_order_volume(
+        spark, table_files(folder, "shop_orders"), f"{run}/table", f"{run}/checkpoint"
+    )
+    return table.orderBy(F.col("purchase_year").desc_nulls_first())
+
+
+def order_status_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream shop_orders into running orders and exact distinct customers per status."""
+    run = new_run_folder(spark, "order_status_counts_stream")
+    return streaming.run_order_status_counts(
+        spark, table_files(folder, "shop_orders"), f"{run}/table", f"{run}/checkpoint"
+    )
+
+
+def order_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream order_items in batches and merge each into the order totals table."""
+    run = new_run_folder(spark, "order_totals_upsert")
+    return streaming.run_order_totals_upsert(
+        spark, table_files(folder, "order_items"), f"{run}/table", f"{run}/checkpoint"
+    )

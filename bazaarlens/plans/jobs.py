@@ -9,6 +9,8 @@ folder under the session's checkpoint folder and return the stored table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,14 +208,21 @@ def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return result
 
 
-def store_typed_tables(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
+def store_typed_tables(
+    spark: SparkSession, folder: str, out: str, parallel_jobs: int = 4
+) -> dict[str, DataFrame]:
     """Read the seven tables with their declared schemas and store typed copies under ``out``.
 
     A missing or mistyped column fails before anything is written.  Rows
     pass unchanged: no dedup, no fixes.  Returns the stored tables.
     """
-    typed = {name: read_table(spark, folder, name) for name in TABLE_NAMES}
-    return {name: write_table(df, f"{out}/{name}.parquet") for name, df in typed.items()}
+    typed = {name: read_table(spark, folder, name, recheck=True) for name in TABLE_NAMES}
+
+    def store(name: str) -> DataFrame:
+        return write_table(typed[name], f"{out}/{name}.parquet")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        return dict(zip(TABLE_NAMES, pool.map(store, TABLE_NAMES)))
 
 
 def load_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,18 +260,23 @@ SUITE_REPORTS = (
 )
 
 
-def report_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Store typed tables, run the twelve reports from them and store each as its own table.
+def report_suite(spark: SparkSession, folder: str, parallel_jobs: int = 4) -> DataFrame:
+    """Run the twelve reports from the raw tables and store each as its own table.
 
-    Returns one row per report: its name and the rows written.
+    The raw tables are checked against their declared schemas first.  The
+    reports are independent, so up to ``parallel_jobs`` of them are
+    submitted at once; Spark runs their stages side by side, which keeps the
+    cluster busy through each report's small final stages.  Returns one row
+    per report: its name and the rows written.
     """
     run = new_run_folder(spark, "report_suite")
-    store_typed_tables(spark, folder, f"{run}/tables")
-    tables = load_tables(spark, f"{run}/tables")
-    written = {
-        name: write_table(getattr(ops, name)(tables), f"{run}/reports/{name}.parquet")
-        for name in SUITE_REPORTS
-    }
+    tables = load_tables(spark, folder, lazy=False)
+
+    def store(name: str) -> DataFrame:
+        return write_table(getattr(ops, name)(tables), f"{run}/{name}.parquet")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = dict(zip(SUITE_REPORTS, pool.map(store, SUITE_REPORTS)))
     return _row_counts(spark, written).withColumnRenamed("table_name", "report_name")
 
 

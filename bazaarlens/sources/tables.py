@@ -78,9 +78,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one declared table from ``folder`` and check it against its schema."""
-    return conform(spark.read.parquet(table_path(folder, name)), table_schema(name), name)
+# Stored schemas of the declared columns of tables already checked in this
+# process, by path.  Later reads of the same path give Spark this schema, so
+# it skips inferring it from file footers (a job of its own) every time.
+_checked: dict[str, StructType] = {}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, recheck: bool = False) -> DataFrame:
+    """Read one declared table from ``folder`` and check it against its schema.
+
+    With ``recheck`` the stored schema is read again even if this path was
+    checked before.
+    """
+    path = table_path(folder, name)
+    declared = table_schema(name)
+    stored = None if recheck else _checked.get(path)
+    if stored is None:
+        df = spark.read.parquet(path)
+        checked = conform(df, declared, name)
+        by_name = {f.name: f for f in df.schema.fields}
+        _checked[path] = StructType([by_name[f.name] for f in declared.fields])
+        return checked
+    return conform(spark.read.schema(stored).parquet(path), declared, name)
 
 
 class MarketplaceTables:

@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
 
 
 def month_start(ts: Column | str) -> Column:
@@ -39,7 +38,7 @@ def as_date(value: str | dt.date) -> dt.date:
 
 def ntz_literal(day: dt.date) -> Column:
     """A TIMESTAMP_NTZ literal at midnight of ``day``."""
-    return F.lit(day.isoformat() + " 00:00:00").cast(TimestampNTZType())
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'")
 
 
 def in_range(ts: Column | str, start: dt.date | None, stop: dt.date | None) -> Column:
@@ -76,21 +75,20 @@ def year_bounds(year: int) -> tuple[dt.date, dt.date]:
     return dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
 
 
-def elapsed_days(later: Column | str, earlier: Column | str) -> Column:
+def elapsed_days(later: str, earlier: str) -> Column:
     """Whole 24-hour periods from ``earlier`` to ``later``, truncated toward zero.
 
     This is the day field of the interval ``later - earlier``: 23:00 to 01:00
     the next day is 0 and minus 36 hours is -1.  It differs from ``datediff``,
-    which counts calendar-date changes.  NULL if either time is NULL.
+    which counts calendar-date changes.  NULL if either time is NULL.  Takes
+    column names (or SQL expressions) and returns a BIGINT.
     """
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.extract(F.lit("DAY"), a - b).cast(LongType())
+    return F.expr(f"CAST(extract(DAY FROM ({later}) - ({earlier})) AS BIGINT)")
 
 
-def on_or_before_date(actual: Column | str, promised: Column | str) -> Column:
+def on_or_before_date(actual: str, promised: str) -> Column:
     """Whether the calendar date of ``actual`` is on or before that of ``promised``.
 
     Never NULL: a missing time counts as not on time.
     """
-    return F.coalesce(F.to_date(actual) <= F.to_date(promised), F.lit(False))
+    return F.expr(f"coalesce(to_date({actual}) <= to_date({promised}), false)")

@@ -4,7 +4,14 @@ Shares and means are reported rounded half away from zero.  Spark's decimal
 division keeps as few as six digits once operands are wide, and rounding
 that rounded value again can move a result across a half; doubles are worse.
 So a rounded ratio is computed on whole numbers (counts, or money in cents)
-with exact integer division, and only the final value becomes a DOUBLE.
+with exact integer division, and only the final value becomes a DOUBLE:
+
+    round(n / d, k) = sign(n / d) * ((2 * 10^k * |n| + |d|) div (2 * |d|)) / 10^k
+
+The rounding helpers take SQL expressions (a column name, ``sum(x)``,
+``sum(x) OVER ()`` ...) and return one Spark expression.  Handing Spark a
+single expression text costs one call into the JVM, where composing the same
+arithmetic from Column objects costs dozens.
 """
 
 from __future__ import annotations
@@ -13,18 +20,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
-
-WHOLE = DecimalType(38, 0)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def cents(money: Column | str) -> Column:
-    """A DECIMAL(_,2) amount as a whole number of cents."""
-    return (_col(money) * F.lit(100)).cast(WHOLE)
+def cents(money_sql: str) -> str:
+    """SQL for a DECIMAL(_,2) amount as a whole number of cents."""
+    return f"CAST(({money_sql}) * 100 AS DECIMAL(38,0))"
 
 
 def line_total(price: Column | str = "price", freight: Column | str = "freight_value") -> Column:
@@ -32,52 +36,44 @@ def line_total(price: Column | str = "price", freight: Column | str = "freight_v
     return _col(price) + _col(freight)
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    """``floor(a / b)`` for whole decimals with ``a >= 0`` and ``b > 0``, exactly."""
-    return ((a - a % b) / b).cast(WHOLE)
-
-
-def rounded_ratio_units(num: Column | str, den: Column | str, digits: int) -> Column:
-    """``num / den`` rounded half away from zero to ``digits`` decimals, in units of 10**-digits.
+def rounded_ratio_units_sql(num_sql: str, den_sql: str, digits: int) -> str:
+    """SQL for ``num / den`` rounded half away from zero, in whole units of 10**-digits.
 
-    Both inputs must hold whole numbers (counts, cents).  The result is a
-    whole DECIMAL(38,0): 0.125 at 3 digits is 125.  NULL when either input is
-    NULL or ``den`` is 0.
+    Both inputs must hold whole numbers (counts, cents).  0.125 at 3 digits
+    is 125.  NULL when either input is NULL or ``den`` is 0.
     """
-    n = _col(num).cast(WHOLE)
-    d = _col(den).cast(WHOLE)
-    scale = F.lit(2 * 10**digits).cast(WHOLE)
-    magnitude = _floor_div(F.abs(n) * scale + F.abs(d), F.abs(d) * F.lit(2).cast(WHOLE))
-    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1)).cast(WHOLE)
-    return F.when(d != 0, sign * magnitude).cast(WHOLE)
+    n = f"CAST(({num_sql}) AS DECIMAL(38,0))"
+    d = f"CAST(({den_sql}) AS DECIMAL(38,0))"
+    sign = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
+    magnitude = f"((abs({n}) * {2 * 10**digits} + abs({d})) div (abs({d}) * 2))"
+    return f"(CASE WHEN {d} <> 0 THEN CAST({sign} * {magnitude} AS BIGINT) END)"
 
 
-def units_to_double(units: Column, digits: int) -> Column:
-    """Turn whole units of 10**-digits into the nearest DOUBLE."""
-    return units.cast(DoubleType()) / F.lit(float(10**digits))
+def rounded_ratio_units(num_sql: str, den_sql: str, digits: int) -> Column:
+    """``num / den`` rounded half away from zero, as a BIGINT count of 10**-digits units."""
+    return F.expr(rounded_ratio_units_sql(num_sql, den_sql, digits))
 
 
-def rounded_ratio(num: Column | str, den: Column | str, digits: int) -> Column:
+def rounded_ratio(num_sql: str, den_sql: str, digits: int) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` decimals, as a DOUBLE."""
-    return units_to_double(rounded_ratio_units(num, den, digits), digits)
+    units = rounded_ratio_units_sql(num_sql, den_sql, digits)
+    return F.expr(f"CAST({units} AS DOUBLE) / {10**digits}D")
 
 
-def share_of_total(value: Column | str, total: Column | str, digits: int, percent: bool = False) -> Column:
+def share_of_total(value_sql: str, total_sql: str, digits: int, percent: bool = False) -> Column:
     """A whole-number value's rounded fraction (or percentage) of a whole-number total."""
-    num = _col(value).cast(WHOLE)
-    if percent:
-        num = num * F.lit(100).cast(WHOLE)
-    return rounded_ratio(num, total, digits)
+    num = f"CAST(({value_sql}) AS DECIMAL(38,0)) * 100" if percent else value_sql
+    return rounded_ratio(num, total_sql, digits)
 
 
-def money_share(value: Column | str, total: Column | str, digits: int, percent: bool = False) -> Column:
+def money_share(value_sql: str, total_sql: str, digits: int, percent: bool = False) -> Column:
     """An amount's rounded fraction (or percentage) of a total amount, both DECIMAL(_,2)."""
-    return share_of_total(cents(value), cents(total), digits, percent)
+    return share_of_total(cents(value_sql), cents(total_sql), digits, percent)
 
 
 def plain_ratio(num: Column | str, den: Column | str) -> Column:
     """Unrounded ``num / den`` in DOUBLE; NULL when ``den`` is 0 or NULL."""
-    return F.try_divide(_col(num).cast(DoubleType()), _col(den).cast(DoubleType()))
+    return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
 # Price bands for totals: upper edges (exclusive) and the label of each band;
@@ -112,7 +108,7 @@ def price_band(
     return expr.otherwise(labels[-1]) if expr is not None else F.lit(labels[-1])
 
 
-def bin_lower_edge(money: Column | str, width: int) -> Column:
+def bin_lower_edge(money_sql: str, width: int) -> Column:
     """Lower edge of the ``width``-wide bin holding an amount, as a BIGINT.
 
     ``floor(x / width) * width`` computed on cents, so 49.99 falls in 45 and
@@ -120,6 +116,5 @@ def bin_lower_edge(money: Column | str, width: int) -> Column:
     """
     if int(width) != width or width <= 0:
         raise ValueError("bin width must be a positive whole number")
-    step = F.lit(100 * int(width)).cast(WHOLE)
-    c = cents(money)
-    return ((c - F.pmod(c, step)) / F.lit(100)).cast("bigint")
+    c = cents(money_sql)
+    return F.expr(f"CAST(({c} - pmod({c}, {100 * int(width)})) div 100 AS BIGINT)")

@@ -15,13 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
 
 from bazaarlens.functions.dates import in_range, year_bounds
 from bazaarlens.functions.numbers import cents, line_total, rounded_ratio, rounded_ratio_units
 from bazaarlens.sources.tables import MarketplaceTables
 
-SALES = DecimalType(33, 2)
+SALES = "decimal(33,2)"
 WITHOUT_CATEGORY = "without_category"
 
 
@@ -115,12 +114,13 @@ def category_sales_share(t: MarketplaceTables, year: int = 2017) -> DataFrame:
     ``total_price_percent`` is a fraction despite its name (0.125 is one
     eighth); the NULL category stays NULL.
     """
-    total = F.sum("total_price").over(Window.partitionBy())
     return (
         category_sales(t, year)
         .select(
             "product_category",
-            rounded_ratio(cents("total_price"), cents(total), 3).alias("total_price_percent"),
+            rounded_ratio(cents("total_price"), cents("sum(total_price) OVER ()"), 3).alias(
+                "total_price_percent"
+            ),
         )
         .orderBy(F.col("total_price_percent").desc_nulls_first())
     )
@@ -128,12 +128,11 @@ def category_sales_share(t: MarketplaceTables, year: int = 2017) -> DataFrame:
 
 def _category_pct_units(t: MarketplaceTables, year: int) -> DataFrame:
     """Category percentages in exact thousandths of a percent (125 = 0.125%)."""
-    total = F.sum("total_price").over(Window.partitionBy())
     return category_sales(t, year).select(
         F.coalesce("product_category", F.lit(WITHOUT_CATEGORY)).alias("product_category"),
-        rounded_ratio_units(cents("total_price") * F.lit(100), cents(total), 3)
-        .cast("bigint")
-        .alias("pct_units"),
+        rounded_ratio_units(
+            cents("total_price") + " * 100", cents("sum(total_price) OVER ()"), 3
+        ).alias("pct_units"),
     )
 
 
@@ -144,7 +143,7 @@ def category_sales_pct(t: MarketplaceTables, year: int = 2017) -> DataFrame:
     """
     return _category_pct_units(t, year).select(
         "product_category",
-        (F.col("pct_units").cast(DoubleType()) / F.lit(1000.0)).alias("total_sales_pct"),
+        (F.col("pct_units").cast("double") / F.lit(1000.0)).alias("total_sales_pct"),
     )
 
 
@@ -163,7 +162,7 @@ def category_pareto(t: MarketplaceTables, year: int = 2017) -> DataFrame:
     """Pareto curve: running total of category percentages from the largest down."""
     return _pareto_units(t, year).select(
         "product_category",
-        (F.col("running_units").cast(DoubleType()) / F.lit(1000.0)).alias("total_sales_running_sum"),
+        (F.col("running_units").cast("double") / F.lit(1000.0)).alias("total_sales_running_sum"),
     )
 
 
@@ -178,10 +177,10 @@ def pareto_top_categories(t: MarketplaceTables, year: int = 2017, threshold: flo
     return (
         _pareto_units(t, year)
         .withColumn("before_ties", F.col("running_units") - F.sum("pct_units").over(ties))
-        .where(F.col("before_ties").cast(DoubleType()) < F.lit(float(threshold) * 1000.0))
+        .where(F.col("before_ties").cast("double") < F.lit(float(threshold) * 1000.0))
         .select(
             "product_category",
-            (F.col("running_units").cast(DoubleType()) / F.lit(1000.0)).alias(
+            (F.col("running_units").cast("double") / F.lit(1000.0)).alias(
                 "total_sales_running_sum"
             ),
         )
@@ -200,7 +199,7 @@ def category_sales_share_by_year(t: MarketplaceTables) -> DataFrame:
         .groupBy("approval_year", F.col("product_category_name_english").alias("product_category"))
         .agg(F.sum("total_price").cast(SALES).alias("total_price"))
     )
-    year_total = F.sum("total_price").over(Window.partitionBy("approval_year"))
+    year_total = "sum(total_price) OVER (PARTITION BY approval_year)"
     return per_category.select(
         "approval_year",
         "product_category",

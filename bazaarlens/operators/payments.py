@@ -8,9 +8,8 @@ different value count apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType
 
 from bazaarlens.functions.numbers import line_total, share_of_total
 from bazaarlens.sources.tables import MarketplaceTables
@@ -63,10 +62,10 @@ def order_payment_lines(t: MarketplaceTables) -> DataFrame:
         "order_id",
         "order_approved_at",
         "payment_type",
-        (copies * F.coalesce("lines", F.lit(0))).cast(LongType()).alias("orders"),
-        (F.col("item_price") * copies).cast(DecimalType(22, 2)).alias("price"),
-        (F.col("item_freight") * copies).cast(DecimalType(22, 2)).alias("freight_value"),
-        (F.col("item_total") * copies).cast(DecimalType(23, 2)).alias("total_price"),
+        (copies * F.coalesce("lines", F.lit(0))).cast("bigint").alias("orders"),
+        (F.col("item_price") * copies).cast("decimal(22,2)").alias("price"),
+        (F.col("item_freight") * copies).cast("decimal(22,2)").alias("freight_value"),
+        (F.col("item_total") * copies).cast("decimal(23,2)").alias("total_price"),
         "payment_value",
         "payment_installments",
     )
@@ -86,9 +85,7 @@ def payment_method_mix(t: MarketplaceTables) -> DataFrame:
     return purchases.select(
         "payment_type",
         "purchases",
-        share_of_total("purchases", F.sum("purchases").over(Window.partitionBy()), 2).alias(
-            "payment_type_pct"
-        ),
+        share_of_total("purchases", "sum(purchases) OVER ()", 2).alias("payment_type_pct"),
     ).orderBy(F.col("purchases").desc(), "payment_type")
 
 

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
 from bazaarlens.functions.numbers import (
     PRICE_BAND_EDGES,
@@ -70,9 +69,7 @@ def price_band_distribution(
     return bands.select(
         "total_price_ranges",
         "purchases",
-        share_of_total("purchases", F.sum("purchases").over(Window.partitionBy()), 2).alias(
-            "price_ranges_pct"
-        ),
+        share_of_total("purchases", "sum(purchases) OVER ()", 2).alias("price_ranges_pct"),
     ).orderBy("total_price_ranges")
 
 
@@ -108,7 +105,7 @@ def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -
     agg = [
         F.first("n").alias("n"),
         F.first("total").alias("total"),
-        ((F.min(mid) + F.max(mid)).cast(DoubleType()) / F.lit(2.0)).alias("median"),
+        ((F.min(mid) + F.max(mid)).cast("double") / F.lit(2.0)).alias("median"),
     ]
     return picked.groupBy(*keys).agg(*agg) if keys else picked.agg(*agg)
 
@@ -116,7 +113,7 @@ def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -
 def _price_stats(per_value: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_value.select(
         *keys,
-        rounded_ratio(F.col("total"), F.col("n") * F.lit(100), 2).alias("avg_price"),
+        rounded_ratio("total", "n * 100", 2).alias("avg_price"),
         (F.col("median") / F.lit(100.0)).alias("median_price"),
     )
 
@@ -124,9 +121,9 @@ def _price_stats(per_value: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _approx_price_stats(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     v = F.col(value)
     agg: list[Column] = [
-        rounded_ratio(F.sum(v), F.count(v) * F.lit(100), 2).alias("avg_price"),
+        rounded_ratio(f"sum({value})", f"count({value}) * 100", 2).alias("avg_price"),
         (
-            F.percentile_approx(v.cast(LongType()), 0.5, APPROX_ACCURACY).cast(DoubleType())
+            F.percentile_approx(v.cast("bigint"), 0.5, APPROX_ACCURACY).cast("double")
             / F.lit(100.0)
         ).alias("median_price"),
     ]
@@ -134,7 +131,7 @@ def _approx_price_stats(values: DataFrame, keys: Sequence[str], value: str) -> D
 
 
 def _product_total_cents(t: MarketplaceTables) -> DataFrame:
-    return order_product_totals(t).select(cents("total_price").alias("price_cents"))
+    return order_product_totals(t).select(F.expr(cents("total_price")).alias("price_cents"))
 
 
 def price_summary(t: MarketplaceTables) -> DataFrame:
@@ -152,7 +149,7 @@ def price_summary_approx(t: MarketplaceTables) -> DataFrame:
 def _customer_order_cents(t: MarketplaceTables) -> DataFrame:
     # shop_orders rows (repeats counted) whose order has item lines, each with
     # its order's total; an inner join drops orders without lines.
-    totals = order_totals(t).select("order_id", cents("total_price").alias("price_cents"))
+    totals = order_totals(t).select("order_id", F.expr(cents("total_price")).alias("price_cents"))
     return t.shop_orders.select("order_id", "customer_id").join(totals, "order_id", "inner")
 
 

@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType
 
 from bazaarlens.functions.dates import (
     as_date,
@@ -29,7 +28,7 @@ from bazaarlens.functions.dates import (
 from bazaarlens.functions.numbers import line_total, plain_ratio
 from bazaarlens.sources.tables import MarketplaceTables
 
-SALES = DecimalType(33, 2)
+SALES = "decimal(33,2)"
 
 
 def order_totals(t: MarketplaceTables) -> DataFrame:
@@ -44,7 +43,7 @@ def order_totals(t: MarketplaceTables) -> DataFrame:
     collapses map-side.
     """
     return t.order_items.groupBy("order_id").agg(
-        F.sum("order_item_id").cast(LongType()).alias("items"),
+        F.sum("order_item_id").cast("bigint").alias("items"),
         F.count("product_id").alias("products"),
         F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight_value"),
@@ -98,7 +97,7 @@ def quarterly_sales(
         orders.join(totals.select("order_id", "items", "total_price"), "order_id", "left")
         .groupBy("year_quarter")
         .agg(
-            F.sum("items").cast(LongType()).alias("items"),
+            F.sum("items").cast("bigint").alias("items"),
             F.sum("total_price").cast(SALES).alias("total_price"),
         )
     )

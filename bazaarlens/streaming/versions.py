@@ -20,7 +20,7 @@ VERSION = "version"
 def write_version(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Store ``df`` as version ``batch_id`` of the table, replacing any earlier attempt."""
     (
-        df.withColumn(VERSION, F.lit(batch_id).cast(LongType()))
+        df.withColumn(VERSION, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(VERSION)

@@ -43,6 +43,9 @@ def order_product_totals(t: MarketplaceTables) -> DataFrame:
     ``price + freight_value`` over lines that have both; a sum with nothing to
     add is NULL; repeated lines count each time.
     """
+    stored = t.derived("order_product_totals")
+    if stored is not None:
+        return stored
     per_order_product = t.order_items.groupBy("order_id", "product_id").agg(
         F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight_value"),

@@ -42,6 +42,9 @@ def order_totals(t: MarketplaceTables) -> DataFrame:
     The partial aggregate runs before the shuffle, so a very large order
     collapses map-side.
     """
+    stored = t.derived("order_totals")
+    if stored is not None:
+        return stored
     return t.order_items.groupBy("order_id").agg(
         F.sum("order_item_id").cast("bigint").alias("items"),
         F.count("product_id").alias("products"),

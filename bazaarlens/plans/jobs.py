@@ -263,21 +263,34 @@ SUITE_REPORTS = (
 def report_suite(spark: SparkSession, folder: str, parallel_jobs: int = 4) -> DataFrame:
     """Run the twelve reports from the raw tables and store each as its own table.
 
-    The raw tables are checked against their declared schemas first.  The
+    The raw tables are checked against their declared schemas first, and the
+    order totals and order-and-product totals, which several reports read,
+    are stored once in the run folder and read back from there.  The
     reports are independent, so up to ``parallel_jobs`` of them are
     submitted at once; Spark runs their stages side by side, which keeps the
     cluster busy through each report's small final stages.  Returns one row
-    per report: its name and the rows written.
+    per report: its name, the rows written and the stored table's path.
     """
     run = new_run_folder(spark, "report_suite")
-    tables = load_tables(spark, folder, lazy=False)
+    raw = load_tables(spark, folder, lazy=False)
+    # Intermediates that several reports share are computed and stored once.
+    tables = raw.with_derived(
+        order_totals=write_table(ops.order_totals(raw), f"{run}/shared/order_totals.parquet"),
+        order_product_totals=write_table(
+            ops.order_product_totals(raw), f"{run}/shared/order_product_totals.parquet"
+        ),
+    )
 
     def store(name: str) -> DataFrame:
         return write_table(getattr(ops, name)(tables), f"{run}/{name}.parquet")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         written = dict(zip(SUITE_REPORTS, pool.map(store, SUITE_REPORTS)))
-    return _row_counts(spark, written).withColumnRenamed("table_name", "report_name")
+    return _row_counts(spark, written).select(
+        F.col("table_name").alias("report_name"),
+        "rows",
+        F.concat(F.lit(f"{run}/"), F.col("table_name"), F.lit(".parquet")).alias("path"),
+    )
 
 
 # Streams over the stored files of a table

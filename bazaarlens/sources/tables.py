@@ -119,6 +119,22 @@ class MarketplaceTables:
         self._frames = dict(frames or {})
         self._spark = spark
         self._folder = folder
+        self._derived: dict[str, DataFrame] = {}
+
+    def with_derived(self, **tables: DataFrame) -> MarketplaceTables:
+        """A bundle that also carries stored intermediate tables, by name.
+
+        Reports that need ``order_totals`` or ``order_product_totals`` use a
+        carried table instead of computing it again, so a caller running
+        many reports computes each intermediate once.
+        """
+        bundle = MarketplaceTables(self._frames, self._spark, self._folder)
+        bundle._derived = {**self._derived, **tables}
+        return bundle
+
+    def derived(self, name: str) -> DataFrame | None:
+        """A carried intermediate table, or None."""
+        return self._derived.get(name)
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:

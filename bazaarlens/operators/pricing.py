@@ -33,8 +33,9 @@ from bazaarlens.operators.categories import order_product_totals
 from bazaarlens.operators.sales import order_totals
 from bazaarlens.sources.tables import MarketplaceTables
 
-# Relative rank error of the approximate median: 1 / accuracy of the sketch.
-APPROX_ACCURACY = 10000
+# Sketch accuracy of the approximate median: its rank error is at most n / accuracy,
+# here 0.1% of the group's values.
+APPROX_ACCURACY = 1000
 
 
 def price_histogram(t: MarketplaceTables, width: int = 5) -> DataFrame:

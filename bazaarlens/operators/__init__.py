@@ -22,6 +22,7 @@ from bazaarlens.operators.fulfillment import (
     late_orders,
     on_time_delivery,
     on_time_rate,
+    seller_handover_delays,
 )
 from bazaarlens.operators.geography import (
     customer_state_share,
@@ -31,7 +32,11 @@ from bazaarlens.operators.geography import (
     states_without_supply,
     top_customer_states,
 )
-from bazaarlens.operators.payments import order_payment_lines, payment_method_mix
+from bazaarlens.operators.payments import (
+    order_payment_lines,
+    payment_installments_mix,
+    payment_method_mix,
+)
 from bazaarlens.operators.pricing import (
     customer_price_stats,
     customer_price_stats_approx,
@@ -75,6 +80,7 @@ __all__ = [
     "order_totals",
     "orders_with_totals",
     "pareto_top_categories",
+    "payment_installments_mix",
     "payment_method_mix",
     "price_band_distribution",
     "price_histogram",
@@ -84,6 +90,7 @@ __all__ = [
     "quarterly_sales",
     "quarterly_sales_growth",
     "quarterly_sales_growth_all",
+    "seller_handover_delays",
     "state_demand",
     "state_demand_supply",
     "state_supply",

@@ -89,6 +89,33 @@ def payment_method_mix(t: MarketplaceTables) -> DataFrame:
     ).orderBy(F.col("purchases").desc(), "payment_type")
 
 
+def payment_installments_mix(t: MarketplaceTables) -> DataFrame:
+    """Per payment type and installment count: purchases and their fraction within the type.
+
+    Purchases are counted as in :func:`payment_method_mix`: distinct
+    (order, type, value, installments) over typed payments of approved
+    orders.  ``installments_pct`` is the fraction of the type's purchases,
+    2 decimals.  Ordered by type, then installments.
+    """
+    approved_ids = _approved_orders(t).select("order_id")
+    purchases = (
+        _typed_payments(t)
+        .select(*PAYMENT_KEY)
+        .distinct()
+        .join(approved_ids, "order_id", "left_semi")
+        .groupBy("payment_type", "payment_installments")
+        .agg(F.count(F.lit(1)).alias("purchases"))
+    )
+    return purchases.select(
+        "payment_type",
+        "payment_installments",
+        "purchases",
+        share_of_total("purchases", "sum(purchases) OVER (PARTITION BY payment_type)", 2).alias(
+            "installments_pct"
+        ),
+    ).orderBy("payment_type", "payment_installments")
+
+
 # DuckDB statements stating the same results, over views named after the tables.
 # The oracle builds the three-way join literally.
 
@@ -124,3 +151,22 @@ SELECT payment_type, purchases,
 FROM whole
 ORDER BY purchases DESC, payment_type
 """
+
+PAYMENT_INSTALLMENTS_MIX_SQL = """
+WITH bought AS (
+  SELECT DISTINCT p.order_id, p.payment_type, p.payment_value, p.payment_installments
+  FROM order_payments p
+  WHERE p.payment_type IS NOT NULL
+    AND p.order_id IN (SELECT order_id FROM shop_orders WHERE order_approved_at IS NOT NULL)
+), per_count AS (
+  SELECT payment_type, payment_installments, count(*) AS purchases FROM bought GROUP BY 1, 2
+), whole AS (
+  SELECT *, CAST(purchases AS HUGEINT) AS n,
+         CAST(sum(purchases) OVER (PARTITION BY payment_type) AS HUGEINT) AS d
+  FROM per_count
+)
+SELECT payment_type, payment_installments, purchases,
+       CASE WHEN d <> 0 THEN ((200 * n + d) // (2 * d)) / 100.0 END AS installments_pct
+FROM whole
+ORDER BY payment_type, payment_installments
+"""

@@ -129,6 +129,10 @@ def late_orders(spark: SparkSession, folder: str) -> DataFrame:
     return ops.late_orders(_t(spark, folder))
 
 
+def seller_handover_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.seller_handover_delays(_t(spark, folder))
+
+
 # Payments
 
 
@@ -140,6 +144,10 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     return ops.payment_method_mix(_t(spark, folder))
 
 
+def payment_installments_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.payment_installments_mix(_t(spark, folder))
+
+
 # Prices
 
 

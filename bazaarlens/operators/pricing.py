@@ -4,13 +4,12 @@ The distributions work on :func:`order_product_totals` (one row per order,
 product and category), not on single items or whole orders.
 
 Exact medians are taken from a value histogram rather than by collecting
-values: rows are first counted per (group, value) in cents, which Spark
-partially aggregates and spreads over the cluster by value; then a running
-count over each group's distinct values, in value order, finds the one or two
-middle ranks.  A group's sorted distinct values stream through a spillable
-window instead of sitting in one in-memory buffer.  The approximate variants
-use ``percentile_approx``, whose fixed-size sketches merge map-side, for
-groups with very many distinct values.
+values: rows are counted per (group, value) in cents, split into value
+buckets at approximate quantiles, and only the buckets holding the middle
+ranks are walked in order (see :func:`_median_from_histogram`), so a group
+holding a large share of all rows is spread over many tasks.  The
+approximate variants use ``percentile_approx``, whose fixed-size sketches
+merge map-side.
 """
 
 from __future__ import annotations
@@ -74,41 +73,91 @@ def price_band_distribution(
     ).orderBy("total_price_ranges")
 
 
+# Exact medians split every group into value buckets cut at approximate
+# quantiles, so no task walks more than about 1 / MEDIAN_BUCKETS of a group.
+MEDIAN_BUCKETS = 64
+CUT_ACCURACY = 10000
+
+
 def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Exact median and mean of whole-number ``value`` per ``keys`` (one row overall if none).
+    """Exact median, count and sum of whole-number ``value`` per ``keys`` (one row overall if none).
 
     Returns ``keys`` plus ``n`` (non-NULL values), ``total`` (their sum) and
     ``median`` (a DOUBLE, the mean of the two middle values for an even
     count).  Groups whose values are all NULL keep a row with NULL figures.
+
+    1. Rows are counted per (group, value): Spark combines them map-side and
+       spreads a large group over the cluster by value.
+    2. Each group's values are split into buckets at cut points from a
+       fixed-size quantile sketch (``percentile_approx``), so buckets hold
+       similar numbers of rows.
+    3. Row counts per bucket, at most ``MEDIAN_BUCKETS`` rows per group, give
+       each bucket's rank range; only the one or two buckets that hold the
+       middle ranks are read again.
+    4. Inside those buckets a running count in value order finds the values
+       at the middle ranks.  A group's hot values never meet in one task.
     """
+    keys = list(keys)
     v = F.col(value)
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
-    present = F.when(v.isNotNull(), F.col("c"))
+    hist = values.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+    probs = [i / MEDIAN_BUCKETS for i in range(1, MEDIAN_BUCKETS)]
+    if keys:
+        cuts = values.groupBy(*keys).agg(
+            F.percentile_approx(v, probs, CUT_ACCURACY).alias("cuts")
+        )
+        tagged = hist.join(cuts, keys, "inner").withColumn(
+            "bucket", F.expr(f"size(filter(cuts, x -> x < {value}))")
+        )
+    else:
+        # One group: its cut points are a fixed-size list, taken to the driver.
+        row = values.agg(F.percentile_approx(v, probs, CUT_ACCURACY).alias("cuts")).first()
+        points = [] if row is None or row["cuts"] is None else sorted(set(row["cuts"]))
+        bucket = (
+            F.expr(f"size(filter(array({', '.join(str(int(p)) for p in points)}), x -> x < {value}))")
+            if points
+            else F.lit(0)
+        )
+        tagged = hist.withColumn("bucket", bucket)
+
+    per_bucket = tagged.groupBy(*keys, "bucket").agg(
+        F.sum("c").alias("bc"), F.sum(v * F.col("c")).alias("bs")
+    )
     group = Window.partitionBy(*keys)
-    in_order = group.orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.select(
+    ranked_buckets = per_bucket.select(
         *keys,
-        value,
-        "c",
-        F.sum(present).over(in_order).alias("upto"),
-        F.sum(present).over(group).alias("n"),
-        F.sum(v * F.col("c")).over(group).alias("total"),
-        F.row_number().over(group.orderBy(v.asc_nulls_last())).alias("position"),
+        "bucket",
+        "bc",
+        (F.sum("bc").over(group.orderBy("bucket")) - F.col("bc")).alias("before"),
+        F.sum("bc").over(group).alias("n"),
+        F.sum("bs").over(group).alias("total"),
     )
     n = F.col("n")
-    low_rank = F.floor((n + 1) / 2)
-    high_rank = F.floor(n / 2) + 1
-    # Keep the rows whose rank span [upto - c + 1, upto] meets the middle ranks,
-    # plus one row per group so that groups with no values survive.
-    middle = v.isNotNull() & (F.col("upto") >= low_rank) & (F.col("upto") - F.col("c") < high_rank)
-    picked = ranked.where(middle | (F.col("position") == 1))
-    mid = F.when(middle, v)
+    low_rank = F.expr("(n + 1) div 2")
+    high_rank = F.expr("n div 2 + 1")
+    # Buckets whose rank span [before + 1, before + bc] meets the middle ranks.
+    target = ranked_buckets.where(
+        (F.col("before") + F.col("bc") >= low_rank) & (F.col("before") < high_rank)
+    ).select(*keys, "bucket", "before", "n", "total")
+
+    in_bucket = Window.partitionBy(*keys, "bucket").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    candidates = tagged.join(target, [*keys, "bucket"], "inner").select(
+        *keys, value, "c", "n", "total", (F.col("before") + F.sum("c").over(in_bucket)).alias("upto")
+    )
+    middle = candidates.where(
+        (F.col("upto") >= low_rank) & (F.col("upto") - F.col("c") < high_rank)
+    )
     agg = [
         F.first("n").alias("n"),
         F.first("total").alias("total"),
-        ((F.min(mid) + F.max(mid)).cast("double") / F.lit(2.0)).alias("median"),
+        ((F.min(v) + F.max(v)).cast("double") / F.lit(2.0)).alias("median"),
     ]
-    return picked.groupBy(*keys).agg(*agg) if keys else picked.agg(*agg)
+    if not keys:
+        return middle.agg(*agg)
+    medians = middle.groupBy(*keys).agg(*agg)
+    groups = values.select(*keys).distinct()
+    return groups.join(medians, keys, "left")
 
 
 def _price_stats(per_value: DataFrame, keys: Sequence[str]) -> DataFrame:

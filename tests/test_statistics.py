@@ -58,6 +58,8 @@ def test_exact_median_by_group(spark):
         size = 600 if g == 0 else rng.randint(1, 30)
         rows += [(g, rng.choice([None, rng.randint(0, 50)])) for _ in range(size)]
     rows.append((99, None))
+    # A wide group with many distinct values spans many value buckets.
+    rows += [(100, rng.randint(-(10**6), 10**6)) for _ in range(5001)]
     df = spark.createDataFrame(rows, "g int, v long")
     got = {r["g"]: (r["n"], r["median"]) for r in _median_from_histogram(df, ["g"], "v").collect()}
     for g in {r[0] for r in rows}:
@@ -68,6 +70,15 @@ def test_exact_median_by_group(spark):
             assert got[g] == (None, None)
 
 
+def test_exact_median_single_group(spark):
+    rng = random.Random(11)
+    for size in (1, 2, 7, 4000):
+        values = [rng.randint(0, 10**7) for _ in range(size)] + [rng.randint(0, 3) for _ in range(size)]
+        df = spark.createDataFrame([(v,) for v in values], "v long")
+        got = _median_from_histogram(df, [], "v").first()
+        assert (got["n"], got["total"], got["median"]) == (len(values), sum(values), _brute_median(values))
+
+
 def _rank_ok(values, picked, tolerance):
     v = sorted(values)
     n = len(v)

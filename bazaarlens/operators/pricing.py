@@ -4,8 +4,8 @@ The distributions work on :func:`order_product_totals` (one row per order,
 product and category), not on single items or whole orders.
 
 Exact medians are taken from a value histogram rather than by collecting
-values: rows are counted per (group, value) in cents, split into value
-buckets at approximate quantiles, and only the buckets holding the middle
+values: rows are counted per (group, value) in cents, split into ordered
+value buckets, and only the buckets holding the middle
 ranks are walked in order (see :func:`_median_from_histogram`), so a group
 holding a large share of all rows is spread over many tasks.  The
 approximate variants use ``percentile_approx``, whose fixed-size sketches
@@ -73,10 +73,18 @@ def price_band_distribution(
     ).orderBy("total_price_ranges")
 
 
-# Exact medians split every group into value buckets cut at approximate
-# quantiles, so no task walks more than about 1 / MEDIAN_BUCKETS of a group.
+# Exact medians split every group's values into MEDIAN_BUCKETS ranges, equal
+# on a log scale between the group's smallest and largest value, so a group
+# holding a large share of all rows is walked by many tasks, not one.
 MEDIAN_BUCKETS = 64
-CUT_ACCURACY = 10000
+
+
+def _log_bucket(value: str, low: str, high: str) -> str:
+    # Non-decreasing in the value, 0 at ``low`` and below MEDIAN_BUCKETS at ``high``.
+    return (
+        f"CAST(floor({MEDIAN_BUCKETS} * ln(1D + CAST({value} - {low} AS DOUBLE))"
+        f" / ln(2D + CAST({high} - {low} AS DOUBLE))) AS INT)"
+    )
 
 
 def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -88,39 +96,37 @@ def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -
 
     1. Rows are counted per (group, value): Spark combines them map-side and
        spreads a large group over the cluster by value.
-    2. Each group's values are split into buckets at cut points from a
-       fixed-size quantile sketch (``percentile_approx``), so buckets hold
-       similar numbers of rows.
+    2. Each group's values fall into ordered buckets, ranges equal on a log
+       scale between the group's minimum and maximum.
     3. Row counts per bucket, at most ``MEDIAN_BUCKETS`` rows per group, give
        each bucket's rank range; only the one or two buckets that hold the
        middle ranks are read again.
     4. Inside those buckets a running count in value order finds the values
-       at the middle ranks.  A group's hot values never meet in one task.
+       at the middle ranks.
     """
     keys = list(keys)
     v = F.col(value)
-    hist = values.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
-    probs = [i / MEDIAN_BUCKETS for i in range(1, MEDIAN_BUCKETS)]
+    # NULL values stay in ``counted`` (their bucket is NULL and they are left
+    # out of every count), so all branches below share one aggregation.
+    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
     if keys:
-        cuts = values.groupBy(*keys).agg(
-            F.percentile_approx(v, probs, CUT_ACCURACY).alias("cuts")
-        )
-        tagged = hist.join(cuts, keys, "inner").withColumn(
-            "bucket", F.expr(f"size(filter(cuts, x -> x < {value}))")
+        # One row per group, also for groups whose values are all NULL.
+        ranges = counted.groupBy(*keys).agg(F.min(v).alias("low"), F.max(v).alias("high"))
+        tagged = counted.join(ranges.where(F.col("low").isNotNull()), keys, "inner").withColumn(
+            "bucket", F.expr(_log_bucket(value, "low", "high"))
         )
     else:
-        # One group: its cut points are a fixed-size list, taken to the driver.
-        row = values.agg(F.percentile_approx(v, probs, CUT_ACCURACY).alias("cuts")).first()
-        points = [] if row is None or row["cuts"] is None else sorted(set(row["cuts"]))
+        # One group: its range is two numbers, taken to the driver.
+        row = counted.agg(F.min(v).alias("low"), F.max(v).alias("high")).first()
         bucket = (
-            F.expr(f"size(filter(array({', '.join(str(int(p)) for p in points)}), x -> x < {value}))")
-            if points
+            F.expr(_log_bucket(value, str(int(row["low"])), str(int(row["high"]))))
+            if row is not None and row["low"] is not None
             else F.lit(0)
         )
-        tagged = hist.withColumn("bucket", bucket)
+        tagged = counted.withColumn("bucket", F.when(v.isNotNull(), bucket))
 
     per_bucket = tagged.groupBy(*keys, "bucket").agg(
-        F.sum("c").alias("bc"), F.sum(v * F.col("c")).alias("bs")
+        F.sum(F.when(v.isNotNull(), F.col("c"))).alias("bc"), F.sum(v * F.col("c")).alias("bs")
     )
     group = Window.partitionBy(*keys)
     ranked_buckets = per_bucket.select(
@@ -156,8 +162,7 @@ def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -
     if not keys:
         return middle.agg(*agg)
     medians = middle.groupBy(*keys).agg(*agg)
-    groups = values.select(*keys).distinct()
-    return groups.join(medians, keys, "left")
+    return ranges.select(*keys).join(medians, keys, "left")
 
 
 def _price_stats(per_value: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,14 +1,20 @@
-"""Tables kept current by a stream, stored as one version per micro-batch.
+"""Tables kept current by a stream, stored as numbered Parquet partitions.
 
-A micro-batch writes its version into the partition ``version=<batch id>``
+A micro-batch writes its rows into the partition ``<column>=<batch id>``
 with dynamic partition overwrite.  If a batch is replayed after a failure,
 Spark hands ``foreachBatch`` the same batch id and the same rows, and the
 rewrite replaces the partition with identical content, so the table is
-exactly-once without any transaction log.  Readers take the highest version.
+exactly-once without any transaction log.
+
+Which ids exist is read from the file listing Spark makes when it opens the
+folder (``DataFrame.inputFiles``), so finding the newest version starts no
+job and reads no file.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,39 +23,71 @@ from pyspark.sql.types import LongType, StructField, StructType
 VERSION = "version"
 
 
-def write_version(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Store ``df`` as version ``batch_id`` of the table, replacing any earlier attempt."""
+def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Store ``df`` as partition ``column=value`` of the table at ``path``, replacing any earlier attempt."""
     (
-        df.withColumn(VERSION, F.lit(batch_id).cast("bigint"))
+        df.withColumn(column, F.lit(value).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
-        .parquet(table_path)
+        .partitionBy(column)
+        .parquet(path)
     )
 
 
-def _versions(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame | None:
-    full = StructType([*schema.fields, StructField(VERSION, LongType(), True)])
+def _partitioned(spark: SparkSession, path: str, schema: StructType, column: str) -> DataFrame | None:
+    full = StructType([*schema.fields, StructField(column, LongType(), True)])
     try:
-        return spark.read.schema(full).parquet(table_path)
+        return spark.read.schema(full).parquet(path)
     except AnalysisException:
         return None
 
 
-def read_version(spark: SparkSession, table_path: str, schema: StructType, version: int) -> DataFrame:
-    """One stored version (empty if it was never written); partition pruning reads only it."""
-    df = _versions(spark, table_path, schema)
+def partition_ids(spark: SparkSession, path: str, schema: StructType, column: str) -> list[int]:
+    """The ids of the stored partitions that hold at least one file, ascending."""
+    df = _partitioned(spark, path, schema, column)
+    if df is None:
+        return []
+    pattern = re.compile(rf"/{re.escape(column)}=(-?\d+)/")
+    found = set()
+    for name in df.inputFiles():
+        match = pattern.search(name)
+        if match:
+            found.add(int(match.group(1)))
+    return sorted(found)
+
+
+def read_partitions(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    column: str,
+    low: int | None = None,
+    high: int | None = None,
+) -> DataFrame:
+    """Rows of the partitions with ``low < id <= high`` (either bound optional); partition pruning reads only those."""
+    df = _partitioned(spark, path, schema, column)
     if df is None:
         return spark.createDataFrame([], schema)
-    return df.where(F.col(VERSION) == F.lit(version)).drop(VERSION)
+    if low is not None:
+        df = df.where(F.col(column) > F.lit(low))
+    if high is not None:
+        df = df.where(F.col(column) <= F.lit(high))
+    return df.drop(column)
+
+
+def write_version(df: DataFrame, table_path: str, batch_id: int) -> None:
+    """Store ``df`` as version ``batch_id`` of the table, replacing any earlier attempt."""
+    write_partition(df, table_path, VERSION, batch_id)
+
+
+def read_version(spark: SparkSession, table_path: str, schema: StructType, version: int) -> DataFrame:
+    """One stored version (empty if it was never written)."""
+    return read_partitions(spark, table_path, schema, VERSION, version - 1, version)
 
 
 def latest_version(spark: SparkSession, table_path: str, schema: StructType) -> int | None:
-    df = _versions(spark, table_path, schema)
-    if df is None:
-        return None
-    row = df.agg(F.max(VERSION).alias("v")).first()
-    return None if row is None else row["v"]
+    ids = partition_ids(spark, table_path, schema, VERSION)
+    return ids[-1] if ids else None
 
 
 def read_latest(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:

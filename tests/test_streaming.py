@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from bazaarlens import operators as ops
 from bazaarlens.sources import load_tables
-from bazaarlens.streaming import run_monthly_order_volume, run_order_status_counts, run_order_totals_upsert
+from bazaarlens.streaming import (
+    apply_batch,
+    read_order_totals,
+    run_monthly_order_volume,
+    run_order_status_counts,
+    run_order_totals_upsert,
+)
 from tests.conftest import data_root
 
 
@@ -88,3 +94,35 @@ def test_order_totals_upsert_merges_late_lines(spark):
     want = ops.order_totals(load_tables(spark, folder))
     assert got.groupBy("order_id").count().where(F.col("count") > 1).count() == 0
     _same(got, want)
+
+
+def test_order_totals_upsert_reads_unfolded_deltas(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    paths = _split(spark, folder, "order_items", 3)
+    run = tempfile.mkdtemp(prefix="bazaarlens-upsert-deltas-")
+    source = os.path.join(run, "source")
+    os.makedirs(source)
+    _stage(paths, 3, source)
+    # A ratio this high folds only the first batch; the rest stay as deltas.
+    got = run_order_totals_upsert(
+        spark, source, f"{run}/table", f"{run}/ckpt", max_files_per_trigger=1, compact_ratio=1000.0
+    )
+    assert sorted(os.listdir(f"{run}/table/base")) == ["version=0"]
+    want = ops.order_totals(load_tables(spark, folder))
+    assert got.groupBy("order_id").count().where(F.col("count") > 1).count() == 0
+    _same(got, want)
+
+
+def test_order_totals_batch_replay_counts_once(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    lines = load_tables(spark, folder).order_items
+    first = lines.where(F.col("order_item_id") == 1)
+    rest = lines.where((F.col("order_item_id") != 1) | F.col("order_item_id").isNull())
+    run = tempfile.mkdtemp(prefix="bazaarlens-upsert-replay-")
+    table = f"{run}/table"
+    apply_batch(spark, table, first, 0)
+    apply_batch(spark, table, rest, 1)
+    # The same batch handed over again, as after a failure before its commit.
+    apply_batch(spark, table, rest, 1)
+    got = read_order_totals(spark, table)
+    _same(got, ops.order_totals(load_tables(spark, folder)))

@@ -48,6 +48,7 @@ from bazaarlens.operators.pricing import (
 from bazaarlens.operators.sales import (
     monthly_order_volume,
     order_status_by_month,
+    repeat_customer_share,
     order_status_snapshot,
     order_totals,
     orders_with_totals,
@@ -76,6 +77,7 @@ __all__ = [
     "order_payment_lines",
     "order_product_totals",
     "order_status_by_month",
+    "repeat_customer_share",
     "order_status_snapshot",
     "order_totals",
     "orders_with_totals",

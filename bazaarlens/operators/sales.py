@@ -25,7 +25,7 @@ from bazaarlens.functions.dates import (
     quarter_after,
     quarter_start,
 )
-from bazaarlens.functions.numbers import line_total, plain_ratio
+from bazaarlens.functions.numbers import line_total, plain_ratio, share_of_total
 from bazaarlens.sources.tables import MarketplaceTables
 
 SALES = "decimal(33,2)"
@@ -171,6 +171,45 @@ def order_status_by_month(t: MarketplaceTables) -> DataFrame:
     )
 
 
+def repeat_customer_share(t: MarketplaceTables) -> DataFrame:
+    """Per purchase month: customers with an approved order, how many of them
+    had an approved order in an earlier month, and that fraction (2 decimals).
+
+    A customer counts once per month however many orders they placed in it,
+    so a second order within the same month does not make a repeat customer.
+    Months are purchase months; orders never approved, and rows without a
+    customer_id, are left out.  Oldest month first.
+
+    Orders are first reduced to distinct (customer, month) pairs, a partial
+    aggregate that collapses a customer with very many orders map-side.  Each
+    customer's first month then comes from a window over those pairs, which
+    holds at most one row per month for any customer.
+    """
+    pairs = (
+        t.shop_orders.where(
+            F.col("order_approved_at").isNotNull() & F.col("customer_id").isNotNull()
+        )
+        .select("customer_id", month_start("order_purchase_timestamp").alias("purchase_month"))
+        .distinct()
+    )
+    first_month = F.min("purchase_month").over(Window.partitionBy("customer_id"))
+    flagged = pairs.select("purchase_month", (F.col("purchase_month") > first_month).alias("returning"))
+    return (
+        flagged.groupBy("purchase_month")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if("returning").alias("repeat_customers"),
+        )
+        .select(
+            "purchase_month",
+            "customers",
+            "repeat_customers",
+            share_of_total("repeat_customers", "customers", 2).alias("repeat_share"),
+        )
+        .orderBy("purchase_month")
+    )
+
+
 # DuckDB statements that state the same results from the definitions, over
 # views named after the tables.  Tests compare the reports with them.
 
@@ -278,3 +317,24 @@ SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_m
 FROM shop_orders
 GROUP BY 1, 2
 """
+
+REPEAT_CUSTOMER_SHARE_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT customer_id,
+         CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month
+  FROM shop_orders
+  WHERE order_approved_at IS NOT NULL AND customer_id IS NOT NULL
+), firsts AS (
+  SELECT customer_id, min(purchase_month) AS first_month FROM pairs GROUP BY customer_id
+), months AS (
+  SELECT p.purchase_month, count(*) AS customers,
+         count(*) FILTER (WHERE p.purchase_month > f.first_month) AS repeat_customers
+  FROM pairs p JOIN firsts f ON p.customer_id = f.customer_id
+  GROUP BY p.purchase_month
+)
+SELECT purchase_month, customers, repeat_customers,
+       ((200 * CAST(repeat_customers AS HUGEINT) + customers) // (2 * CAST(customers AS HUGEINT))) / 100.0
+         AS repeat_share
+FROM months
+ORDER BY purchase_month
+"""

@@ -75,6 +75,10 @@ def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return ops.order_status_by_month(_t(spark, folder))
 
 
+def repeat_customer_share(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.repeat_customer_share(_t(spark, folder))
+
+
 # Categories
 
 

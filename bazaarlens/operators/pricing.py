@@ -107,26 +107,33 @@ def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -
     keys = list(keys)
     v = F.col(value)
     # NULL values stay in ``counted`` (their bucket is NULL and they are left
-    # out of every count), so all branches below share one aggregation.
+    # out of every count).  Every branch below reads all of its columns, so
+    # Spark computes it once and reuses its shuffle output.
     counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+    group_figures = [
+        F.min(v).alias("low"),
+        F.max(v).alias("high"),
+        F.sum(F.when(v.isNotNull(), F.col("c"))).alias("n"),
+        F.sum(v * F.col("c")).alias("total"),
+    ]
     if keys:
         # One row per group, also for groups whose values are all NULL.
-        ranges = counted.groupBy(*keys).agg(F.min(v).alias("low"), F.max(v).alias("high"))
-        tagged = counted.join(ranges.where(F.col("low").isNotNull()), keys, "inner").withColumn(
-            "bucket", F.expr(_log_bucket(value, "low", "high"))
-        )
+        ranges = counted.groupBy(*keys).agg(*group_figures)
+        tagged = counted.join(
+            ranges.where(F.col("low").isNotNull()).select(*keys, "low", "high"), keys, "inner"
+        ).withColumn("bucket", F.expr(_log_bucket(value, "low", "high")))
     else:
-        # One group: its range is two numbers, taken to the driver.
-        row = counted.agg(F.min(v).alias("low"), F.max(v).alias("high")).first()
-        bucket = (
-            F.expr(_log_bucket(value, str(int(row["low"])), str(int(row["high"]))))
-            if row is not None and row["low"] is not None
-            else F.lit(0)
-        )
+        # One group: its four figures are taken to the driver.
+        row = counted.agg(*group_figures).first()
+        if row is None or row["low"] is None:
+            return values.sparkSession.createDataFrame(
+                [(None, None, None)], "n bigint, total decimal(38,0), median double"
+            )
+        bucket = F.expr(_log_bucket(value, str(int(row["low"])), str(int(row["high"]))))
         tagged = counted.withColumn("bucket", F.when(v.isNotNull(), bucket))
 
     per_bucket = tagged.groupBy(*keys, "bucket").agg(
-        F.sum(F.when(v.isNotNull(), F.col("c"))).alias("bc"), F.sum(v * F.col("c")).alias("bs")
+        F.sum(F.when(v.isNotNull(), F.col("c"))).alias("bc")
     )
     group = Window.partitionBy(*keys)
     ranked_buckets = per_bucket.select(
@@ -135,7 +142,6 @@ def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -
         "bc",
         (F.sum("bc").over(group.orderBy("bucket")) - F.col("bc")).alias("before"),
         F.sum("bc").over(group).alias("n"),
-        F.sum("bs").over(group).alias("total"),
     )
     n = F.col("n")
     low_rank = F.expr("(n + 1) div 2")
@@ -143,26 +149,26 @@ def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -
     # Buckets whose rank span [before + 1, before + bc] meets the middle ranks.
     target = ranked_buckets.where(
         (F.col("before") + F.col("bc") >= low_rank) & (F.col("before") < high_rank)
-    ).select(*keys, "bucket", "before", "n", "total")
+    ).select(*keys, "bucket", "before", "n")
 
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, 0
     )
     candidates = tagged.join(target, [*keys, "bucket"], "inner").select(
-        *keys, value, "c", "n", "total", (F.col("before") + F.sum("c").over(in_bucket)).alias("upto")
+        *keys, value, "c", "n", (F.col("before") + F.sum("c").over(in_bucket)).alias("upto")
     )
     middle = candidates.where(
         (F.col("upto") >= low_rank) & (F.col("upto") - F.col("c") < high_rank)
     )
-    agg = [
-        F.first("n").alias("n"),
-        F.first("total").alias("total"),
-        ((F.min(v) + F.max(v)).cast("double") / F.lit(2.0)).alias("median"),
-    ]
+    median = ((F.min(v) + F.max(v)).cast("double") / F.lit(2.0)).alias("median")
     if not keys:
-        return middle.agg(*agg)
-    medians = middle.groupBy(*keys).agg(*agg)
-    return ranges.select(*keys).join(medians, keys, "left")
+        return middle.agg(
+            F.lit(row["n"]).cast("bigint").alias("n"),
+            F.lit(row["total"]).cast("decimal(38,0)").alias("total"),
+            median,
+        )
+    medians = middle.groupBy(*keys).agg(median)
+    return ranges.select(*keys, "n", "total").join(medians, keys, "left")
 
 
 def _price_stats(per_value: DataFrame, keys: Sequence[str]) -> DataFrame:

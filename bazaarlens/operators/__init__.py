@@ -16,6 +16,8 @@ from bazaarlens.operators.categories import (
     product_categories,
 )
 from bazaarlens.operators.fulfillment import (
+    category_fulfillment,
+    delivered_lines,
     delivery_stages,
     delivery_stages_by_state,
     fulfillment_lead_times,
@@ -23,6 +25,7 @@ from bazaarlens.operators.fulfillment import (
     on_time_delivery,
     on_time_rate,
     seller_handover_delays,
+    shipping_lanes,
 )
 from bazaarlens.operators.geography import (
     customer_state_share,
@@ -46,6 +49,7 @@ from bazaarlens.operators.pricing import (
     price_summary_approx,
 )
 from bazaarlens.operators.sales import (
+    monthly_order_value,
     monthly_order_volume,
     order_status_by_month,
     repeat_customer_share,
@@ -56,8 +60,10 @@ from bazaarlens.operators.sales import (
     quarterly_sales_growth,
     quarterly_sales_growth_all,
 )
+from bazaarlens.operators.sellers import seller_sales, top_sellers
 
 __all__ = [
+    "category_fulfillment",
     "category_pareto",
     "category_sales",
     "category_sales_pct",
@@ -66,18 +72,19 @@ __all__ = [
     "customer_price_stats",
     "customer_price_stats_approx",
     "customer_state_share",
+    "delivered_lines",
     "delivery_stages",
     "delivery_stages_by_state",
     "enriched_order_items",
     "fulfillment_lead_times",
     "late_orders",
+    "monthly_order_value",
     "monthly_order_volume",
     "on_time_delivery",
     "on_time_rate",
     "order_payment_lines",
     "order_product_totals",
     "order_status_by_month",
-    "repeat_customer_share",
     "order_status_snapshot",
     "order_totals",
     "orders_with_totals",
@@ -92,10 +99,14 @@ __all__ = [
     "quarterly_sales",
     "quarterly_sales_growth",
     "quarterly_sales_growth_all",
+    "repeat_customer_share",
     "seller_handover_delays",
+    "seller_sales",
+    "shipping_lanes",
     "state_demand",
     "state_demand_supply",
     "state_supply",
     "states_without_supply",
     "top_customer_states",
+    "top_sellers",
 ]

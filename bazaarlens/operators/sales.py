@@ -25,7 +25,7 @@ from bazaarlens.functions.dates import (
     quarter_after,
     quarter_start,
 )
-from bazaarlens.functions.numbers import line_total, plain_ratio, share_of_total
+from bazaarlens.functions.numbers import cents, line_total, plain_ratio, rounded_ratio, share_of_total
 from bazaarlens.sources.tables import MarketplaceTables
 
 SALES = "decimal(33,2)"
@@ -210,6 +210,49 @@ def repeat_customer_share(t: MarketplaceTables) -> DataFrame:
     )
 
 
+def monthly_order_value(t: MarketplaceTables) -> DataFrame:
+    """Average basket per purchase month, over approved orders with item lines.
+
+    Copies of an order row, and copies of an item line, count once.  Per
+    month: ``orders`` (distinct approved orders with at least one line),
+    ``lines`` (their distinct item lines), ``revenue`` (``price +
+    freight_value`` summed over lines that have both), ``avg_order_value``
+    (revenue per order with a revenue, 2 decimals) and
+    ``avg_lines_per_order`` (2 decimals).  Oldest month first.
+
+    Orders are reduced to one row per order_id, which leaves them
+    hash-partitioned by order_id; the join with the item lines, the removal
+    of line copies and the roll-up per order all run on that partitioning,
+    so the lines are shuffled once.
+    """
+    orders = (
+        t.shop_orders.where(F.col("order_approved_at").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max(month_start("order_purchase_timestamp")).alias("purchase_month"))
+    )
+    per_order = (
+        t.order_items.select("order_id", "order_item_id", "price", "freight_value")
+        .join(orders, "order_id", "inner")
+        .dropDuplicates(["order_id", "order_item_id"])
+        .groupBy("order_id", "purchase_month")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(line_total()).alias("revenue"))
+    )
+    per_month = per_order.groupBy("purchase_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("revenue").cast(SALES).alias("revenue"),
+        F.count("revenue").alias("orders_with_revenue"),
+    )
+    return per_month.select(
+        "purchase_month",
+        "orders",
+        "lines",
+        "revenue",
+        rounded_ratio(cents("revenue"), "orders_with_revenue * 100", 2).alias("avg_order_value"),
+        rounded_ratio("lines", "orders", 2).alias("avg_lines_per_order"),
+    ).orderBy("purchase_month")
+
+
 # DuckDB statements that state the same results from the definitions, over
 # views named after the tables.  Tests compare the reports with them.
 
@@ -338,3 +381,28 @@ SELECT purchase_month, customers, repeat_customers,
 FROM months
 ORDER BY purchase_month
 """
+
+MONTHLY_ORDER_VALUE_SQL = """
+WITH orders AS (
+  SELECT order_id, max(CAST(date_trunc('month', order_purchase_timestamp) AS DATE)) AS purchase_month
+  FROM shop_orders WHERE order_approved_at IS NOT NULL GROUP BY order_id
+), lines AS (
+  SELECT DISTINCT i.order_id, i.order_item_id, i.price, i.freight_value, o.purchase_month
+  FROM order_items i JOIN orders o ON i.order_id = o.order_id
+), per_order AS (
+  SELECT order_id, purchase_month, count(*) AS lines, sum(price + freight_value) AS revenue
+  FROM lines GROUP BY order_id, purchase_month
+), per_month AS (
+  SELECT purchase_month, count(*) AS orders, CAST(sum(lines) AS BIGINT) AS lines,
+         CAST(sum(revenue) AS DECIMAL(33,2)) AS revenue, count(revenue) AS orders_with_revenue
+  FROM per_order GROUP BY purchase_month
+)
+SELECT purchase_month, orders, lines, revenue,
+       CASE WHEN orders_with_revenue > 0 THEN
+         sign(revenue) * ((200 * abs(CAST(revenue * 100 AS HUGEINT)) + 100 * orders_with_revenue)
+                          // (200 * orders_with_revenue)) / 100.0
+       END AS avg_order_value,
+       ((200 * CAST(lines AS HUGEINT) + orders) // (2 * CAST(orders AS HUGEINT))) / 100.0 AS avg_lines_per_order
+FROM per_month
+ORDER BY purchase_month
+"""

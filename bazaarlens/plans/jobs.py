@@ -79,6 +79,10 @@ def repeat_customer_share(spark: SparkSession, folder: str) -> DataFrame:
     return ops.repeat_customer_share(_t(spark, folder))
 
 
+def monthly_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.monthly_order_value(_t(spark, folder))
+
+
 # Categories
 
 
@@ -137,6 +141,21 @@ def seller_handover_delays(spark: SparkSession, folder: str) -> DataFrame:
     return ops.seller_handover_delays(_t(spark, folder))
 
 
+def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.shipping_lanes(_t(spark, folder))
+
+
+def category_fulfillment(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.category_fulfillment(_t(spark, folder))
+
+
+# Sellers
+
+
+def top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.top_sellers(_t(spark, folder))
+
+
 # Payments
 
 

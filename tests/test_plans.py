@@ -30,6 +30,10 @@ REPORTS = [
     "state_demand_supply",
     "states_without_supply",
     "order_status_snapshot",
+    "shipping_lanes",
+    "category_fulfillment",
+    "monthly_order_value",
+    "top_sellers",
 ]
 
 
@@ -71,3 +75,17 @@ def test_scans_read_only_needed_columns(t):
     plan = plan_text(ops.monthly_order_volume(t))
     scans = [line for line in plan.split("\n") if "ReadSchema" in line]
     assert scans and all("order_purchase_timestamp" in s and "customer_id" not in s for s in scans)
+
+
+def test_line_reports_read_item_lines_once_with_hash_aggregates(t):
+    # Removing copies and rolling up per order reuse the order_id partitioning.
+    for df in (ops.monthly_order_value(t), ops.shipping_lanes(t)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        item_scans = [line for line in plan.split("\n") if "FileScan" in line and "order_item_id" in line]
+        assert len(item_scans) == 1, plan
+        assert "SortAggregate" not in plan, plan
+
+
+def test_top_sellers_has_no_single_partition_window(t):
+    plan = plan_text(ops.top_sellers(t))
+    assert "Window" not in plan and "TakeOrderedAndProject" in plan

@@ -19,9 +19,11 @@ from bazaarlens.operators.fulfillment import (
     category_fulfillment,
     delivered_lines,
     delivery_stages,
+    distinct_delivered_orders,
     delivery_stages_by_state,
     fulfillment_lead_times,
     late_orders,
+    monthly_delivery_performance,
     on_time_delivery,
     on_time_rate,
     seller_handover_delays,
@@ -75,9 +77,11 @@ __all__ = [
     "delivered_lines",
     "delivery_stages",
     "delivery_stages_by_state",
+    "distinct_delivered_orders",
     "enriched_order_items",
     "fulfillment_lead_times",
     "late_orders",
+    "monthly_delivery_performance",
     "monthly_order_value",
     "monthly_order_volume",
     "on_time_delivery",

@@ -149,6 +149,10 @@ def category_fulfillment(spark: SparkSession, folder: str) -> DataFrame:
     return ops.category_fulfillment(_t(spark, folder))
 
 
+def monthly_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.monthly_delivery_performance(_t(spark, folder))
+
+
 # Sellers
 
 

@@ -1,5 +1,6 @@
-"""Shipping lanes, category fulfillment, monthly order value and top sellers
-on the hand-built fixture, worked out by hand.
+"""Shipping lanes, category fulfillment, monthly delivery performance,
+monthly order value and top sellers on the hand-built fixture, worked out by
+hand.
 
 The fixture gets one copied order row (o1) and one copied item line (o4,
 line 1); these reports count each order and each line once, so the copies
@@ -80,3 +81,16 @@ def test_top_sellers(t):
 def test_top_sellers_rejects_a_bad_count(t):
     with pytest.raises(ValueError):
         ops.top_sellers(t, n=0)
+
+
+def test_monthly_delivery_performance(t):
+    # o1 9 days, on time, 0 days early; o2 15 days, late by 5 days 12 hours
+    # (-5 whole days); o3 never delivered (late, no days); o4 6 days, on time,
+    # 7 days 18 hours early (7).
+    d = dt.date.fromisoformat
+    assert rows(ops.monthly_delivery_performance(t)) == [
+        (d("2016-12-01"), 1, 9.0, 1.0, 0.0),
+        (d("2017-02-01"), 1, 15.0, 0.0, -5.0),
+        (d("2017-05-01"), 1, None, 0.0, None),
+        (d("2017-11-01"), 1, 6.0, 1.0, 7.0),
+    ]

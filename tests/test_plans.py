@@ -34,6 +34,7 @@ REPORTS = [
     "category_fulfillment",
     "monthly_order_value",
     "top_sellers",
+    "monthly_delivery_performance",
 ]
 
 

@@ -15,12 +15,14 @@ from bazaarlens.operators.categories import (
     pareto_top_categories,
     product_categories,
 )
+from bazaarlens.operators.customers import customer_order_frequency
 from bazaarlens.operators.fulfillment import (
     category_fulfillment,
     delivered_lines,
     delivery_stages,
-    distinct_delivered_orders,
     delivery_stages_by_state,
+    distinct_delivered_orders,
+    freight_by_weight,
     fulfillment_lead_times,
     late_orders,
     monthly_delivery_performance,
@@ -58,6 +60,7 @@ from bazaarlens.operators.sales import (
     order_status_snapshot,
     order_totals,
     orders_with_totals,
+    purchase_time_profile,
     quarterly_sales,
     quarterly_sales_growth,
     quarterly_sales_growth_all,
@@ -71,6 +74,7 @@ __all__ = [
     "category_sales_pct",
     "category_sales_share",
     "category_sales_share_by_year",
+    "customer_order_frequency",
     "customer_price_stats",
     "customer_price_stats_approx",
     "customer_state_share",
@@ -79,6 +83,7 @@ __all__ = [
     "delivery_stages_by_state",
     "distinct_delivered_orders",
     "enriched_order_items",
+    "freight_by_weight",
     "fulfillment_lead_times",
     "late_orders",
     "monthly_delivery_performance",
@@ -100,6 +105,7 @@ __all__ = [
     "price_summary",
     "price_summary_approx",
     "product_categories",
+    "purchase_time_profile",
     "quarterly_sales",
     "quarterly_sales_growth",
     "quarterly_sales_growth_all",

@@ -253,6 +253,31 @@ def monthly_order_value(t: MarketplaceTables) -> DataFrame:
     ).orderBy("purchase_month")
 
 
+def purchase_time_profile(t: MarketplaceTables) -> DataFrame:
+    """Orders per weekday and hour of purchase, to see when customers buy.
+
+    Columns: ``weekday`` (1 for Monday to 7 for Sunday), ``weekday_name``,
+    ``hour`` (0 to 23, wall-clock), ``orders`` (distinct orders of any
+    status; copies of an order row count once) and ``orders_pct``, their
+    fraction of all orders to 4 decimals.  Slots without orders are absent.
+    Monday 0:00 first.
+    """
+    ts = F.col("order_purchase_timestamp")
+    orders = t.shop_orders.select("order_id", "order_purchase_timestamp").distinct()
+    per_slot = orders.groupBy(
+        (F.weekday(ts) + F.lit(1)).alias("weekday"),
+        F.date_format(ts, "EEEE").alias("weekday_name"),
+        F.hour(ts).alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("orders"))
+    return per_slot.select(
+        "weekday",
+        "weekday_name",
+        "hour",
+        "orders",
+        share_of_total("orders", "sum(orders) OVER ()", 4).alias("orders_pct"),
+    ).orderBy("weekday", "hour")
+
+
 # DuckDB statements that state the same results from the definitions, over
 # views named after the tables.  Tests compare the reports with them.
 
@@ -406,3 +431,19 @@ SELECT purchase_month, orders, lines, revenue,
 FROM per_month
 ORDER BY purchase_month
 """
+
+PURCHASE_TIME_PROFILE_SQL = """
+WITH orders AS (
+  SELECT DISTINCT order_id, order_purchase_timestamp AS ts FROM shop_orders
+), slots AS (
+  SELECT CAST(isodow(ts) AS INTEGER) AS weekday, dayname(ts) AS weekday_name,
+         CAST(hour(ts) AS INTEGER) AS hour, count(*) AS orders
+  FROM orders GROUP BY 1, 2, 3
+), whole AS (
+  SELECT *, CAST(sum(orders) OVER () AS HUGEINT) AS d FROM slots
+)
+SELECT weekday, weekday_name, hour, orders,
+       ((20000 * CAST(orders AS HUGEINT) + d) // (2 * d)) / 10000.0 AS orders_pct
+FROM whole
+ORDER BY weekday, hour
+"""

@@ -83,6 +83,14 @@ def monthly_order_value(spark: SparkSession, folder: str) -> DataFrame:
     return ops.monthly_order_value(_t(spark, folder))
 
 
+def purchase_time_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.purchase_time_profile(_t(spark, folder))
+
+
+def customer_order_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.customer_order_frequency(_t(spark, folder))
+
+
 # Categories
 
 
@@ -153,6 +161,10 @@ def monthly_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     return ops.monthly_delivery_performance(_t(spark, folder))
 
 
+def freight_by_weight(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.freight_by_weight(_t(spark, folder))
+
+
 # Sellers
 
 

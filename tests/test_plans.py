@@ -35,6 +35,9 @@ REPORTS = [
     "monthly_order_value",
     "top_sellers",
     "monthly_delivery_performance",
+    "customer_order_frequency",
+    "freight_by_weight",
+    "purchase_time_profile",
 ]
 
 

@@ -43,6 +43,7 @@ from bazaarlens.operators.payments import (
     order_payment_lines,
     payment_installments_mix,
     payment_method_mix,
+    payment_reconciliation,
 )
 from bazaarlens.operators.pricing import (
     customer_price_stats,
@@ -100,6 +101,7 @@ __all__ = [
     "pareto_top_categories",
     "payment_installments_mix",
     "payment_method_mix",
+    "payment_reconciliation",
     "price_band_distribution",
     "price_histogram",
     "price_summary",

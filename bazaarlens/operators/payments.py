@@ -8,6 +8,8 @@ different value count apart.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +118,74 @@ def payment_installments_mix(t: MarketplaceTables) -> DataFrame:
     ).orderBy("payment_type", "payment_installments")
 
 
+# Reconciliation classes, in report order.
+RECONCILIATION_CLASSES = ("matched", "underpaid", "overpaid", "unpaid", "unbilled")
+
+
+def payment_reconciliation(t: MarketplaceTables, tolerance: str | Decimal = "0.01") -> DataFrame:
+    """Orders grouped by how their payments compare with their item lines.
+
+    Every distinct order_id of shop_orders counts once; lines and payments
+    of orders missing from shop_orders are left out, and copies of a line
+    or a payment count once.  Per order, ``billed`` is ``price +
+    freight_value`` summed over its lines that have both and ``paid`` is
+    its summed ``payment_value``.  An order is ``unpaid`` without payments,
+    ``unbilled`` with payments but no priced line, ``matched`` when the two
+    differ by at most ``tolerance``, and otherwise ``underpaid`` or
+    ``overpaid``.  Per class: ``orders``, ``orders_pct`` (fraction of all
+    orders, 4 decimals), and the summed ``billed`` and ``paid``.  Classes
+    without orders are absent.
+
+    The three sides are each partitioned by order_id once (removing copies
+    runs on that partitioning) and then joined on it, so the joins move no
+    further data.
+    """
+    tol = Decimal(str(tolerance))
+    if tol < 0:
+        raise ValueError("tolerance must not be negative")
+    orders = t.shop_orders.select("order_id").repartition("order_id").distinct()
+    billed = (
+        t.order_items.select("order_id", "order_item_id", "price", "freight_value")
+        .repartition("order_id")
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.sum(line_total()).alias("billed"))
+    )
+    paid = (
+        t.order_payments.select("order_id", "payment_sequential", "payment_value")
+        .repartition("order_id")
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.sum("payment_value").alias("paid"))
+    )
+    gap = F.col("paid") - F.col("billed")
+    kind = (
+        F.when(F.col("paid").isNull(), "unpaid")
+        .when(F.col("billed").isNull(), "unbilled")
+        .when(F.abs(gap) <= F.lit(tol), "matched")
+        .when(gap < 0, "underpaid")
+        .otherwise("overpaid")
+    )
+    per_class = (
+        orders.join(billed, "order_id", "left")
+        .join(paid, "order_id", "left")
+        .groupBy(kind.alias("reconciliation"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("billed").cast("decimal(33,2)").alias("billed"),
+            F.sum("paid").cast("decimal(33,2)").alias("paid"),
+        )
+    )
+    rank = F.array_position(F.array(*[F.lit(c) for c in RECONCILIATION_CLASSES]), F.col("reconciliation"))
+    return per_class.select(
+        "reconciliation",
+        "orders",
+        share_of_total("orders", "sum(orders) OVER ()", 4).alias("orders_pct"),
+        "billed",
+        "paid",
+    ).orderBy(rank)
+
+
 # DuckDB statements stating the same results, over views named after the tables.
 # The oracle builds the three-way join literally.
 
@@ -170,3 +240,36 @@ SELECT payment_type, payment_installments, purchases,
 FROM whole
 ORDER BY payment_type, payment_installments
 """
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH orders AS (
+  SELECT DISTINCT order_id FROM shop_orders
+), billed AS (
+  SELECT order_id, sum(price + freight_value) AS billed
+  FROM (SELECT DISTINCT order_id, order_item_id, price, freight_value FROM order_items)
+  GROUP BY order_id
+), paid AS (
+  SELECT order_id, sum(payment_value) AS paid
+  FROM (SELECT DISTINCT order_id, payment_sequential, payment_value FROM order_payments)
+  GROUP BY order_id
+), classed AS (
+  SELECT CASE WHEN p.paid IS NULL THEN 'unpaid'
+              WHEN b.billed IS NULL THEN 'unbilled'
+              WHEN abs(p.paid - b.billed) <= 0.01 THEN 'matched'
+              WHEN p.paid < b.billed THEN 'underpaid'
+              ELSE 'overpaid' END AS reconciliation,
+         b.billed, p.paid
+  FROM orders o LEFT JOIN billed b ON o.order_id = b.order_id
+  LEFT JOIN paid p ON o.order_id = p.order_id
+), per_class AS (
+  SELECT reconciliation, count(*) AS orders,
+         CAST(sum(billed) AS DECIMAL(33,2)) AS billed, CAST(sum(paid) AS DECIMAL(33,2)) AS paid
+  FROM classed GROUP BY reconciliation
+)
+SELECT reconciliation, orders,
+       ((20000 * CAST(orders AS HUGEINT) + sum(orders) OVER ()) // (2 * CAST(sum(orders) OVER () AS HUGEINT))) / 10000.0
+         AS orders_pct,
+       billed, paid
+FROM per_class
+ORDER BY list_position(['matched', 'underpaid', 'overpaid', 'unpaid', 'unbilled'], reconciliation)
+"""

@@ -187,6 +187,10 @@ def payment_installments_mix(spark: SparkSession, folder: str) -> DataFrame:
     return ops.payment_installments_mix(_t(spark, folder))
 
 
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.payment_reconciliation(_t(spark, folder))
+
+
 # Prices
 
 

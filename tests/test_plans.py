@@ -38,6 +38,7 @@ REPORTS = [
     "customer_order_frequency",
     "freight_by_weight",
     "purchase_time_profile",
+    "payment_reconciliation",
 ]
 
 
@@ -93,3 +94,17 @@ def test_line_reports_read_item_lines_once_with_hash_aggregates(t):
 def test_top_sellers_has_no_single_partition_window(t):
     plan = plan_text(ops.top_sellers(t))
     assert "Window" not in plan and "TakeOrderedAndProject" in plan
+
+
+def test_reconciliation_joins_move_no_more_data(t):
+    # Orders, billed and paid amounts are each shuffled by order_id once; the
+    # joins then reuse that partitioning.
+    spark = t.shop_orders.sparkSession
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(ops.payment_reconciliation(t))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    by_order = [line for line in text.split("\n") if "hashpartitioning(order_id" in line]
+    assert len(by_order) == 3, text

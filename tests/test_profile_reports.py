@@ -1,5 +1,5 @@
-"""Customer order frequency, freight by weight and the purchase time profile
-on the hand-built fixture, worked out by hand.
+"""Customer order frequency, freight by weight, the purchase time profile and
+payment reconciliation on the hand-built fixture, worked out by hand.
 
 As in the other reports that remove copies, the fixture gets one copied
 order row (o1) and one copied item line (o4, line 1), which must not change
@@ -7,6 +7,7 @@ any figure.
 """
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -62,3 +63,29 @@ def test_purchase_time_profile(t):
     got = rows(ops.purchase_time_profile(t))
     assert [r[:4] for r in got] == [(*k, n) for k, n in sorted(expected.items())]
     assert all(r[4] == 0.1429 for r in got)
+
+
+def test_payment_reconciliation(spark):
+    # Made-up payment changes: o2 pays 5.00 short, o3 pays 0.01 short (within
+    # the tolerance), o6 pays 10.00 over, o5 pays nothing, o7 pays without
+    # item lines, and o1's first voucher is stored twice.
+    data = fixture_rows()
+    payments = [p for p in data["order_payments"] if p[0] not in ("o2", "o3", "o5", "o6")]
+    payments.append(next(p for p in payments if p[:2] == ("o1", 2)))
+    payments += [
+        ("o2", 1, "boleto", 1, Decimal("45.00")),
+        ("o3", 1, "credit_card", 1, Decimal("49.99")),
+        ("o6", 1, "boleto", 1, Decimal("560.00")),
+        ("o7", 1, "voucher", 1, Decimal("30.00")),
+    ]
+    data["order_payments"] = payments
+    got = rows(ops.payment_reconciliation(fixture_tables(spark, data)))
+    assert got == [
+        ("matched", 3, 0.4286, Decimal("350.00"), Decimal("349.99")),
+        ("underpaid", 1, 0.1429, Decimal("50.00"), Decimal("45.00")),
+        ("overpaid", 1, 0.1429, Decimal("550.00"), Decimal("560.00")),
+        ("unpaid", 1, 0.1429, Decimal("600.00"), None),
+        ("unbilled", 1, 0.1429, None, Decimal("30.00")),
+    ]
+    strict = rows(ops.payment_reconciliation(fixture_tables(spark, data), tolerance="0"))
+    assert [(r[0], r[1]) for r in strict][:2] == [("matched", 2), ("underpaid", 2)]

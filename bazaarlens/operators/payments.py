@@ -4,6 +4,10 @@ A payment counts when it has a type and its order has an approved
 shop_orders row.  The mix counts distinct (order, type, value, installments)
 quadruples, so identical vouchers on one order count once and vouchers of
 different value count apart.
+
+Payments are partitioned by order_id before the quadruples are made
+distinct, so the distinct and the join with the approved orders on order_id
+share one shuffle of the payments.
 """
 
 from __future__ import annotations
@@ -42,13 +46,18 @@ def order_payment_lines(t: MarketplaceTables) -> DataFrame:
 
     These money columns repeat an order's items per payment and are not revenue.
     """
+    # Payments and order rows are partitioned by order_id before they are
+    # counted per payment or per order row; the joins on order_id then reuse
+    # that partitioning, so each side is shuffled once.
     payments = (
         _typed_payments(t)
+        .repartition("order_id")
         .groupBy(*PAYMENT_KEY)
         .agg(F.count(F.lit(1)).alias("payment_rows"))
     )
     orders = (
         _approved_orders(t)
+        .repartition("order_id")
         .groupBy("order_id", "order_approved_at")
         .agg(F.count(F.lit(1)).alias("order_rows"))
     )
@@ -79,6 +88,7 @@ def payment_method_mix(t: MarketplaceTables) -> DataFrame:
     purchases = (
         _typed_payments(t)
         .select(*PAYMENT_KEY)
+        .repartition("order_id")
         .distinct()
         .join(approved_ids, "order_id", "left_semi")
         .groupBy("payment_type")
@@ -103,6 +113,7 @@ def payment_installments_mix(t: MarketplaceTables) -> DataFrame:
     purchases = (
         _typed_payments(t)
         .select(*PAYMENT_KEY)
+        .repartition("order_id")
         .distinct()
         .join(approved_ids, "order_id", "left_semi")
         .groupBy("payment_type", "payment_installments")
@@ -143,7 +154,8 @@ def payment_reconciliation(t: MarketplaceTables, tolerance: str | Decimal = "0.0
     tol = Decimal(str(tolerance))
     if tol < 0:
         raise ValueError("tolerance must not be negative")
-    orders = t.shop_orders.select("order_id").repartition("order_id").distinct()
+    # A distinct on order_id alone is already partitioned by it.
+    orders = t.shop_orders.select("order_id").distinct()
     billed = (
         t.order_items.select("order_id", "order_item_id", "price", "freight_value")
         .repartition("order_id")

@@ -96,15 +96,31 @@ def test_top_sellers_has_no_single_partition_window(t):
     assert "Window" not in plan and "TakeOrderedAndProject" in plan
 
 
-def test_reconciliation_joins_move_no_more_data(t):
-    # Orders, billed and paid amounts are each shuffled by order_id once; the
-    # joins then reuse that partitioning.
+def shuffled_by_order_id(t, report) -> int:
+    """Exchanges on order_id in the report's plan, with broadcast joins off as on large tables."""
     spark = t.shop_orders.sparkSession
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan_text(ops.payment_reconciliation(t))
+        text = plan_text(report(t))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    by_order = [line for line in text.split("\n") if "hashpartitioning(order_id" in line]
-    assert len(by_order) == 3, text
+    return sum("hashpartitioning(order_id" in line for line in text.split("\n"))
+
+
+@pytest.mark.parametrize(
+    "name, sides",
+    [
+        # orders, line sums and payment sums
+        ("payment_reconciliation", 3),
+        # approved order rows, payments and item sums
+        ("order_payment_lines", 3),
+        # payments and approved order ids
+        ("payment_method_mix", 2),
+        ("payment_installments_mix", 2),
+    ],
+)
+def test_each_side_is_shuffled_by_order_id_once(t, name, sides):
+    # Removing copies and counting per payment reuse the order_id
+    # partitioning that the joins need, so no side is shuffled twice.
+    assert shuffled_by_order_id(t, getattr(ops, name)) == sides

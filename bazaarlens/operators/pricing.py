@@ -7,7 +7,9 @@ Exact medians are taken from a value histogram rather than by collecting
 values: rows are counted per (group, value) in cents, split into ordered
 value buckets, and only the buckets holding the middle
 ranks are walked in order (see :func:`_median_from_histogram`), so a group
-holding a large share of all rows is spread over many tasks.  The
+holding a large share of all rows is spread over many tasks.  Building an
+exact-median report runs one job, which stores the histogram in the
+session's checkpoint folder; the returned DataFrame reads it from there.  The
 approximate variants use ``percentile_approx``, whose fixed-size sketches
 merge map-side.
 """
@@ -109,7 +111,10 @@ def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -
     # NULL values stay in ``counted`` (their bucket is NULL and they are left
     # out of every count).  Every branch below reads all of its columns, so
     # Spark computes it once and reuses its shuffle output.
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+    # The histogram feeds three branches of the plan, whose join filters
+    # differ enough that Spark would not share one computation of it; it is
+    # stored once in the session's checkpoint folder and read back by all.
+    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")).checkpoint()
     group_figures = [
         F.min(v).alias("low"),
         F.max(v).alias("high"),

@@ -124,3 +124,11 @@ def test_each_side_is_shuffled_by_order_id_once(t, name, sides):
     # Removing copies and counting per payment reuse the order_id
     # partitioning that the joins need, so no side is shuffled twice.
     assert shuffled_by_order_id(t, getattr(ops, name)) == sides
+
+
+@pytest.mark.parametrize("name", ["customer_price_stats", "price_summary"])
+def test_exact_median_computes_its_histogram_once(t, name):
+    # The (group, value) histogram is stored when the report is built; every
+    # branch of the plan reads it instead of scanning the raw tables again.
+    plan = getattr(ops, name)(t)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan, plan

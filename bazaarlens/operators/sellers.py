@@ -5,7 +5,8 @@ a seller holding a large share of all lines collapses map-side.  The ranking
 keeps only the leading rows in each task before they meet (a top-k sort),
 and the sellers lookup runs on those few rows alone.  The total over all
 sellers, for the shares, is a scalar subquery: one global sum, never a
-window that would move every seller's row into one task.
+window that would move every seller's row into one task.  Building the
+report runs one job, which stores the per-seller roll-up that both read.
 """
 
 from __future__ import annotations
@@ -57,18 +58,16 @@ def top_sellers(t: MarketplaceTables, n: int = 10) -> DataFrame:
     """
     if int(n) != n or n < 1:
         raise ValueError("n must be a positive whole number")
-    per_seller = seller_sales(t)
-    # The subquery sums every column of the per-seller roll-up, so its plan
-    # matches the ranking's and Spark reuses that shuffle instead of reading
-    # the item lines a second time.
-    everyone = per_seller.agg(
-        F.struct(*[F.sum(c).alias(c) for c in ("orders", "lines", "sales")]).alias("all")
-    ).scalar()
+    # The roll-up (one row per seller) feeds both the ranking and the total.
+    # It is stored once in the session's checkpoint folder, so the item
+    # lines are read and shuffled once, not once per use.
+    per_seller = seller_sales(t).checkpoint()
+    all_sales = per_seller.agg(F.sum("sales")).scalar()
     order = [F.col("sales").desc_nulls_last(), F.col("seller_id").asc_nulls_last()]
     leaders = per_seller.orderBy(*order).limit(int(n))
     return (
         leaders.join(t.sellers.select("seller_id", "seller_state"), "seller_id", "left")
-        .withColumn("all_sales", everyone["sales"])
+        .withColumn("all_sales", all_sales)
         .select(
             "seller_id",
             "seller_state",

@@ -1,7 +1,8 @@
 """The marketplace reports and their shared intermediate tables.
 
 Every function takes a :class:`~bazaarlens.sources.MarketplaceTables` bundle
-(plus report parameters) and returns a lazy DataFrame.
+(plus report parameters) and returns a DataFrame.  Most are lazy; the exact
+medians and the seller ranking store one intermediate table when built.
 """
 
 from bazaarlens.operators.categories import (

@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a Spark session and the folder holding the raw
 tables (``<folder>/<table>.parquet``) and returns the report as a DataFrame.
 
-Reports that only read return a lazy DataFrame; nothing runs until the caller
-acts on it.  Jobs whose purpose is to store a table (typed copies, the
+Reports that only read return a DataFrame that runs when the caller acts on
+it; the exact medians and the seller ranking first store, in one job, the
+intermediate table their plan reads more than once.  Jobs whose purpose is to store a table (typed copies, the
 enriched item lines, the order totals, the report suite) write it to a fresh
 folder under the session's checkpoint folder and return the stored table.
 """

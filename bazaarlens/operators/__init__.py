@@ -47,6 +47,7 @@ from bazaarlens.operators.payments import (
     payment_reconciliation,
 )
 from bazaarlens.operators.pricing import (
+    category_price_stats,
     customer_price_stats,
     customer_price_stats_approx,
     price_band_distribution,
@@ -72,6 +73,7 @@ from bazaarlens.operators.sellers import seller_sales, top_sellers
 __all__ = [
     "category_fulfillment",
     "category_pareto",
+    "category_price_stats",
     "category_sales",
     "category_sales_pct",
     "category_sales_share",

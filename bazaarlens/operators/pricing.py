@@ -30,7 +30,7 @@ from bazaarlens.functions.numbers import (
     rounded_ratio,
     share_of_total,
 )
-from bazaarlens.operators.categories import order_product_totals
+from bazaarlens.operators.categories import WITHOUT_CATEGORY, order_product_totals, product_categories
 from bazaarlens.operators.sales import order_totals
 from bazaarlens.sources.tables import MarketplaceTables
 
@@ -89,9 +89,14 @@ def _log_bucket(value: str, low: str, high: str) -> str:
     )
 
 
-def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _median_from_histogram(
+    values: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Exact median, count and sum of whole-number ``value`` per ``keys`` (one row overall if none).
 
+    With ``weight``, each row stands for that many values (rows already
+    counted per value upstream); without it, for one.
+
     Returns ``keys`` plus ``n`` (non-NULL values), ``total`` (their sum) and
     ``median`` (a DOUBLE, the mean of the two middle values for an even
     count).  Groups whose values are all NULL keep a row with NULL figures.
@@ -114,7 +119,8 @@ def _median_from_histogram(values: DataFrame, keys: Sequence[str], value: str) -
     # The histogram feeds three branches of the plan, whose join filters
     # differ enough that Spark would not share one computation of it; it is
     # stored once in the session's checkpoint folder and read back by all.
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    counted = values.groupBy(*keys, value).agg(rows.cast("bigint").alias("c")).checkpoint()
     group_figures = [
         F.min(v).alias("low"),
         F.max(v).alias("high"),
@@ -235,6 +241,44 @@ def customer_price_stats_approx(t: MarketplaceTables) -> DataFrame:
     return _approx_price_stats(values, ["customer_id"], "price_cents")
 
 
+def category_price_stats(t: MarketplaceTables) -> DataFrame:
+    """Per English product category: priced item lines, mean and exact median price.
+
+    Every distinct item line of any order with a price counts once (copies
+    of a line once).  ``avg_price`` is rounded to 2 decimals; ``median_price``
+    is the middle price, or the mean of the two middle prices.  Unknown
+    products, products without a category and untranslated names form the
+    category ``without_category``.  Most lines first, ties by name.
+
+    Lines are counted per (product, price) first, which collapses the many
+    lines that repeat one product at one price, so only those counts meet
+    the category lookups.  Category sizes are skewed, and the median splits
+    a large category's prices over many tasks.
+    """
+    per_product_price = (
+        t.order_items.select("order_id", "order_item_id", "product_id", "price")
+        .distinct()
+        .where(F.col("price").isNotNull())
+        .groupBy("product_id", F.expr(cents("price")).alias("price_cents"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    lookup = product_categories(t).select("product_id", "product_category_name_english")
+    weighted = per_product_price.join(lookup, "product_id", "left").select(
+        F.coalesce("product_category_name_english", F.lit(WITHOUT_CATEGORY)).alias(
+            "product_category"
+        ),
+        "price_cents",
+        "lines",
+    )
+    stats = _median_from_histogram(weighted, ["product_category"], "price_cents", weight="lines")
+    return stats.select(
+        "product_category",
+        F.col("n").alias("lines"),
+        rounded_ratio("total", "n * 100", 2).alias("avg_price"),
+        (F.col("median") / F.lit(100.0)).alias("median_price"),
+    ).orderBy(F.col("lines").desc(), "product_category")
+
+
 # DuckDB statements stating the same results, over views named after the tables.
 
 _PRODUCT_TOTALS_CTE = """
@@ -310,3 +354,22 @@ SELECT customer_id,
 FROM v
 GROUP BY customer_id
 """
+
+CATEGORY_PRICE_STATS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT order_id, order_item_id, product_id, price FROM order_items
+), v AS (
+  SELECT coalesce(cn.product_category_name_english, 'without_category') AS product_category,
+         CAST(l.price * 100 AS HUGEINT) AS p
+  FROM lines l
+  LEFT JOIN products pr ON l.product_id = pr.product_id
+  LEFT JOIN category_names cn ON pr.product_category_name = cn.product_category_name
+  WHERE l.price IS NOT NULL
+)
+SELECT product_category, count(p) AS lines,
+       sign(sum(p)) * ((2 * abs(sum(p)) + count(p)) // (2 * count(p))) / 100.0 AS avg_price,
+       median(CAST(p AS BIGINT)) / 100.0 AS median_price
+FROM v
+GROUP BY product_category
+ORDER BY lines DESC, product_category
+"""

@@ -219,6 +219,10 @@ def customer_price_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.customer_price_stats_approx(_t(spark, folder))
 
 
+def category_price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.category_price_stats(_t(spark, folder))
+
+
 # Geography
 
 

@@ -1,6 +1,6 @@
 """Shipping lanes, category fulfillment, monthly delivery performance,
-monthly order value and top sellers on the hand-built fixture, worked out by
-hand.
+monthly order value, top sellers and category price statistics on the
+hand-built fixture, worked out by hand.
 
 The fixture gets one copied order row (o1) and one copied item line (o4,
 line 1); these reports count each order and each line once, so the copies
@@ -94,3 +94,15 @@ def test_monthly_delivery_performance(t):
         (d("2017-05-01"), 1, None, 0.0, None),
         (d("2017-11-01"), 1, 6.0, 1.0, 7.0),
     ]
+
+
+def test_category_price_stats(t):
+    # toys: 100, 100, 580; books: 45, 540; p4 (no category) 40 and p5
+    # (untranslated) 25 form without_category; garden: 40.  The copy of o4's
+    # first line counts once.
+    assert rows(ops.category_price_stats(t)) == [
+        ("toys", 3, 260.0, 100.0),
+        ("books", 2, 292.5, 292.5),
+        ("without_category", 2, 32.5, 32.5),
+        ("garden", 1, 40.0, 40.0),
+    ]

@@ -39,6 +39,7 @@ REPORTS = [
     "freight_by_weight",
     "purchase_time_profile",
     "payment_reconciliation",
+    "category_price_stats",
 ]
 
 
@@ -126,7 +127,7 @@ def test_each_side_is_shuffled_by_order_id_once(t, name, sides):
     assert shuffled_by_order_id(t, getattr(ops, name)) == sides
 
 
-@pytest.mark.parametrize("name", ["customer_price_stats", "price_summary"])
+@pytest.mark.parametrize("name", ["customer_price_stats", "price_summary", "category_price_stats"])
 def test_exact_median_computes_its_histogram_once(t, name):
     # The (group, value) histogram is stored when the report is built; every
     # branch of the plan reads it instead of scanning the raw tables again.

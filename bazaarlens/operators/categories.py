@@ -67,19 +67,37 @@ def enriched_order_items(t: MarketplaceTables) -> DataFrame:
     One output row per input row: the three lookups hit tables that hold each
     key once, so they never drop or multiply lines.  A lookup that finds
     nothing, or starts from NULL, gives NULL.
+
+    The lookups depend only on (product_id, seller_id), so they are resolved
+    on the distinct pairs first, a set far smaller than the lines; the full
+    lines then take part in one join on the pair, and are shuffled once
+    rather than once per lookup.  The pair join is NULL-safe, so a line
+    without a product still finds its seller's state.
     """
     items = t.order_items
-    return (
-        items.join(product_categories(t), "product_id", "left")
+    pairs = (
+        items.select("product_id", "seller_id")
+        .distinct()
+        .join(product_categories(t), "product_id", "left")
         .join(t.sellers.select("seller_id", "seller_state"), "seller_id", "left")
         .select(
-            *[F.col(c) for c in items.columns],
+            F.col("product_id").alias("pair_product_id"),
+            F.col("seller_id").alias("pair_seller_id"),
             "product_category_name",
             "product_category_name_english",
             "seller_state",
-            line_total().alias("line_total"),
         )
     )
+    same_pair = F.col("product_id").eqNullSafe(F.col("pair_product_id")) & F.col(
+        "seller_id"
+    ).eqNullSafe(F.col("pair_seller_id"))
+    return items.join(pairs, same_pair, "left").select(
+        *[F.col(c) for c in items.columns],
+        "product_category_name",
+        "product_category_name_english",
+        "seller_state",
+        line_total().alias("line_total"),
+    )
 
 
 def _approved_lines(t: MarketplaceTables, year: int | None) -> DataFrame:

@@ -129,3 +129,31 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     t = load_tables(spark, folder)
     assert got == sorted(tuple(r) for r in ops.customer_price_stats(t).collect())
     assert pareto == sorted(tuple(r) for r in ops.category_pareto(t).collect())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "shipping_lanes",
+        "monthly_order_value",
+        "top_sellers",
+        "payment_reconciliation",
+        "category_price_stats",
+        "enriched_order_items",
+    ],
+)
+def test_reports_that_reuse_partitioning_do_not_depend_on_it(spark, name):
+    # Removing copies and joining on a reused partitioning must give the same
+    # rows whatever the number of shuffle partitions, on the odd-rows folder
+    # where copies and repeated keys are common.
+    folder = os.path.join(data_root(), "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "7", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            df = getattr(ops, name)(load_tables(spark, folder))
+            results.append(sorted((tuple(r) for r in df.collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]

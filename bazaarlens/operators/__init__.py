@@ -18,19 +18,16 @@ from bazaarlens.operators.categories import (
 )
 from bazaarlens.operators.customers import customer_order_frequency
 from bazaarlens.operators.fulfillment import (
-    category_fulfillment,
     delivered_lines,
     delivery_stages,
     delivery_stages_by_state,
     distinct_delivered_orders,
-    freight_by_weight,
     fulfillment_lead_times,
     late_orders,
     monthly_delivery_performance,
     on_time_delivery,
     on_time_rate,
     seller_handover_delays,
-    shipping_lanes,
 )
 from bazaarlens.operators.geography import (
     customer_state_share,
@@ -40,6 +37,7 @@ from bazaarlens.operators.geography import (
     states_without_supply,
     top_customer_states,
 )
+from bazaarlens.operators.logistics import category_fulfillment, freight_by_weight, shipping_lanes
 from bazaarlens.operators.payments import (
     order_payment_lines,
     payment_installments_mix,

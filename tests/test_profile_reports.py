@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 
 from bazaarlens import operators as ops
-from bazaarlens.operators.fulfillment import weight_band_labels
+from bazaarlens.operators.logistics import weight_band_labels
 from tests.fixture import ORDERS, fixture_rows, fixture_tables
 
 # Made-up product weights in grams; p3 has none.

@@ -2,8 +2,9 @@
 
 Reports over the raw tables of an online marketplace (orders, item lines,
 payments, products, categories, customers and sellers), each written as a
-lazy DataFrame built from Spark's own operators so that Catalyst plans it
-and the cluster runs it.
+DataFrame built from Spark's own operators so that Catalyst plans it and the
+cluster runs it.  Most are lazy; a few store one intermediate table when
+built because their plan reads it more than once.
 
 Layout:
 

@@ -1,7 +1,9 @@
 """Price distributions and price statistics.
 
-The distributions work on :func:`order_product_totals` (one row per order,
-product and category), not on single items or whole orders.
+The distributions work on the rows of :func:`order_product_totals` (one row
+per order and product), not on single items or whole orders; they read them
+through :func:`product_line_totals`, which skips the category lookups they
+do not need.
 
 Exact medians are taken from a value histogram rather than by collecting
 values: rows are counted per (group, value) in cents, split into ordered
@@ -26,11 +28,12 @@ from bazaarlens.functions.numbers import (
     PRICE_BAND_LABELS,
     bin_lower_edge,
     cents,
+    line_total,
     price_band,
     rounded_ratio,
     share_of_total,
 )
-from bazaarlens.operators.categories import WITHOUT_CATEGORY, order_product_totals, product_categories
+from bazaarlens.operators.categories import WITHOUT_CATEGORY, product_categories
 from bazaarlens.operators.sales import order_totals
 from bazaarlens.sources.tables import MarketplaceTables
 
@@ -39,6 +42,23 @@ from bazaarlens.sources.tables import MarketplaceTables
 APPROX_ACCURACY = 1000
 
 
+def product_line_totals(t: MarketplaceTables) -> DataFrame:
+    """``total_price`` per (order_id, product_id): the rows of :func:`order_product_totals`.
+
+    The English category there is a function of product_id (products and
+    category_names hold each key once), so the same rows come from the item
+    lines alone.  The price reports read this instead and skip the two
+    category lookups, joins Spark cannot drop by itself.  A stored
+    ``order_product_totals`` carried by the bundle is used when present.
+    """
+    stored = t.derived("order_product_totals")
+    if stored is not None:
+        return stored.select("order_id", "product_id", "total_price")
+    return t.order_items.groupBy("order_id", "product_id").agg(
+        F.sum(line_total()).alias("total_price")
+    )
+
+
 def price_histogram(t: MarketplaceTables, width: int = 5) -> DataFrame:
     """Rows of order_product_totals per ``width``-wide bin of ``total_price``, ascending.
 
@@ -46,7 +66,7 @@ def price_histogram(t: MarketplaceTables, width: int = 5) -> DataFrame:
     last; empty bins are absent.
     """
     return (
-        order_product_totals(t)
+        product_line_totals(t)
         .groupBy(bin_lower_edge("total_price", width).alias("bin_size"))
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(F.col("bin_size").asc_nulls_last())
@@ -64,7 +84,7 @@ def price_band_distribution(
     label takes everything from the last edge up and NULL totals.
     """
     bands = (
-        order_product_totals(t)
+        product_line_totals(t)
         .groupBy(price_band("total_price", edges, labels).alias("total_price_ranges"))
         .agg(F.count(F.lit(1)).alias("purchases"))
     )
@@ -203,7 +223,7 @@ def _approx_price_stats(values: DataFrame, keys: Sequence[str], value: str) -> D
 
 
 def _product_total_cents(t: MarketplaceTables) -> DataFrame:
-    return order_product_totals(t).select(F.expr(cents("total_price")).alias("price_cents"))
+    return product_line_totals(t).select(F.expr(cents("total_price")).alias("price_cents"))
 
 
 def price_summary(t: MarketplaceTables) -> DataFrame:

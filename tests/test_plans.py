@@ -133,3 +133,11 @@ def test_exact_median_computes_its_histogram_once(t, name):
     # branch of the plan reads it instead of scanning the raw tables again.
     plan = getattr(ops, name)(t)._jdf.queryExecution().executedPlan().toString()
     assert "FileScan" not in plan, plan
+
+
+@pytest.mark.parametrize("name", ["price_histogram", "price_band_distribution", "price_summary_approx"])
+def test_price_reports_skip_category_lookups(t, name):
+    # Per (order, product) totals need no category, so products and
+    # category_names are not read.
+    plan = plan_text(getattr(ops, name)(t))
+    assert "products.parquet" not in plan and "category_names.parquet" not in plan, plan

@@ -79,6 +79,19 @@ def test_exact_median_single_group(spark):
         assert (got["n"], got["total"], got["median"]) == (len(values), sum(values), _brute_median(values))
 
 
+def test_exact_median_of_weighted_rows(spark):
+    # Each row stands for ``w`` equal values; the result must equal the
+    # median of the expanded values, also when one value carries most weight.
+    rng = random.Random(13)
+    rows = [(g, rng.randint(0, 500), rng.randint(1, 40)) for g in range(6) for _ in range(rng.randint(1, 60))]
+    rows.append((0, 250, 5000))
+    df = spark.createDataFrame(rows, "g int, v long, w long")
+    got = {r["g"]: (r["n"], r["total"], r["median"]) for r in _median_from_histogram(df, ["g"], "v", weight="w").collect()}
+    for g in {r[0] for r in rows}:
+        values = [v for k, v, w in rows if k == g for _ in range(w)]
+        assert got[g] == (len(values), sum(values), _brute_median(values))
+
+
 def _rank_ok(values, picked, tolerance):
     v = sorted(values)
     n = len(v)

@@ -1,8 +1,9 @@
 """Logistics: freight and delivery figures of item lines per shipping lane,
 product category and product weight.
 
-These reports count each distinct item line of a distinct order once (the
-tables may hold exact copies of a row, which agree in every column).  Lines
+These reports count each distinct item line once (the tables may hold exact
+copies of a row, which agree in every column); the lane and category reports
+take the lines of distinct delivered orders, the weight bands every line.  Lines
 are summed per seller, customer or product before they meet a dimension
 table, so a seller holding a large share of all lines, or a product with
 very many lines, reaches each lookup as few rows; the figures summed are

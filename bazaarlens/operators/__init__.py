@@ -37,6 +37,7 @@ from bazaarlens.operators.geography import (
     states_without_supply,
     top_customer_states,
 )
+from bazaarlens.operators.integrity import referential_integrity
 from bazaarlens.operators.logistics import category_fulfillment, freight_by_weight, shipping_lanes
 from bazaarlens.operators.payments import (
     order_payment_lines,
@@ -112,6 +113,7 @@ __all__ = [
     "quarterly_sales",
     "quarterly_sales_growth",
     "quarterly_sales_growth_all",
+    "referential_integrity",
     "repeat_customer_share",
     "seller_handover_delays",
     "seller_sales",

@@ -281,6 +281,10 @@ def store_typed_tables(
         return dict(zip(TABLE_NAMES, pool.map(store, TABLE_NAMES)))
 
 
+def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.referential_integrity(_t(spark, folder))
+
+
 def load_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Check and store typed copies of the seven tables; one row of row count per table."""
     stored = store_typed_tables(spark, folder, new_run_folder(spark, "typed_tables"))

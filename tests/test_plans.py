@@ -40,6 +40,7 @@ REPORTS = [
     "purchase_time_profile",
     "payment_reconciliation",
     "category_price_stats",
+    "referential_integrity",
 ]
 
 

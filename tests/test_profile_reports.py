@@ -1,5 +1,6 @@
-"""Customer order frequency, freight by weight, the purchase time profile and
-payment reconciliation on the hand-built fixture, worked out by hand.
+"""Customer order frequency, freight by weight, the purchase time profile,
+payment reconciliation and referential integrity on the hand-built fixture,
+worked out by hand.
 
 As in the other reports that remove copies, the fixture gets one copied
 order row (o1) and one copied item line (o4, line 1), which must not change
@@ -89,3 +90,17 @@ def test_payment_reconciliation(spark):
     ]
     strict = rows(ops.payment_reconciliation(fixture_tables(spark, data), tolerance="0"))
     assert [(r[0], r[1]) for r in strict][:2] == [("matched", 2), ("underpaid", 2)]
+
+
+def test_referential_integrity(spark):
+    # c9 is not in customers, s9 not in sellers, cat_x not in category_names
+    # and p4 has no category; every order, product and payment key is known.
+    got = rows(ops.referential_integrity(fixture_tables(spark)))
+    assert got == [
+        ("shop_orders", "customer_id", "customers", 7, 1, 0.1429, 0),
+        ("order_items", "order_id", "shop_orders", 8, 0, 0.0, 0),
+        ("order_items", "product_id", "products", 8, 0, 0.0, 0),
+        ("order_items", "seller_id", "sellers", 8, 1, 0.125, 0),
+        ("order_payments", "order_id", "shop_orders", 10, 0, 0.0, 0),
+        ("products", "product_category_name", "category_names", 4, 1, 0.25, 1),
+    ]

@@ -16,6 +16,7 @@ checkpoint and neither recounts nor skips files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -45,15 +46,18 @@ def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _run_complete(aggregated: DataFrame, table_path: str, checkpoint: str) -> None:
-    query = (
+def _start_complete(aggregated: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+    return (
         aggregated.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: write_version(batch, table_path, batch_id))
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+
+
+def _run_complete(aggregated: DataFrame, table_path: str, checkpoint: str) -> None:
+    _start_complete(aggregated, table_path, checkpoint).awaitTermination()
 
 
 def run_monthly_order_volume(
@@ -84,7 +88,8 @@ def run_order_status_counts(
 
     Two queries share the source: one counts rows per status, the other
     counts first sightings of each (status, customer) pair.  Each has its
-    own checkpoint and table, and the result joins their latest versions.
+    own checkpoint and table; they run at the same time, and the result
+    joins their latest versions.
     """
     rows = order_stream(spark, source, max_files_per_trigger)
     orders = rows.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
@@ -94,8 +99,13 @@ def run_order_status_counts(
         .groupBy("order_status")
         .agg(F.count(F.lit(1)).alias("unique_customers"))
     )
-    _run_complete(orders, f"{table_path}/orders", f"{checkpoint}/orders")
-    _run_complete(customers, f"{table_path}/customers", f"{checkpoint}/customers")
+    # The two queries are independent, so both run at once and share the cluster.
+    running = [
+        _start_complete(orders, f"{table_path}/orders", f"{checkpoint}/orders"),
+        _start_complete(customers, f"{table_path}/customers", f"{checkpoint}/customers"),
+    ]
+    for query in running:
+        query.awaitTermination()
     by_status = read_latest(spark, f"{table_path}/orders", STATUS_ORDERS_SCHEMA)
     distinct = read_latest(spark, f"{table_path}/customers", STATUS_CUSTOMERS_SCHEMA)
     same_status = by_status["order_status"].eqNullSafe(distinct["order_status"])

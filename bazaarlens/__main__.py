@@ -38,7 +38,11 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def main(argv: list[str] | None = None) -> DataFrame:
     registry = available_jobs()
-    parser = argparse.ArgumentParser(prog="python -m bazaarlens", description="Run one marketplace job.")
+    parser = argparse.ArgumentParser(
+        prog="python -m bazaarlens",
+        description="Run one marketplace job.",
+        epilog="jobs: " + ", ".join(sorted(registry)),
+    )
     parser.add_argument("job", choices=sorted(registry), metavar="JOB", help="job name, e.g. report_suite")
     parser.add_argument("folder", help="folder holding <table>.parquet for the seven tables")
     parser.add_argument("--output", help="write the result as Parquet to this new path")

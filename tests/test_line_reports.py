@@ -106,3 +106,16 @@ def test_category_price_stats(t):
         ("without_category", 2, 32.5, 32.5),
         ("garden", 1, 40.0, 40.0),
     ]
+
+
+def test_enriched_items_keep_seller_state_without_a_product(spark):
+    # A made-up line with no product still finds its seller's state; its
+    # category stays NULL.  Every input line appears exactly once.
+    data = fixture_rows()
+    data["order_items"].append(("o7", 1, None, "s2", None, Decimal("10.00"), Decimal("1.00")))
+    got = ops.enriched_order_items(fixture_tables(spark, data)).collect()
+    assert len(got) == len(data["order_items"])
+    line = next(r for r in got if r["order_id"] == "o7")
+    assert (line["seller_state"], line["product_category_name"], line["line_total"]) == ("RJ", None, Decimal("11.00"))
+    p1 = next(r for r in got if r["order_id"] == "o5")
+    assert (p1["seller_state"], p1["product_category_name_english"]) == ("SP", "toys")

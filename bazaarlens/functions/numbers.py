@@ -55,9 +55,15 @@ def rounded_ratio_units(num_sql: str, den_sql: str, digits: int) -> Column:
 
 
 def rounded_ratio(num_sql: str, den_sql: str, digits: int) -> Column:
-    """``num / den`` rounded half away from zero to ``digits`` decimals, as a DOUBLE."""
+    """``num / den`` rounded half away from zero to ``digits`` decimals, as a DOUBLE.
+
+    The whole number of units is divided by ``10**digits`` as an exact
+    DECIMAL and only that result becomes a DOUBLE, so it is the DOUBLE
+    nearest the rounded value even when the units exceed 2**53.
+    """
     units = rounded_ratio_units_sql(num_sql, den_sql, digits)
-    return F.expr(f"CAST({units} AS DOUBLE) / {10**digits}D")
+    scale = f"CAST({10**digits} AS DECIMAL(20,0))"
+    return F.expr(f"CAST(CAST({units} AS DECIMAL(20,0)) / {scale} AS DOUBLE)")
 
 
 def share_of_total(value_sql: str, total_sql: str, digits: int, percent: bool = False) -> Column:

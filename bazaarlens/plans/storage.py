@@ -1,9 +1,10 @@
-"""Where jobs write tables: fresh folders under the session's checkpoint folder.
+"""Where jobs write tables: fresh folders under a folder that all machines share.
 
 On a cluster ``spark.checkpoint.dir`` names a folder every executor and the
-driver share (HDFS, object storage, a network mount).  Jobs write their
-tables, and cut long lineages, in a new folder beneath it for every run, so
-a rerun never overwrites or deletes an earlier result.
+driver share (HDFS, object storage, a network mount); without it the session's
+warehouse folder serves.  Jobs write their tables, and cut long lineages, in a
+new folder beneath it for every run, so a rerun never overwrites or deletes an
+earlier result.
 """
 
 from __future__ import annotations
@@ -13,17 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-class NoSharedFolder(RuntimeError):
-    """The session names no checkpoint folder to write tables in."""
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if none is configured."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise NoSharedFolder(
-            "set spark.checkpoint.dir to a folder shared by the driver and all executors"
-        )
+    """The session's checkpoint folder, or its warehouse folder if it has none."""
+    folder = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return folder.rstrip("/")
 
 

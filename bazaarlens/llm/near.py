@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.components import connected_components
@@ -99,11 +99,6 @@ def _buckets(classes: DataFrame) -> DataFrame:
     )
 
 
-def _may_link(n: str, m: str, percent: int) -> Column:
-    """Whether sets of these sizes can overlap enough."""
-    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
-
-
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough."""
     left = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
@@ -117,11 +112,13 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _unsettled(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket but not yet a group.
+def _unsettled(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """Pairs that share a bucket but not yet a group, and that can still be similar.
 
     Of two such texts one at least is outside the bucket's largest group, so
-    only the texts outside it are paired with the rest of the bucket.
+    only the texts outside it are paired with the rest of the bucket.  Shingles
+    that no other text has cannot be shared.  A copy with many edits of its own
+    is thereby ruled out without comparing it with the whole bucket.
     """
     grouped = members.join(groups.withColumnRenamed("component", "group"), "node", "left").select(
         "key", "node", "n", F.coalesce("group", "node").alias("group")
@@ -132,13 +129,32 @@ def _unsettled(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame
         .agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1")
     )
-    open_buckets = grouped.join(split.select("key", "main"), "key")
-    outside = open_buckets.where("group <> main").select(
-        "key", F.col("node").alias("x"), F.col("n").alias("m"), F.col("group").alias("own")
+    open_buckets = write_table(grouped.join(split.select("key", "main"), "key"), f"{path}/open")
+    own = (
+        sets.join(open_buckets.select("node").distinct(), "node", "left_semi")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("texts"))
+        .where("texts = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    rest = write_table(
+        open_buckets.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))),
+        f"{path}/rest",
+    ).where(F.col("common") * 100 >= F.col("n") * percent)
+    outside = rest.where("group <> main").select(
+        "key",
+        F.col("node").alias("x"),
+        F.col("n").alias("x_n"),
+        F.col("group").alias("x_group"),
+        F.col("common").alias("x_common"),
     )
+    most = F.least("common", "x_common")
+    alike = most * 100 >= (F.col("n") + F.col("x_n") - most) * percent
     return (
-        open_buckets.join(outside, "key")
-        .where((F.col("group") != F.col("own")) & _may_link("n", "m", percent))
+        rest.join(outside, "key")
+        .where((F.col("group") != F.col("x_group")) & alike)
         .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b"))
         .distinct()
     )
@@ -191,7 +207,8 @@ def near_duplicates(
         f"{folder}/first-pairs",
     )
     links = write_table(_confirm(nearest, sets, percent), f"{folder}/first-links")
-    rest = _unsettled(members, connected_components(links), percent).join(nearest, ["a", "b"], "left_anti")
+    rest = _unsettled(members, connected_components(links), sets, percent, f"{folder}/unsettled")
+    rest = rest.join(nearest, ["a", "b"], "left_anti")
     links = links.union(write_table(_confirm(rest, sets, percent), f"{folder}/other-links"))
     groups = connected_components(links)
 

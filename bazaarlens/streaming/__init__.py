@@ -1,12 +1,11 @@
 """Incremental jobs over appended files: running counts and the order totals upsert."""
 
 from bazaarlens.streaming.counts import run_monthly_order_volume, run_order_status_counts
-from bazaarlens.streaming.upsert import apply_batch, merge_totals, read_order_totals, run_order_totals_upsert
+from bazaarlens.streaming.upsert import batch_totals, order_totals_table, run_order_totals_upsert
 
 __all__ = [
-    "apply_batch",
-    "merge_totals",
-    "read_order_totals",
+    "batch_totals",
+    "order_totals_table",
     "run_monthly_order_volume",
     "run_order_status_counts",
     "run_order_totals_upsert",

@@ -1,65 +1,35 @@
 """Order counts kept current while order rows stream in.
 
-Both jobs read appended Parquet files of shop_orders with the declared
-schema and keep their running counts in Spark's state store, saved in the
-checkpoint folder.  No watermark is set: a late row for an old month still
-raises that month's count, and the grouped state stays small (one entry per
-month or status).  Exact distinct customers per status need every
-(status, customer) pair seen so far; that state is deduplicated by Spark and
-spread over the state store's partitions by the hash of the pair.
-
-Each micro-batch writes the complete result as a new table version (see
-:mod:`bazaarlens.streaming.versions`); a stop and restart resumes from the
-checkpoint and neither recounts nor skips files.
+Both jobs read appended Parquet files of shop_orders.  A stop and restart
+resumes from the checkpoint and neither recounts nor skips files.
+
+The monthly counts live in Spark's state store, one entry per month, and each
+micro-batch writes them as a new table version.  No watermark is set: a late row
+for an old month still raises that month's count.  The status counts need every
+(status, customer) pair seen so far, so those are stored as a table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from bazaarlens.functions.dates import month_start
-from bazaarlens.sources.schemas import table_schema
-from bazaarlens.streaming.versions import read_latest, write_version
+from bazaarlens.streaming.versions import VERSION, FoldedTable, read_latest, stream_table, write_partition
 
 MONTHLY_SCHEMA = StructType(
     [StructField("purchase_year", DateType(), True), StructField("orders", LongType(), True)]
 )
-STATUS_ORDERS_SCHEMA = StructType(
-    [StructField("order_status", StringType(), True), StructField("orders", LongType(), True)]
-)
 STATUS_CUSTOMERS_SCHEMA = StructType(
     [
         StructField("order_status", StringType(), True),
-        StructField("unique_customers", LongType(), True),
+        StructField("customer_id", StringType(), True),
+        StructField("orders", LongType(), True),
     ]
 )
 
 
-def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """shop_orders rows as a stream over the Parquet files at ``source`` (a folder or glob)."""
-    reader = spark.readStream.schema(table_schema("shop_orders"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
-
-
-def _start_complete(aggregated: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    return (
-        aggregated.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_version(batch, table_path, batch_id))
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def _run_complete(aggregated: DataFrame, table_path: str, checkpoint: str) -> None:
-    _start_complete(aggregated, table_path, checkpoint).awaitTermination()
-
-
 def run_monthly_order_volume(
     spark: SparkSession,
     source: str,
@@ -69,11 +39,18 @@ def run_monthly_order_volume(
 ) -> DataFrame:
     """Process every file not yet seen at ``source`` and return the monthly counts table."""
     counts = (
-        order_stream(spark, source, max_files_per_trigger)
+        stream_table(spark, source, "shop_orders", max_files_per_trigger)
         .groupBy(month_start("order_purchase_timestamp").alias("purchase_year"))
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    _run_complete(counts, table_path, checkpoint)
+    query = (
+        counts.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: write_partition(batch, table_path, VERSION, batch_id))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     return read_latest(spark, table_path, MONTHLY_SCHEMA)
 
 
@@ -86,33 +63,27 @@ def run_order_status_counts(
 ) -> DataFrame:
     """Process every file not yet seen at ``source`` and return orders and distinct customers per status.
 
-    Two queries share the source: one counts rows per status, the other
-    counts first sightings of each (status, customer) pair.  Each has its
-    own checkpoint and table; they run at the same time, and the result
-    joins their latest versions.
+    Both figures come from one table of orders per status and customer, so they
+    always cover the same files.
     """
-    rows = order_stream(spark, source, max_files_per_trigger)
-    orders = rows.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
-    customers = (
-        rows.select("order_status", "customer_id")
-        .dropDuplicates(["order_status", "customer_id"])
-        .groupBy("order_status")
-        .agg(F.count(F.lit(1)).alias("unique_customers"))
+    table = FoldedTable(spark, table_path, STATUS_CUSTOMERS_SCHEMA, ["order_status", "customer_id"])
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        table.add(rows.groupBy("order_status", "customer_id").agg(F.count("*").alias("orders")), batch_id)
+
+    query = (
+        stream_table(spark, source, "shop_orders", max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(add)
+        .trigger(availableNow=True)
+        .start()
     )
-    # The two queries are independent, so both run at once and share the cluster.
-    running = [
-        _start_complete(orders, f"{table_path}/orders", f"{checkpoint}/orders"),
-        _start_complete(customers, f"{table_path}/customers", f"{checkpoint}/customers"),
-    ]
-    for query in running:
-        query.awaitTermination()
-    by_status = read_latest(spark, f"{table_path}/orders", STATUS_ORDERS_SCHEMA)
-    distinct = read_latest(spark, f"{table_path}/customers", STATUS_CUSTOMERS_SCHEMA)
-    same_status = by_status["order_status"].eqNullSafe(distinct["order_status"])
-    return by_status.join(distinct, same_status, "left").select(
-        by_status["order_status"],
-        "orders",
-        F.coalesce("unique_customers", F.lit(0)).cast(LongType()).alias("unique_customers"),
+    query.awaitTermination()
+    table.fold()
+    return (
+        table.read()
+        .groupBy("order_status")
+        .agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("unique_customers"))
     )
 
 

@@ -1,26 +1,9 @@
 """The order totals table, kept current while item lines arrive in batches.
 
-The table folder holds two partitioned Parquet tables:
-
-* ``delta/batch=<id>``: one micro-batch's item lines summed per order_id.
-* ``base/version=<id>``: one row per order, folded from every batch up to
-  and including ``<id>``.
-
-A micro-batch writes only its delta, so its cost follows the batch, not the
-table.  Once the deltas written after the newest base hold at least
-``compact_ratio`` times as many rows as that base, the batch folds them into
-a new base.  Each fold rewrites the base, but only after deltas of a fixed
-share of its size have arrived, so the rows rewritten stay a constant
-multiple of the rows received.  Readers take the newest base and fold in the
-deltas after it with one aggregation by order_id: a line for a known order
-updates that order's row, and no order appears twice.
-
-Counts and sums add across batches; a money sum stays NULL only while no
-batch had a value.  Both writes replace only the batch's own partition.  A
-replayed batch gets the same id and rows from Spark, rewrites the same delta
-and, folding from the base before its id, the same base, so a restart
-neither recounts nor skips a batch.  Older bases and folded deltas stay on
-disk as the table's history.
+Each batch's lines are summed per order.  At the end of a run the sums are
+folded into the stored table, which then holds one row per order: a line for a
+known order updates that order's row.  A money sum stays NULL only while no
+batch had a value.
 """
 
 from __future__ import annotations
@@ -30,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from bazaarlens.functions.numbers import line_total
-from bazaarlens.sources.schemas import table_schema
-from bazaarlens.streaming.versions import VERSION, partition_ids, read_partitions, write_partition
+from bazaarlens.streaming.versions import FoldedTable, stream_table
 
 ORDER_TOTALS_SCHEMA = StructType(
     [
@@ -44,10 +26,6 @@ ORDER_TOTALS_SCHEMA = StructType(
     ]
 )
 
-BATCH = "batch"
-# Fold the pending deltas into a new base once they hold this share of the base's rows.
-COMPACT_RATIO = 0.25
-
 
 def batch_totals(lines: DataFrame) -> DataFrame:
     """Order totals of one batch of item lines, with the stored table's columns."""
@@ -60,67 +38,9 @@ def batch_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def fold_totals(parts: DataFrame) -> DataFrame:
-    """One row per order_id from partial order totals of the same columns.
-
-    Partial aggregation runs before the shuffle, so an order repeated in
-    many parts collapses map-side.
-    """
-    return parts.groupBy("order_id").agg(
-        *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in ORDER_TOTALS_SCHEMA.fields[1:]]
-    )
-
-
-def merge_totals(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    """Fold a batch's order totals into a previous table by order_id."""
-    return fold_totals(previous.unionByName(delta))
-
-
-def _bases(spark: SparkSession, table_path: str) -> list[int]:
-    return partition_ids(spark, f"{table_path}/base", ORDER_TOTALS_SCHEMA, VERSION)
-
-
-def _base(spark: SparkSession, table_path: str, version: int | None) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], ORDER_TOTALS_SCHEMA)
-    return read_partitions(spark, f"{table_path}/base", ORDER_TOTALS_SCHEMA, VERSION, version - 1, version)
-
-
-def _deltas(spark: SparkSession, table_path: str, after: int | None, upto: int | None = None) -> DataFrame:
-    return read_partitions(spark, f"{table_path}/delta", ORDER_TOTALS_SCHEMA, BATCH, after, upto)
-
-
-def apply_batch(
-    spark: SparkSession,
-    table_path: str,
-    lines: DataFrame,
-    batch_id: int,
-    compact_ratio: float = COMPACT_RATIO,
-) -> None:
-    """Merge one batch of item lines into the table stored at ``table_path``.
-
-    Running it again with the same id and lines leaves the same table.
-    """
-    write_partition(batch_totals(lines), f"{table_path}/delta", BATCH, batch_id)
-    # The base folded before this batch; a replay never folds from its own output.
-    earlier = [v for v in _bases(spark, table_path) if v < batch_id]
-    version = earlier[-1] if earlier else None
-    base = _base(spark, table_path, version)
-    pending = _deltas(spark, table_path, version, batch_id)
-    # Counting Parquet rows reads only the file footers.
-    if pending.count() >= compact_ratio * base.count():
-        write_partition(merge_totals(base, pending), f"{table_path}/base", VERSION, batch_id)
-
-
-def read_order_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """The table as of the last merged batch: the newest base with later deltas folded in."""
-    bases = _bases(spark, table_path)
-    version = bases[-1] if bases else None
-    base = _base(spark, table_path, version)
-    batches = partition_ids(spark, f"{table_path}/delta", ORDER_TOTALS_SCHEMA, BATCH)
-    if not any(version is None or b > version for b in batches):
-        return base
-    return merge_totals(base, _deltas(spark, table_path, version))
+def order_totals_table(spark: SparkSession, table_path: str) -> FoldedTable:
+    """The stored table; add a batch's :func:`batch_totals`, then fold."""
+    return FoldedTable(spark, table_path, ORDER_TOTALS_SCHEMA, ["order_id"])
 
 
 def run_order_totals_upsert(
@@ -129,25 +49,19 @@ def run_order_totals_upsert(
     table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    compact_ratio: float = COMPACT_RATIO,
 ) -> DataFrame:
     """Merge every item-line file not yet seen at ``source`` into the table; return the table."""
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, table_path, batch, batch_id, compact_ratio)
-
-    reader = spark.readStream.schema(table_schema("order_items"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    table = order_totals_table(spark, table_path)
     query = (
-        reader.parquet(source)
+        stream_table(spark, source, "order_items", max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(merge_batch)
+        .foreachBatch(lambda lines, batch_id: table.add(batch_totals(lines), batch_id))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_order_totals(spark, table_path)
+    table.fold()
+    return table.read()
 
 
 # DuckDB statement stating the table after the whole input, over a view named

@@ -6,21 +6,36 @@ Spark hands ``foreachBatch`` the same batch id and the same rows, and the
 rewrite replaces the partition with identical content, so the table is
 exactly-once without any transaction log.
 
-Which ids exist is read from the file listing Spark makes when it opens the
-folder (``DataFrame.inputFiles``), so finding the newest version starts no
-job and reads no file.
+Which ids exist is read from the names of the folders; only the partitions that
+are asked for are opened.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from bazaarlens.sources.schemas import table_schema
+from bazaarlens.sources.tables import conform
 
 VERSION = "version"
+BATCH = "batch"
+
+
+def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of a declared table as a stream over the Parquet files at ``source``.
+
+    The stored schema is checked first, since a stream would read a missing
+    column as NULL.  ``source`` must hold a file by then.
+    """
+    conform(spark.read.parquet(source), table_schema(name), name)
+    reader = spark.readStream.schema(table_schema(name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
 
 def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
@@ -34,65 +49,65 @@ def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
     )
 
 
-def _partitioned(spark: SparkSession, path: str, schema: StructType, column: str) -> DataFrame | None:
-    full = StructType([*schema.fields, StructField(column, LongType(), True)])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return None
+def partition_ids(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The ids of the stored partitions, ascending; none if the table was never written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return sorted(int(m[1]) for m in (re.fullmatch(rf"{re.escape(column)}=(-?\d+)", n) for n in names) if m)
 
 
-def partition_ids(spark: SparkSession, path: str, schema: StructType, column: str) -> list[int]:
-    """The ids of the stored partitions that hold at least one file, ascending."""
-    df = _partitioned(spark, path, schema, column)
-    if df is None:
-        return []
-    pattern = re.compile(rf"/{re.escape(column)}=(-?\d+)/")
-    found = set()
-    for name in df.inputFiles():
-        match = pattern.search(name)
-        if match:
-            found.add(int(match.group(1)))
-    return sorted(found)
-
-
-def read_partitions(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    column: str,
-    low: int | None = None,
-    high: int | None = None,
-) -> DataFrame:
-    """Rows of the partitions with ``low < id <= high`` (either bound optional); partition pruning reads only those."""
-    df = _partitioned(spark, path, schema, column)
-    if df is None:
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, ids: list[int]) -> DataFrame:
+    """Rows of the partitions with these ids."""
+    if not ids:
         return spark.createDataFrame([], schema)
-    if low is not None:
-        df = df.where(F.col(column) > F.lit(low))
-    if high is not None:
-        df = df.where(F.col(column) <= F.lit(high))
-    return df.drop(column)
+    return spark.read.schema(schema).parquet(*(f"{path}/{column}={i}" for i in ids))
 
 
-def write_version(df: DataFrame, table_path: str, batch_id: int) -> None:
-    """Store ``df`` as version ``batch_id`` of the table, replacing any earlier attempt."""
-    write_partition(df, table_path, VERSION, batch_id)
+def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest stored version of the table, or an empty table before the first batch."""
+    return read_partitions(spark, path, schema, VERSION, partition_ids(spark, path, VERSION)[-1:])
 
 
-def read_version(spark: SparkSession, table_path: str, schema: StructType, version: int) -> DataFrame:
-    """One stored version (empty if it was never written)."""
-    return read_partitions(spark, table_path, schema, VERSION, version - 1, version)
+class FoldedTable:
+    """Sums per key over all batches, in a base table with one row per key.
 
+    A batch writes only its own sums, ``delta/batch=<id>``.  At the end of a run
+    :meth:`fold` adds the new ones to the newest base and stores the result as
+    ``base/version=<id of the last batch>``.  A replayed batch rewrites its own
+    partition, and a fold that a failure prevented is made up by the next one.
+    Older bases and deltas stay as the table's history.
+    """
 
-def latest_version(spark: SparkSession, table_path: str, schema: StructType) -> int | None:
-    ids = partition_ids(spark, table_path, schema, VERSION)
-    return ids[-1] if ids else None
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
 
+    def add(self, sums: DataFrame, batch_id: int) -> None:
+        """Store one batch's sums, a row per key."""
+        write_partition(sums, f"{self.path}/delta", BATCH, batch_id)
 
-def read_latest(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
-    """The newest stored version of the table, or an empty table before the first batch."""
-    version = latest_version(spark, table_path, schema)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, table_path, schema, version)
+    def fold(self) -> None:
+        """Bring the base up to the last batch."""
+        version, pending = self._state()
+        if pending:
+            write_partition(self._folded(version, pending), f"{self.path}/base", VERSION, pending[-1])
+
+    def read(self) -> DataFrame:
+        """One row per key, with batches that have not been folded yet."""
+        version, pending = self._state()
+        return self._folded(version, pending) if pending else self._base(version)
+
+    def _state(self) -> tuple[list[int], list[int]]:
+        version = partition_ids(self.spark, f"{self.path}/base", VERSION)[-1:]
+        batches = partition_ids(self.spark, f"{self.path}/delta", BATCH)
+        return version, [b for b in batches if not version or b > version[0]]
+
+    def _base(self, version: list[int]) -> DataFrame:
+        return read_partitions(self.spark, f"{self.path}/base", self.schema, VERSION, version)
+
+    def _folded(self, version: list[int], pending: list[int]) -> DataFrame:
+        deltas = read_partitions(self.spark, f"{self.path}/delta", self.schema, BATCH, pending)
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields if f.name not in self.keys]
+        return self._base(version).unionByName(deltas).groupBy(*self.keys).agg(*sums)

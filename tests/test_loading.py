@@ -56,3 +56,14 @@ def test_undeclared_columns_dropped_and_narrow_ints_widened(spark):
     assert "note" not in df.columns
     assert dict(df.dtypes)["order_item_id"] == "int"
     assert df.count() == spark.read.parquet(f"{folder}/order_items.parquet").count()
+
+
+def test_a_column_dropped_between_two_reads_is_noticed(spark):
+    source = os.path.join(data_root(), "sf0.001", "order_items.parquet")
+    folder = tempfile.mkdtemp(prefix="bazaarlens-changed-")
+    lines = spark.read.parquet(source)
+    lines.write.parquet(f"{folder}/order_items.parquet")
+    assert read_table(spark, folder, "order_items").count() > 0
+    lines.drop("freight_value").write.mode("overwrite").parquet(f"{folder}/order_items.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, folder, "order_items")

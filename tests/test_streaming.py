@@ -8,13 +8,15 @@ between files, as when files keep arriving.
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaarlens import operators as ops
 from bazaarlens.sources import load_tables
+from bazaarlens.sources.tables import SchemaMismatch
 from bazaarlens.streaming import (
-    apply_batch,
-    read_order_totals,
+    batch_totals,
+    order_totals_table,
     run_monthly_order_volume,
     run_order_status_counts,
     run_order_totals_upsert,
@@ -96,33 +98,47 @@ def test_order_totals_upsert_merges_late_lines(spark):
     _same(got, want)
 
 
-def test_order_totals_upsert_reads_unfolded_deltas(spark):
+def _newest_base(spark, table):
+    newest = max(os.listdir(f"{table}/base"), key=lambda name: int(name.rpartition("=")[2]) if "=" in name else -1)
+    return spark.read.parquet(f"{table}/base/{newest}")
+
+
+def test_stored_order_totals_hold_one_row_per_order_after_every_run(spark):
     folder = os.path.join(data_root(), "sf0.001")
-    paths = _split(spark, folder, "order_items", 3)
-    run = tempfile.mkdtemp(prefix="bazaarlens-upsert-deltas-")
+    paths = _split(spark, folder, "order_items", 4)
+    run = tempfile.mkdtemp(prefix="bazaarlens-upsert-base-")
     source = os.path.join(run, "source")
     os.makedirs(source)
-    _stage(paths, 3, source)
-    # A ratio this high folds only the first batch; the rest stay as deltas.
-    got = run_order_totals_upsert(
-        spark, source, f"{run}/table", f"{run}/ckpt", max_files_per_trigger=1, compact_ratio=1000.0
-    )
-    assert sorted(os.listdir(f"{run}/table/base")) == ["version=0"]
-    want = ops.order_totals(load_tables(spark, folder))
-    assert got.groupBy("order_id").count().where(F.col("count") > 1).count() == 0
-    _same(got, want)
+    for upto in (3, 4):
+        _stage(paths, upto, source)
+        run_order_totals_upsert(spark, source, f"{run}/table", f"{run}/ckpt", max_files_per_trigger=1)
+    _same(_newest_base(spark, f"{run}/table"), ops.order_totals(load_tables(spark, folder)))
 
 
 def test_order_totals_batch_replay_counts_once(spark):
     folder = os.path.join(data_root(), "sf0.001")
     lines = load_tables(spark, folder).order_items
-    first = lines.where(F.col("order_item_id") == 1)
-    rest = lines.where((F.col("order_item_id") != 1) | F.col("order_item_id").isNull())
-    run = tempfile.mkdtemp(prefix="bazaarlens-upsert-replay-")
-    table = f"{run}/table"
-    apply_batch(spark, table, first, 0)
-    apply_batch(spark, table, rest, 1)
+    first = batch_totals(lines.where(F.col("order_item_id") == 1))
+    rest = batch_totals(lines.where((F.col("order_item_id") != 1) | F.col("order_item_id").isNull()))
+    path = tempfile.mkdtemp(prefix="bazaarlens-upsert-replay-")
+    table = order_totals_table(spark, path)
+    table.add(first, 0)
+    table.fold()
+    table.add(rest, 1)
     # The same batch handed over again, as after a failure before its commit.
-    apply_batch(spark, table, rest, 1)
-    got = read_order_totals(spark, table)
-    _same(got, ops.order_totals(load_tables(spark, folder)))
+    table.add(rest, 1)
+    want = ops.order_totals(load_tables(spark, folder))
+    _same(table.read(), want)
+    table.fold()
+    table.fold()
+    _same(_newest_base(spark, path), want)
+
+
+def test_stream_refuses_files_without_a_declared_column(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    run = tempfile.mkdtemp(prefix="bazaarlens-schema-")
+    for name, job in (("order_items", run_order_totals_upsert), ("shop_orders", run_order_status_counts)):
+        stored = spark.read.parquet(f"{folder}/{name}.parquet")
+        stored.drop(stored.columns[-1]).write.parquet(f"{run}/{name}")
+        with pytest.raises(SchemaMismatch):
+            job(spark, f"{run}/{name}", f"{run}/{name}-table", f"{run}/{name}-ckpt")

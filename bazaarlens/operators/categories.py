@@ -192,13 +192,17 @@ def pareto_top_categories(t: MarketplaceTables, year: int = 2017, threshold: flo
 
     Keeps every category before the one whose running total first reaches
     ``threshold``, that one, and its ties: a row stays when its running total
-    minus the percentages of its tie group is below ``threshold``.
+    minus the percentages of its tie group is below ``threshold``.  Where no
+    running total reaches it, or there is none, every category stays.
     """
     ties = Window.partitionBy("pct_units")
+    limit = F.lit(float(threshold) * 1000.0)
+    reached = F.coalesce(F.max("running_units").over(Window.partitionBy()), F.lit(0)).cast("double")
     return (
         _pareto_units(t, year)
         .withColumn("before_ties", F.col("running_units") - F.sum("pct_units").over(ties))
-        .where(F.col("before_ties").cast("double") < F.lit(float(threshold) * 1000.0))
+        .withColumn("reached", reached)
+        .where((F.col("before_ties").cast("double") < limit) | (F.col("reached") < limit))
         .select(
             "product_category",
             (F.col("running_units").cast("double") / F.lit(1000.0)).alias(

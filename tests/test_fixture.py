@@ -65,6 +65,38 @@ def test_pareto_top_categories(t):
     assert as_set(ops.pareto_top_categories(t, threshold=75)) == {("toys", 55.0), ("without_category", 75.0)}
 
 
+def test_pareto_top_categories_keeps_all_below_the_threshold(t, spark):
+    # The running total ends at 100, so 101 is never reached.
+    assert as_set(ops.pareto_top_categories(t, threshold=101)) == as_set(ops.category_pareto(t))
+    data = fixture_rows()
+    data["order_items"] = [("o1", 1, "p1", "s1", None, Decimal("0.00"), Decimal("0.00"))]
+    assert rows(ops.pareto_top_categories(fixture_tables(spark, data))) == [("toys", None)]
+    data["order_items"] = [
+        ("o1", 1, "p1", "s1", None, Decimal("10.00"), Decimal("0.00")),
+        ("o1", 2, "p2", "s1", None, None, None),
+    ]
+    got = ops.pareto_top_categories(fixture_tables(spark, data), threshold=101)
+    assert {r[0] for r in rows(got)} == {"toys", "books"}
+
+
+def test_state_demand(t):
+    assert as_set(ops.state_demand(t)) == {
+        ("SP", 2, Decimal("320.00")),
+        ("RJ", 1, Decimal("80.00")),
+        ("TO", 1, Decimal("600.00")),
+        (None, 1, None),
+    }
+
+
+def test_delivery_stages_by_state(t):
+    # SP: o1 took 9 days, o2 15 and was late, o3 has no delivery time and counts as late.
+    # RJ: o4 took 6 days and was on time.
+    got = {r["customer_state"]: tuple(r)[1:] for r in ops.delivery_stages_by_state(t).collect()}
+    assert set(got) == {"SP", "RJ"}
+    assert got["SP"][:2] == (3, 12.0) and got["SP"][2] == pytest.approx(2 / 3, abs=0.01)
+    assert got["RJ"][:2] == (1, 6.0) and got["RJ"][2] == 0
+
+
 def test_fulfillment_lead_times(t):
     assert rows(ops.fulfillment_lead_times(t)) == [(1.0, 1.0, 8.0, 10.0, 0.67)]
 

@@ -33,7 +33,7 @@ CONFIDENCE = 0.98
 #: leaf of a cell's own tree, and cells at most; fuller cells are searched in blocks.
 SAMPLE = 20_000
 CELL_ROWS = 8_192
-LEAF_ROWS = 128
+LEAF_ROWS = 1_024
 MOST_CELLS = 4_096
 
 
@@ -97,6 +97,7 @@ def _search(space: _Space, stop: float, count: int):
             leaves = [g for g in _cut(points, max(0, (len(ids) // LEAF_ROWS).bit_length()))[2] if len(g)]
             low = np.stack([points[g].min(axis=0) for g in leaves])
             high = np.stack([points[g].max(axis=0) for g in leaves])
+            leaf_data, leaf_ids = [data[g] for g in leaves], [ids[g] for g in leaves]
             asked = np.stack(queries["vector"]).astype(np.float64)
             for own, vector, point, worst in zip(
                 queries["id"], asked, space.project(asked, query=True), queries["worst"]
@@ -108,10 +109,10 @@ def _search(space: _Space, stop: float, count: int):
                     # A neighbour must beat `worst`; its true distance is then under this.
                     if away[leaf] > stop * max(norm - 2 * worst, 0.0) + 1e-9:
                         break
-                    rows = leaves[leaf]
-                    rows = rows[ids[rows] != own]
-                    scores = np.concatenate([scores, data[rows] @ vector])
-                    names = np.concatenate([names, ids[rows]])
+                    own_scores = leaf_data[leaf] @ vector
+                    good = (own_scores >= worst) & (leaf_ids[leaf] != own)
+                    scores = np.concatenate([scores, own_scores[good]])
+                    names = np.concatenate([names, leaf_ids[leaf][good]])
                     best = np.lexsort((names, -scores))[:count]
                     scores, names = scores[best], names[best]
                     if len(scores) == count:

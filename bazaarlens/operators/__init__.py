@@ -57,6 +57,7 @@ from bazaarlens.operators.pricing import (
 from bazaarlens.operators.sales import (
     monthly_order_value,
     monthly_order_volume,
+    open_order_ageing,
     order_status_by_month,
     repeat_customer_share,
     order_status_snapshot,
@@ -94,6 +95,7 @@ __all__ = [
     "monthly_order_volume",
     "on_time_delivery",
     "on_time_rate",
+    "open_order_ageing",
     "order_payment_lines",
     "order_product_totals",
     "order_status_by_month",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.dates import (
     as_date,
+    elapsed_days,
     first_month_start_on_or_after,
     first_quarter_start_on_or_after,
     in_range,
@@ -161,6 +162,40 @@ def order_status_snapshot(t: MarketplaceTables, since: str | dt.date = "2018-07-
     )
 
 
+def open_order_ageing(t: MarketplaceTables) -> DataFrame:
+    """Per status, how long orders neither delivered nor canceled have waited since their last step.
+
+    The wait runs in whole 24-hour days up to the newest purchase in the table;
+    steps recorded for later than that don't count.  Statuses are compared
+    trimmed and in lower case, and copies of an order count once.
+    """
+    steps = [
+        "order_purchase_timestamp",
+        "order_approved_at",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+    ]
+    newest = t.shop_orders.agg(F.max("order_purchase_timestamp")).scalar()
+    waiting = (
+        t.shop_orders.withColumn("order_status", F.lower(F.trim("order_status")))
+        .where(~F.col("order_status").isin("delivered", "canceled"))
+        .select("order_id", "order_status", *steps)
+        .dropDuplicates(["order_id"])
+    )
+    last = F.greatest(*(F.when(F.col(step) <= F.col("as_of"), F.col(step)) for step in steps))
+    return (
+        waiting.withColumn("as_of", newest)
+        .withColumn("last_step", last)
+        .select("order_status", elapsed_days("as_of", "last_step").alias("days"))
+        .groupBy("order_status")
+        .agg(
+            F.count("*").alias("orders"),
+            F.avg("days").alias("avg_days_waiting"),
+            F.max("days").alias("max_days_waiting"),
+        )
+    )
+
+
 def order_status_by_month(t: MarketplaceTables) -> DataFrame:
     """Orders and distinct customers per purchase month and status, over all history."""
     return t.shop_orders.groupBy(

@@ -72,6 +72,10 @@ def order_status_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return ops.order_status_snapshot(_t(spark, folder))
 
 
+def open_order_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.open_order_ageing(_t(spark, folder))
+
+
 def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return ops.order_status_by_month(_t(spark, folder))
 

@@ -189,6 +189,17 @@ def test_order_status_snapshot(t):
     assert as_set(ops.order_status_snapshot(t)) == {("shipped", 1, 1), ("canceled", 1, 1), ("processing", 1, 1)}
 
 
+def test_open_order_ageing(t, spark):
+    # Newest purchase: o7, 2018-10-02 10:00.  o5 reached the carrier on 2018-07-02 at midnight, 92 days
+    # and 10 hours earlier.  o7 was approved after the newest purchase, so its wait starts at the purchase.
+    want = {("shipped", 1, 92.0, 92), ("processing", 1, 0.0, 0)}
+    assert as_set(ops.open_order_ageing(t)) == want
+    data = fixture_rows()
+    again = [(*o[:2], f" {o[2].upper()} ", *o[3:]) for o in data["shop_orders"] if o[2] == "delivered"]
+    data["shop_orders"] += [o for o in data["shop_orders"] if o[0] == "o5"] + again
+    assert as_set(ops.open_order_ageing(fixture_tables(spark, data))) == want
+
+
 def test_top_customer_states_tie_break(t):
     assert [r[0] for r in rows(ops.top_customer_states(t))] == ["SP", "RJ", "TO", None]
     assert [r[0] for r in rows(ops.top_customer_states(t, n=2))] == ["SP", "RJ"]

@@ -43,9 +43,15 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as it takes for good, poor and toxic text to have their shares."""
+    """Documents as often as it takes for good, poor and toxic text to have their shares.
+
+    One that is most likely good is used at least once, whatever its rate.
+    """
     labels = label_domains(spark.read.parquet(table_path(folder, "labels")))
-    return apply_rates(docs, mixing_rates(docs, labels, MIX))
+    rates = mixing_rates(docs, labels, MIX)
+    good = F.col("posteriors")[list(MIX).index("good")] == F.array_max("posteriors")
+    rate = F.when(good, F.greatest("rate", F.lit(1.0))).otherwise(F.col("rate"))
+    return apply_rates(docs, rates.withColumn("rate", rate))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ give 100 tables, so the minhashes needed are about the square root of the usual.
 Candidates are confirmed on the full shingle sets.  No bucket is capped and no
 bucket is expanded into all its pairs: each text is first compared with the
 smallest one it shares a bucket with, which settles nearly all of a group of
-copies.  After that only texts in the same bucket and still in different groups
-remain, and those are compared until none is left.
+copies.  Texts that share a bucket with another group remain.  They are told
+apart by how they differ from what most of their cluster has in common, and only
+those that differ alike are compared.
 """
 
 from __future__ import annotations
@@ -112,52 +113,128 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _unsettled(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
-    """Pairs that share a bucket but not yet a group, and that can still be similar.
+def _clusters(members: DataFrame, groups: DataFrame, path: str) -> DataFrame:
+    """``(cluster, group, node, n)`` of the texts that share a bucket with another group.
 
-    Of two such texts one at least is outside the bucket's largest group, so
-    only the texts outside it are paired with the rest of the bucket.  Shingles
-    that no other text has cannot be shared.  A copy with many edits of its own
-    is thereby ruled out without comparing it with the whole bucket.
+    Groups that share a bucket, directly or through others, are one cluster.
     """
     grouped = members.join(groups.withColumnRenamed("component", "group"), "node", "left").select(
         "key", "node", "n", F.coalesce("group", "node").alias("group")
     )
-    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("size"))
-    split = (
-        sizes.groupBy("key")
+    spread = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    texts = write_table(grouped.join(spread.where("least < most").select("key", "least"), "key"), f"{path}/open")
+    clusters = connected_components(texts.select(F.col("group").alias("a"), F.col("least").alias("b")))
+    return write_table(
+        texts.select("group", "node", "n").distinct().join(
+            clusters.select(F.col("node").alias("group"), F.col("component").alias("cluster")), "group"
+        ),
+        f"{path}/clusters",
+    )
+
+
+def _differences(texts: DataFrame, sets: DataFrame, path: str) -> DataFrame:
+    """How each text differs from its cluster's core, the shingles most of its texts have.
+
+    Adds ``d``, the number of shingles that only the text or only the core has,
+    and ``rare``, those of them that a similar text may share, rarest first.
+    ``own`` more come before these, which no other text of the cluster has.
+    """
+    shingles = write_table(
+        sets.join(texts.select("cluster", "node"), "node").select("cluster", "node", F.explode("shingles").alias("s")),
+        f"{path}/shingles",
+    )
+    sizes = texts.groupBy("cluster").agg(F.count("*").alias("texts"))
+    counts = write_table(
+        shingles.groupBy("cluster", "s")
+        .agg(F.count("*").alias("f"))
+        .where("f > 1")
+        .join(sizes, "cluster")
+        .withColumn("core", F.col("f") * 2 > F.col("texts"))
+        .withColumn("f", F.when(F.col("core"), F.col("texts") - F.col("f")).otherwise(F.col("f")))
+        .select("cluster", "s", "core", "f"),
+        f"{path}/counts",
+    )
+    item = F.struct("f", "s")
+    shared = (
+        shingles.join(counts, ["cluster", "s"])
+        .groupBy("node")
+        .agg(
+            F.count("*").alias("shared"),
+            F.collect_list(F.when(F.col("core"), item)).alias("has"),
+            F.collect_list(F.when(~F.col("core"), item)).alias("extra"),
+        )
+    )
+    cores = counts.where("core").groupBy("cluster").agg(F.collect_list(item).alias("all"))
+    none = F.array().cast("array<struct<f:bigint,s:int>>")
+    lacks = F.array_except(F.coalesce("all", none), F.coalesce("has", none))
+    return write_table(
+        texts.join(shared, "node", "left")
+        .join(cores, "cluster", "left")
+        .withColumn("own", F.col("n") - F.coalesce("shared", F.lit(0)))
+        .withColumn("rare", F.array_sort(F.concat(F.coalesce("extra", none), lacks)))
+        .withColumn("d", F.col("own") + F.size("rare"))
+        .select("cluster", "group", "node", "n", "own", "d", "rare"),
+        f"{path}/differences",
+    )
+
+
+def _unsettled(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """Pairs of texts in different groups of a cluster that can still be similar.
+
+    Two texts differ from each other just where their differences from the core
+    differ, and similar sets of n and m shingles differ in k = (n + m) * (100 -
+    percent) / (100 + percent) at most.  So there are two kinds of pairs:
+
+    * Both are so near the core that their differences add up to k or less.
+      Then both are also similar to the text nearest the core, and comparing
+      each with that one links them.
+    * They share a difference.  The rarest one they share comes early in both
+      lists, as what precedes it is in one text only.  Only texts that meet at
+      such a place are paired, and one at least of them is outside the largest
+      group that meets there.
+
+    Edited copies of one text, each changed in its own way, share hardly any
+    differences, so a large group of them is not compared pair by pair.
+    """
+    texts = _differences(_clusters(members, groups, path), sets, path)
+    excess = (100 + percent) * F.col("d") - (100 - percent) * F.col("n")
+    texts = texts.withColumn("excess", excess)
+    centres = texts.groupBy("cluster").agg(F.min(F.struct("excess", "node", "group")).alias("centre"))
+    texts = texts.join(centres, "cluster").withColumn("near", F.col("excess") + F.col("centre.excess") <= 0)
+    star = texts.where(F.col("near") & (F.col("group") != F.col("centre.group"))).select(
+        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")
+    )
+
+    limit = F.floor(F.col("n") * (100 - percent) / percent) + 1 - F.col("own")
+    places = write_table(
+        texts.where(limit > 0)
+        .withColumn("group", F.when(F.col("near"), F.col("centre.group")).otherwise(F.col("group")))
+        .select("*", F.posexplode(F.slice("rare", F.lit(1), limit.cast("int"))))
+        .withColumn("before", F.col("own") + F.col("pos"))
+        .select("cluster", F.col("col.s").alias("s"), "group", "node", "n", "d", "before"),
+        f"{path}/places",
+    )
+    key = ["cluster", "s"]
+    main = (
+        places.groupBy(*key, "group")
+        .agg(F.count("*").alias("size"))
+        .groupBy(*key)
         .agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1")
     )
-    open_buckets = write_table(grouped.join(split.select("key", "main"), "key"), f"{path}/open")
-    own = (
-        sets.join(open_buckets.select("node").distinct(), "node", "left_semi")
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("texts"))
-        .where("texts = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
-    rest = write_table(
-        open_buckets.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))),
-        f"{path}/rest",
-    ).where(F.col("common") * 100 >= F.col("n") * percent)
-    outside = rest.where("group <> main").select(
-        "key",
-        F.col("node").alias("x"),
-        F.col("n").alias("x_n"),
-        F.col("group").alias("x_group"),
-        F.col("common").alias("x_common"),
-    )
-    most = F.least("common", "x_common")
-    alike = most * 100 >= (F.col("n") + F.col("x_n") - most) * percent
-    return (
-        rest.join(outside, "key")
-        .where((F.col("group") != F.col("x_group")) & alike)
-        .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b"))
-        .distinct()
+    outside = places.join(main, key).where("group <> main")
+    outside = outside.select(*key, "main", *(F.col(c).alias(f"x_{c}") for c in ("group", "node", "n", "d", "before")))
+    most = (F.col("n") + F.col("x_n")) * (100 - percent)
+    further = (F.col("d") - F.col("x_d")) * (100 + percent)
+    once = (F.col("group") == F.col("main")) | (F.col("node") < F.col("x_node"))
+    meeting = (
+        places.join(outside, key)
+        .where((F.col("group") != F.col("x_group")) & once)
+        .where(2 * (100 + percent) * F.col("before") <= most + further)
+        .where(2 * (100 + percent) * F.col("x_before") <= most - further)
+        .select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b"))
     )
+    return star.union(meeting).distinct()
 
 
 def near_duplicates(

@@ -140,6 +140,22 @@ def test_exact_duplicates_now_and_later(spark):
     assert {k: row["kept"] for k, row in by_id(exact_duplicates(later, index)).items()} == {10: False, 11: True}
 
 
+def linked_by_all_pairs(texts, size, percent):
+    """The shingle sets, and each text's smallest reachable place over links between all pairs."""
+    sets = []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        runs = {tuple(words[k : k + size]) for k in range(len(words) - size + 1)}
+        sets.append(runs or ({tuple(words)} if words else set()))
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and root[i] != root[j]:
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    return sets, root
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(4)
     base = [[f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(5)]
@@ -151,21 +167,31 @@ def test_near_duplicates_against_all_pairs(spark):
                 copy[rng.randrange(60)] = f"x{rng.randrange(10**6)}"
             texts.append(" ".join(copy).upper())
     texts += ["one", "One", None, "  ", "one two"]
-    sets = []
-    for text in texts:
-        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets.append(set(zip(words, words[1:])) or ({tuple(words)} if words else set()))
-    root = list(range(len(texts)))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
+    sets, root = linked_by_all_pairs(texts, 2, 80)
     got = by_id(near_duplicates(documents(spark, texts), shingle_words=2, percent=80))
     assert [got[k]["component_id"] for k in range(len(texts))] == root
     assert [got[k]["n_shingles"] for k in range(len(texts))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize(("size", "base_kept"), [(2, True), (5, False)])
+def test_near_duplicates_among_edited_copies(spark, size, base_kept):
+    """Copies of one text with up to a tenth of its words changed: some are alike, most are not."""
+    rng = random.Random(size)
+    base = [f"w{rng.randrange(300)}" for _ in range(150)]
+    texts = [" ".join(base)] if base_kept else []
+    while len(texts) < 240:
+        # Every third copy goes on from an earlier one, so that chains and shared edits occur.
+        copy = texts[rng.randrange(len(texts))].split() if len(texts) % 3 == 2 else list(base)
+        for _ in range(rng.randrange(1, 18 if size == 2 else 8)):
+            place = rng.randrange(len(copy))
+            copy[place : place + 1] = rng.choice([[], ["also"], [f"w{rng.randrange(300)}"]])
+        texts.append(" ".join(copy))
+    _, root = linked_by_all_pairs(texts, size, 80)
+    assert 2 < len(set(root)) < 200
+    got = by_id(near_duplicates(documents(spark, texts), shingle_words=size, percent=80))
+    assert [got[k]["component_id"] for k in range(len(texts))] == root
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(50, 51), (60, 60)], "a long, b long")
     got = {row["node"]: row["component"] for row in connected_components(edges).collect()}

@@ -154,7 +154,8 @@ def _differences(texts: DataFrame, sets: DataFrame, path: str) -> DataFrame:
         .select("cluster", "s", "core", "f"),
         f"{path}/counts",
     )
-    item = F.struct("f", "s")
+    # One number for each, as Spark hashes those when it compares arrays, but not structs.
+    item = F.shiftleft("f", 32) + F.col("s") + F.lit(1 << 31)
     shared = (
         shingles.join(counts, ["cluster", "s"])
         .groupBy("node")
@@ -165,13 +166,13 @@ def _differences(texts: DataFrame, sets: DataFrame, path: str) -> DataFrame:
         )
     )
     cores = counts.where("core").groupBy("cluster").agg(F.collect_list(item).alias("all"))
-    none = F.array().cast("array<struct<f:bigint,s:int>>")
+    none = F.array().cast("array<bigint>")
     lacks = F.array_except(F.coalesce("all", none), F.coalesce("has", none))
     return write_table(
         texts.join(shared, "node", "left")
         .join(cores, "cluster", "left")
         .withColumn("own", F.col("n") - F.coalesce("shared", F.lit(0)))
-        .withColumn("rare", F.array_sort(F.concat(F.coalesce("extra", none), lacks)))
+        .withColumn("rare", F.sort_array(F.concat(F.coalesce("extra", none), lacks)))
         .withColumn("d", F.col("own") + F.size("rare"))
         .select("cluster", "group", "node", "n", "own", "d", "rare"),
         f"{path}/differences",
@@ -211,7 +212,7 @@ def _unsettled(members: DataFrame, groups: DataFrame, sets: DataFrame, percent:
         .withColumn("group", F.when(F.col("near"), F.col("centre.group")).otherwise(F.col("group")))
         .select("*", F.posexplode(F.slice("rare", F.lit(1), limit.cast("int"))))
         .withColumn("before", F.col("own") + F.col("pos"))
-        .select("cluster", F.col("col.s").alias("s"), "group", "node", "n", "d", "before"),
+        .select("cluster", F.col("col").alias("s"), "group", "node", "n", "d", "before"),
         f"{path}/places",
     )
     key = ["cluster", "s"]

@@ -1,9 +1,10 @@
 """The article text of web pages, without what belongs to the site.
 
-Pages of one host come from a template.  A tag or a piece of text belongs to it
-if it occurs in the same way on the same pages as the page body does: all such
-tokens form one equivalence class, told by a fingerprint of their occurrences.
-What is left, the slots, is the page's own content.  Menus, adverts and the like
+Pages of one host come from templates.  Blocks of text that occur equally often
+on the same pages form an equivalence class, told by a fingerprint of their
+occurrences.  The class on all pages is the host's frame; those on some of its
+pages, such as a section's own parts, nest in what the wider ones leave.  What no
+class holds, the slots, is the page's own content.  Menus, adverts and the like
 also differ from page to page, so slots are left out if their elements are named
 as such.
 """
@@ -11,17 +12,19 @@ as such.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.plans.storage import new_run_folder, write_table
 
-#: Pages a host must have for its template to tell.
+#: Different pages that must share a block for it to come from a template.
 LEAST_PAGES = 3
 
 #: Elements without end tags, elements whose content is not markup, and elements
@@ -117,30 +120,74 @@ def read_blocks(html: str | None) -> list[tuple[str, str, bool]]:
     return blocks
 
 
-def _host_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every page's tokens outside articles, with their number on the page."""
+class Block(NamedTuple):
+    """A block of text: a hash of its host, elements and text, the text, and where it stands."""
+
+    token: int
+    text: str
+    headline: bool
+    inside: bool  # an article
+
+
+#: The columns that hold the fields of a page's blocks.
+PARTS = {"tokens": "long", "texts": "string", "headlines": "boolean", "inside": "boolean"}
+
+
+def _read_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every page's blocks: their hashes by host, elements and text, their texts, and whether they are headlines and in articles."""
     for batch in batches:
-        rows = [
-            (host, page, token, n)
-            for host, page, html in zip(batch["host"], batch["page"], batch["html"])
-            for token, n in Counter(
-                ["<body>", *(f"{path}={text}" for path, text, inside in read_blocks(html) if not inside)]
-            ).items()
-        ]
-        yield pd.DataFrame(rows, columns=["host", "page", "token", "n"])
+        pages = [read_blocks(html) for html in batch.pop("html")]
+        keys = [f"{host}\n{path}={text}" for host, blocks in zip(batch["host"], pages) for path, text, _ in blocks]
+        hashes = hash_array(np.array(keys, object), categorize=False).view(np.int64)
+        ends = np.cumsum([len(blocks) for blocks in pages])
+        yield batch.assign(
+            tokens=[hashes[end - len(blocks) : end] for end, blocks in zip(ends, pages)],
+            texts=[[text for _, text, _ in blocks] for blocks in pages],
+            headlines=[["h1" in path.split("/") for path, *_ in blocks] for blocks in pages],
+            inside=[[inside for *_, inside in blocks] for blocks in pages],
+        )
+
+
+def _size(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def own_blocks(blocks: list[Block], shared: list[tuple[int, int, int]], host_pages: int) -> list[Block]:
+    """The blocks that hold the page's article.
+
+    ``shared`` has the page's tokens that other pages have too, each with its
+    number of pages and the fingerprint of its occurrences.  A class on fewer
+    than half of the host's pages is a template's only if it has several texts, no
+    headline, and less of the page than what it surrounds; otherwise it is a phrase
+    that recurs, or an article with more than one address.
+    """
+    classes: dict[tuple[int, int], set[int]] = {}
+    for token, on_pages, vector in shared:
+        classes.setdefault((on_pages, vector), set()).add(token)
+    for (on_pages, _), tokens in sorted(classes.items(), reverse=True):
+        rest = [block for block in blocks if block.token not in tokens]
+        if on_pages == host_pages:
+            nested = True
+        elif 2 * on_pages >= host_pages:
+            nested = bool(rest)
+        else:
+            held = [block for block in blocks if block.token in tokens]
+            several = len({block.text for block in held}) > 1
+            nested = several and not any(block.headline for block in held) and _size(held) < _size(rest)
+        if nested:
+            blocks = rest
+    # Article elements that hold less than what is around them are teasers or quotes.
+    inside = [block for block in blocks if block.inside]
+    return inside if 2 * _size(inside) >= _size(blocks) else blocks
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = []
-        for html, template in zip(batch["html"], batch["template"]):
-            blocks = read_blocks(html)
-            if any(inside for _, _, inside in blocks):
-                blocks = [block for block in blocks if block[2]]
-            else:
-                known = set() if template is None else set(template)
-                blocks = [block for block in blocks if f"{block[0]}={block[1]}" not in known]
-            texts.append("\n".join(text for _, text, _ in blocks))
+        for *fields, shared, host_pages in zip(*(batch[c] for c in [*PARTS, "shared", "host_pages"])):
+            known = [] if shared is None else [(s["token"], s["on_pages"], s["vector"]) for s in shared]
+            own = own_blocks([Block(*f) for f in zip(*fields)], known, 0 if pd.isna(host_pages) else int(host_pages))
+            texts.append("\n".join(block.text for block in own))
         yield batch[["page_id", "url"]].assign(text=texts)
 
 
@@ -151,42 +198,55 @@ def extract_articles(
 
     Returns one row per input row: ``page_id``, ``url`` and ``text``, the
     article's blocks in page order with a line break between them.  White space
-    within a block is one space, and character references are decoded.  Where
-    a page has an ``article`` or ``main`` element, only its text counts, and all
-    of it that is not named as something else; elsewhere, text that the host's
-    template repeats on all its pages is left out.  Pages that are null or
-    empty, or hold no article text, get an empty text.  Pages without a usable
-    URL share no template.
+    within a block is one space, and character references are decoded.  Text
+    that templates of the host repeat is left out, in articles too, and so are
+    parts that are named as something else.  If ``article`` and ``main``
+    elements hold most of the rest, only their text counts.  Pages that are null
+    or empty, or hold no article text, get an empty text, and say nothing about
+    templates.  Pages without a usable URL share no template.
     """
     folder = new_run_folder(pages.sparkSession, "articles")
     host = F.lower(F.regexp_extract(F.col(url_col).cast("string"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     pages = pages.select(
         F.col(id_col).alias("page_id"),
         F.col(url_col).alias("url"),
-        F.nullif(host, F.lit("")).alias("host"),
+        F.coalesce(host, F.lit("")).alias("host"),
         F.col(html_col).cast("string").alias("html"),
     )
+    # Copies of a page on one host are the same page.
+    pages = pages.withColumn("page", F.xxhash64("host", "html"))
+    types = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
+    ids = f"page_id {types['page_id']}, url {types['url']}"
+    blocks = ", ".join(["host string, page long", *(f"{name} array<{kind}>" for name, kind in PARTS.items())])
     tokens = (
-        pages.where("host IS NOT NULL")
-        .select("host", F.xxhash64("page_id", "url").alias("page"), "html")
-        .mapInPandas(_host_tokens, "host string, page long, token string, n long")
+        pages.where("host <> ''")
+        .select("host", "page", "html")
+        .mapInPandas(_read_pages, blocks)
+        .where(F.size("tokens") > 0)
+        # The host itself stands for the page body, which all its pages have.
+        .withColumn("host", F.xxhash64("host"))
+        .select("host", "page", F.explode(F.concat("tokens", F.array("host"))).alias("token"))
+        .groupBy("host", "page", "token")
+        .agg(F.count("*").alias("n"))
     )
+    tokens = write_table(tokens, f"{folder}/tokens")
     # Tokens with one fingerprint occur equally often on the same pages.
-    vectors = tokens.groupBy("host", "token").agg(
-        F.count("*").alias("on_pages"), F.sum(F.xxhash64("page", "n") % (1 << 40)).alias("vector")
+    vectors = tokens.groupBy("token").agg(
+        F.count("*").alias("on_pages"),
+        F.sum(F.xxhash64("page", "n") % (1 << 40)).alias("vector"),
     )
-    classes = write_table(vectors.where(F.col("on_pages") >= LEAST_PAGES), f"{folder}/tokens")
-    body = classes.where("token = '<body>'").select("host", "on_pages", "vector")
-    templates = write_table(
-        classes.where("token <> '<body>'")
-        .join(body, ["host", "on_pages", "vector"])
-        .groupBy("host")
-        .agg(F.collect_set("token").alias("template")),
-        f"{folder}/templates",
+    repeated = write_table(vectors.where(F.col("on_pages") >= LEAST_PAGES), f"{folder}/repeated")
+    shared = (
+        tokens.join(repeated, "token")
+        .groupBy("page")
+        .agg(
+            F.collect_list(F.struct("token", "on_pages", "vector")).alias("shared"),
+            F.max(F.when(F.col("token") == F.col("host"), F.col("on_pages"))).alias("host_pages"),
+        )
     )
-    fields = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
     return (
-        pages.join(templates, "host", "left")
-        .select("page_id", "url", "html", "template")
-        .mapInPandas(_extract, f"page_id {fields['page_id']}, url {fields['url']}, text string")
+        pages.mapInPandas(_read_pages, f"{ids}, {blocks}")
+        .join(write_table(shared, f"{folder}/shared"), "page", "left")
+        .select("page_id", "url", *PARTS, "shared", "host_pages")
+        .mapInPandas(_extract, f"{ids}, text string")
     )

@@ -228,6 +228,29 @@ def test_articles_without_site_parts(spark):
     assert read_blocks("<p>a" * 3_000 + "<") and os.environ["TOKENIZER_DIR"]
 
 
+def test_articles_without_what_templates_repeat(spark):
+    def story(k):
+        return f"Story {k} tells at some length of things that only happened on day {k}."
+
+    news = "<div>Daily News</div><article><h1>Day {0}</h1><p>{1}</p><p>Send this to a friend</p></article>"
+    sport = "<div>Daily News</div><main><p>All our results</p><p>{1}</p><p>Table of the season</p></main><div>Call us</div>"
+    teasers = "<div>Daily News</div><div>{1}</div><article>More {0}</article><div>Call us</div>"
+    kinds = [news] * 6 + [sport] * 3 + [teasers] * 2
+    rows = [(k, f"http://a.example/{k}", kind.format(k, story(k))) for k, kind in enumerate(kinds)]
+    rows += [(20, "http://a.example/20", None), (21, "http://a.example/21", "")]
+    # One article at several addresses, and one without a template to tell.
+    rows += [(k, f"http://a.example/{k}", news.format("x", story("x")) + f"<!-- {k} -->") for k in (30, 31, 32)]
+    rows += [(k, f"http://b.example/{k}", "<p>Same text</p>") for k in (40, 41, 42)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {row["page_id"]: row["text"] for row in extract_articles(pages).collect()}
+    assert [got[k] for k in range(6)] == [f"Day {k}\n{story(k)}" for k in range(6)]
+    assert [got[k] for k in range(6, 9)] == [story(k) for k in range(6, 9)]
+    assert all(got[k].startswith(story(k)) for k in (9, 10))
+    assert (got[20], got[21]) == ("", "")
+    assert {got[k] for k in (30, 31, 32)} == {f"Day x\n{story('x')}"}
+    assert {got[k] for k in (40, 41, 42)} == {"Same text"}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, toxic int, domain string")

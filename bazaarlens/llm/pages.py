@@ -47,6 +47,12 @@ OTHER_WORDS = frozenset(
 HEADERS = frozenset(["header"])
 COMMENTS = frozenset("comment comments disqus replies respond".split())
 
+#: Words that class names of such parts are made up with, as in "share-buttons".
+PART_WORDS = frozenset(
+    "area bar block box button buttons container content form icons inner item items link links list posts"
+    " section thread widget wrap wrapper".split()
+)
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.S
 )
@@ -55,7 +61,12 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def _is_other_part(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds something else than the article."""
+    """Whether an element holds something else than the article.
+
+    In an article, ids are often made from headings, and class names may speak of
+    its subject.  There a class name counts if it has no other words than those of
+    site parts, and an id only if it names the comments.
+    """
     if tag in OTHER_PARTS or (tag == "header" and not in_article):
         return True
     words: set[str] = set()
@@ -63,7 +74,14 @@ def _is_other_part(tag: str, attributes: str, in_article: bool) -> bool:
         value = "".join(values)
         if name.lower() == "role" and value.lower() in OTHER_ROLES and tag not in ("html", "body", "main", "article"):
             return True
-        words.update(word.lower() for word in _WORD.findall(value))
+        for part in value.split():
+            found = {word.lower() for word in _WORD.findall(part)}
+            if in_article and tag != "article":
+                if name.lower() == "id":
+                    found = found if tag == "div" and part.lower() in COMMENTS else set()
+                elif not found <= OTHER_WORDS | COMMENTS | PART_WORDS:
+                    found = set()
+            words |= found
     if tag in ("html", "body", "main"):
         return False
     if tag == "article":

@@ -251,6 +251,15 @@ def test_articles_without_what_templates_repeat(spark):
     assert {got[k] for k in (40, 41, 42)} == {"Same text"}
 
 
+def test_articles_keep_parts_named_after_their_subject():
+    page = (
+        '<article><h2 id="how-to-share-files">How to share files</h2><section id="related-work"><p>Others</p></section>'
+        '<p class="menu-of-the-day">Soup</p><h3 id="search">Search</h3><div class="share-buttons">Send</div>'
+        '<div class="wide related">More</div><div id="comments">First!</div></article><div id="site-menu">Home</div>'
+    )
+    assert [text for _, text, _ in read_blocks(page)] == ["How to share files", "Others", "Soup", "Search"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, toxic int, domain string")

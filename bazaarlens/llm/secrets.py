@@ -25,10 +25,19 @@ _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 
 #: Character classes, the first that fits a string holding: its pattern, and the
-#: entropy in bits a character from which a window counts as random.  Random
-#: hexadecimal digits have about 3.3 bits in a window of 20 and random base-64
-#: characters 4.1; words and numbers have less than their class asks for.
-CLASSES = ((r"^[0-9]+$", 9.0), (r"^([0-9a-f]+|[0-9A-F]+)$", 3.1), (r"[0-9]", 3.9), (r"", 9.0))
+#: entropy in bits a character from which a window counts as random.  About 98 of
+#: 100 random strings of 20 characters from each class reach it, and more of the
+#: longer ones.  So do some long words, which letters alone can't be told from.
+#: Joined words and dates, as in addresses, are in none but the last class, since
+#: letters and digits don't alternate in them.  Numbers are never random.
+CLASSES = (
+    (r"^(?=.*[a-fA-F])([0-9a-f]+|[0-9A-F]+)$", 2.95),
+    (r"^([a-z]+|[A-Z]+)$", 3.25),
+    (r"^[A-Za-z]+$", 3.6),
+    (r"^(?=.*([A-Za-z][0-9]+[A-Za-z]|[0-9][A-Za-z]+[0-9]))([a-z0-9+/_=-]+|[A-Z0-9+/_=-]+)$", 3.4),
+    (r"^(?=.*[a-z])(?=.*[A-Z]).*[0-9]", 3.65),
+    (r"[0-9]", 3.9),
+)
 
 #: Strings known to be harmless, searched for within a candidate.
 ALLOWED = (
@@ -115,7 +124,7 @@ def _random(string: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | string.rlike(pattern)
-    return (least < 9) & ~allowed & (_highest_entropy(string) >= least)
+    return least.isNotNull() & ~allowed & (_highest_entropy(string) >= least)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,7 +133,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns one row per input row: the id and ``secrets``, an array of ``start``,
     ``order``, ``end``, ``kind`` and ``found`` by place.  Places count code
     points from 0, the end excluded.  The kinds are those of ``FORMS``, and
-    ``random`` for a string of letters and digits in which some window has the
+    ``random`` for a string of letters, digits or both in which some window has the
     entropy of random characters of its class; strings on the allow-list are
     left out of that kind only.  A random string may overlap a known form.  Null
     and empty texts have no secrets; ids may be null or repeated.

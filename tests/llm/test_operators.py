@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -109,6 +110,21 @@ def test_secrets_and_their_places(spark):
     assert spans[4] == spans[5] == []
 
 
+@pytest.mark.parametrize("length", [20, 32])
+def test_random_strings_of_every_class_are_secrets(spark, length):
+    rng = random.Random(length)
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    classes = [lower + digits, upper + digits, upper + "234567", lower, lower + upper, lower + upper + digits]
+    classes += [digits + "abcdef", lower + upper + digits + "-_"]
+    # Made-up tokens, 500 of each class.
+    texts = [f"use {''.join(rng.choices(letters, k=length))} here" for letters in classes for _ in range(500)]
+    texts += ["see /blog/2024/how-to-share-files-with-friends", "no 31415926535897932384626", "a_long_name_of_some_setting"]
+    got = by_id(find_secrets(documents(spark, texts)))
+    missed = [sum(not got[k]["secrets"] for k in range(500 * c, 500 * c + 500)) / 500 for c in range(len(classes))]
+    assert max(missed) <= 0.05, missed
+    assert not any(got[k]["secrets"] for k in range(len(texts) - 3, len(texts)))
+
+
 def test_mixing_meets_its_targets(spark):
     texts = ["good words here"] * 30 + ["bad stuff there"] * 10 + [None, ""]
     labels = spark.createDataFrame([(k, "a" if k < 30 else "b") for k in range(40)], "doc_id long, domain string")

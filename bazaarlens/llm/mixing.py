@@ -23,7 +23,7 @@ TRAIN_DOCS = 1_500
 TRAIN_CHARS = 20_000
 
 #: Word hashes fall into so many features.
-FEATURES = 512
+FEATURES = 2048
 
 #: Steps of the fit at most, and the error relative to all words that ends it.
 STEPS = 20
@@ -65,6 +65,7 @@ def mixing_rates(
     labels: DataFrame,
     targets: dict[str, float],
     least_rate: float = 0.0,
+    kept: str | None = None,
     train_docs: int = TRAIN_DOCS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -74,10 +75,12 @@ def mixing_rates(
 
     ``labels`` names the domain of some ids; those in ``targets``, at most
     ``train_docs`` of each chosen by a hash of the id, train the classifier.
-    ``targets`` are positive shares of all words.  The mix is as large as it
-    must be for no domain to lose words.  Returns one row per input row: the
-    id, ``n_words``, ``posteriors`` (the chance of each domain, in the order of
-    ``targets``) and ``rate``, at least ``least_rate``.  Null and empty texts
+    ``targets`` are positive shares of all words.  The mix has the size that
+    changes rates least.  Returns one row per input row: the id, ``n_words``,
+    ``posteriors`` (the chance of each domain, in the order of ``targets``) and
+    ``rate``, at least ``least_rate``, and at least 1 for documents that most
+    likely belong to the domain ``kept``.  Where these bounds rule the targets
+    out, the shares come as near as the fit gets.  Null and empty texts
     have no words, and the rate 1 where their chances ask for nothing else.
     With no labelled text every domain is as likely as its target.
     """
@@ -120,39 +123,55 @@ def mixing_rates(
     members = write_table(
         texts.select("id", guess("text").alias("guess")).select("id", "guess.*"), f"{folder}/posteriors"
     )
-    rate = _fit_rates(members, wanted, least_rate)
+    least = F.lit(float(least_rate))
+    if kept is not None:
+        likely = F.col("posteriors")[names.index(kept)] == F.array_max("posteriors")
+        least = F.when(likely, F.greatest(least, F.lit(1.0))).otherwise(least)
+    rate = _fit_rates(members, wanted, least)
     return members.select(F.col("id").alias(id_col), "n_words", "posteriors", rate.alias("rate"))
 
 
-def _fit_rates(members: DataFrame, wanted: np.ndarray, least_rate: float) -> Column:
-    """Least squares by projected gradient steps, as an expression over a document's posteriors.
+def _fit_rates(members: DataFrame, wanted: np.ndarray, least: Column) -> Column:
+    """Least squares with lower bounds, as an expression over a document's posteriors.
 
-    All that a step needs from the documents are each domain's expected words
-    at the present rates, and how the domains overlap in the documents that are
-    free to move.  A document's rate follows from its posteriors and the steps.
+    The best rates are 1 and a weight for each domain times its chance, or the
+    bound if that is higher.  Newton's steps find the weights.  All that a step
+    needs from the documents are each domain's expected words at the present
+    rates, and how the domains overlap in documents above their bounds.
     """
     size = range(len(wanted))
     chance = [F.col("posteriors")[d] for d in size]
-    rate = F.lit(max(1.0, least_rate))
+
+    def rate(weights: np.ndarray) -> tuple[Column, Column]:
+        free = F.lit(1.0) + sum(chance[d] * float(weights[d]) for d in size)
+        return free, F.greatest(least, free)
+
+    best, error, step = np.zeros(len(wanted)), np.inf, np.zeros(len(wanted))
     goal = None
     for _ in range(STEPS):
-        free = F.when(rate > least_rate, F.col("n_words")).otherwise(0)
+        free, used = rate(best + step)
+        moving = F.when(free >= least, F.col("n_words")).otherwise(0)
         sums = members.agg(
-            *(F.sum(F.col("n_words") * rate * chance[d]) for d in size),
-            *(F.sum(free * chance[d] * chance[e]) for d in size for e in size),
+            *(F.sum(F.col("n_words") * used * chance[d]) for d in size),
+            *(F.sum(F.col("n_words") * least * chance[d]) for d in size),
+            *(F.sum((moving if goal is not None else F.col("n_words")) * chance[d] * chance[e]) for d in size for e in size),
         ).first()
-        now = np.array([x or 0.0 for x in sums[: len(wanted)]])
+        now, bound, overlap = np.split(np.array([x or 0.0 for x in sums]), [len(wanted), 2 * len(wanted)])
         if not now.sum():
             break
+        overlap = overlap.reshape(len(wanted), -1)
+        overlap += np.eye(len(wanted)) * max(1e-6 * np.trace(overlap), 1e-9 * now.sum())
         if goal is None:
-            goal = (now / wanted).max() * wanted
-        if np.abs(goal - now).max() <= TOLERANCE * goal.sum():
+            pull = np.linalg.solve(overlap, wanted)
+            goal = max(pull @ now / (pull @ wanted), (bound / wanted).max()) * wanted
+        if np.abs(goal - now).max() >= error:
+            step = step / 2  # too far
+            continue
+        best, error = best + step, np.abs(goal - now).max()
+        if error <= TOLERANCE * goal.sum():
             break
-        overlap = np.array([x or 0.0 for x in sums[len(wanted) :]]).reshape(len(wanted), -1)
-        overlap += np.eye(len(wanted)) * max(1e-6 * np.trace(overlap), 1e-9 * goal.sum())
         step = np.linalg.solve(overlap, goal - now)
-        rate = F.greatest(F.lit(float(least_rate)), rate + sum(chance[d] * float(step[d]) for d in size))
-    return rate
+    return rate(best)[1]
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:

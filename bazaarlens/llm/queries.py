@@ -23,8 +23,9 @@ from bazaarlens.llm.toxicity import score_toxicity
 from bazaarlens.plans.storage import new_run_folder
 from bazaarlens.sources.tables import table_path
 
-#: Shares of all words that the corpus is mixed to.
-MIX = {"good": 0.78, "poor": 0.11, "toxic": 0.11}
+#: Shares of all words that the corpus is mixed to: mostly good text, some poor
+#: text for variety, and as little toxic text as leaves all good documents in.
+MIX = {"good": 0.81, "poor": 0.1, "toxic": 0.09}
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,7 +86,7 @@ def label_domains(labels: DataFrame) -> DataFrame:
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use every document so that good, poor and toxic text have their shares."""
     labels = label_domains(_read(spark, folder, "labels"))
-    return mixing_rates(_read(spark, folder, "documents"), labels, MIX)
+    return mixing_rates(_read(spark, folder, "documents"), labels, MIX, kept="good")
 
 
 def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:

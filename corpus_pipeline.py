@@ -48,10 +48,7 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     One that is most likely good is used at least once, whatever its rate.
     """
     labels = label_domains(spark.read.parquet(table_path(folder, "labels")))
-    rates = mixing_rates(docs, labels, MIX)
-    good = F.col("posteriors")[list(MIX).index("good")] == F.array_max("posteriors")
-    rate = F.when(good, F.greatest("rate", F.lit(1.0))).otherwise(F.col("rate"))
-    return apply_rates(docs, rates.withColumn("rate", rate))
+    return apply_rates(docs, mixing_rates(docs, labels, MIX, kept="good"))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -137,6 +137,16 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mixing_rates(documents(spark, ["x"]), labels.limit(0), {"a": 1.0}).first()["rate"] == 1.0
 
 
+def test_mixing_keeps_a_domain_and_meets_its_targets(spark):
+    texts = ["good words here"] * 30 + ["bad stuff there"] * 10
+    labels = spark.createDataFrame([(k, "a" if k < 30 else "b") for k in range(40)], "doc_id long, domain string")
+    rates = mixing.mixing_rates(documents(spark, texts), labels, {"a": 0.9, "b": 0.1}, kept="a").collect()
+    used = np.sum([np.array(r["posteriors"]) * r["rate"] * r["n_words"] for r in rates], axis=0)
+    assert used[0] / used.sum() == pytest.approx(0.9, abs=1e-4)
+    assert all(r["rate"] >= 1 for r in rates if r["doc_id"] < 30)
+    assert used.sum() < 1.2 * 3 * len(texts)
+
+
 def test_common_lines_go_everywhere(spark):
     texts = [f"Line {k}\n Shared Line\t\n\nshared line" for k in range(10)] + ["only here\nLINE 3", None, ""]
     got = by_id(drop_common_lines(documents(spark, texts), min_docs=10))

@@ -12,6 +12,9 @@ Each module is one operator over a DataFrame of documents, pages or vectors:
 * ``near``        nearly identical texts
 * ``toxicity``    how abusive a text is
 * ``pages``       the article text of web pages
+* ``divergence``  how much sources differ in the words they use
+* ``clusters``    vectors grouped around centroids
+* ``packing``     documents packed into training windows without padding
 
 ``queries`` holds the jobs that run them over a folder of tables, and ``words``
 the word hashing that several of them share.

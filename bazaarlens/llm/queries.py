@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaarlens.llm.clusters import cluster_vectors
+from bazaarlens.llm.divergence import source_divergence
 from bazaarlens.llm.exact import DigestIndex, exact_duplicates
 from bazaarlens.llm.language import identify_languages
 from bazaarlens.llm.lines import drop_common_lines
 from bazaarlens.llm.mixing import mixing_rates
 from bazaarlens.llm.near import near_duplicates
 from bazaarlens.llm.neighbours import nearest_neighbours
+from bazaarlens.llm.packing import load_tokenizer, pack_documents
 from bazaarlens.llm.pages import extract_articles
 from bazaarlens.llm.secrets import FORMS, find_secrets
 from bazaarlens.llm.tokens import encode, load_vocabulary
@@ -119,3 +122,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     return extract_articles(_read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which most."""
+    return source_divergence(_read(spark, folder, "documents"), min_docs=10, top=10)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, out of eight."""
+    found = cluster_vectors(_read(spark, folder, "embeddings"), clusters=8, rounds=10, size=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training windows of up to 2,048 tokens."""
+    packed = pack_documents(_read(spark, folder, "documents"), load_tokenizer(), largest=2048)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step_id"
+    )

@@ -18,13 +18,17 @@ table; write the result before several jobs read it.
 
 from __future__ import annotations
 
+import json
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,7 +41,7 @@ HELD_TOKENS = 1 << 21
 REMEMBERED = 300_000
 REMEMBERED_CHARS = 40
 
-#: Texts encoded together.
+#: Texts held together.
 SLICE = 512
 
 PIECE = (
@@ -170,7 +174,9 @@ class _Encoder(dict):
     """Token ids, as little-endian 32-bit integers, by the text between two spaces.
 
     The tokenizer drops white space and never joins what it parts, so the ids of a
-    text are those of its words in a row.
+    text are those of its words in a row.  Most new words are plain ASCII.  For them
+    the normalizer only lowers letters, so they are split by the tokenizer's own
+    pattern and given to its model directly, which takes a third of the time.
     """
 
     def __init__(self, definition: str):
@@ -180,22 +186,33 @@ class _Encoder(dict):
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        split = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]
+        self.split = regex.compile(split["pattern"]["Regex"]).findall
+        self.parts: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():
+            ids = b"".join([self.parts.get(part) or self.merge(part) for part in self.split(word.lower())])
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(word) <= REMEMBERED_CHARS:
+            self[word] = ids
+        return ids
 
-    def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
-        if len(self) > REMEMBERED:
-            self.clear()
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        unknown = list({word for part in words for word in part}.difference(self))
-        for start in range(0, len(unknown), 8192):
-            some = unknown[start : start + 8192]
-            for word, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        ids = [b"".join(map(self.__getitem__, part)) + end for part in words]
-        for word in unknown:
-            if len(word) > REMEMBERED_CHARS:
-                del self[word]
+    def merge(self, part: str) -> bytes:
+        ids = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+        if len(part) <= REMEMBERED_CHARS:
+            self.parts[part] = ids
         return ids
 
+    def encode(self, text: str | None) -> bytes:
+        for known in (self, self.parts):
+            if len(known) > REMEMBERED:  # frequent words came first and stay
+                for word in list(islice(reversed(known), REMEMBERED // 2)):
+                    del known[word]
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
 
 def load_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """The definition of a tokenizer that drops white space, read on the machine of the Spark driver.
@@ -266,7 +283,7 @@ def pack_documents(
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 keys, texts = (column.to_pylist() for column in batch.slice(at, SLICE).columns)
-                for document in map(Document, keys, encoder.encode(texts, end)):
+                for document in map(Document, keys, (encoder.encode(text) + end for text in texts)):
                     windows.extend(packer.add(document))
                     held += len(document.ids) // 4
                     if held >= HELD_TOKENS:

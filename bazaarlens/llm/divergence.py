@@ -27,7 +27,7 @@ from bazaarlens.plans.storage import new_run_folder, write_table
 PARTS = 1_000_000_000
 
 #: Cells of a block of words: words times sources.
-BLOCK_CELLS = 1 << 20
+BLOCK_CELLS = 1 << 16
 
 #: Words counted before a task passes their counts on.
 HELD_WORDS = 1 << 20

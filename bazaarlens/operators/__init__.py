@@ -1,10 +1,11 @@
 """The marketplace reports and their shared intermediate tables.
 
 Every function takes a :class:`~bazaarlens.sources.MarketplaceTables` bundle
-(plus report parameters) and returns a DataFrame.  Most are lazy; the exact
-medians and the seller ranking store one intermediate table when built.
+(plus report parameters) and returns a DataFrame.  Most are lazy; those whose plan
+reads an intermediate table more than once store it when built.
 """
 
+from bazaarlens.operators.baskets import products_bought_together
 from bazaarlens.operators.categories import (
     category_pareto,
     category_sales,
@@ -16,7 +17,11 @@ from bazaarlens.operators.categories import (
     pareto_top_categories,
     product_categories,
 )
-from bazaarlens.operators.customers import customer_order_frequency
+from bazaarlens.operators.centres import distribution_centres
+from bazaarlens.operators.customers import customer_order_frequency, customer_segments
+from bazaarlens.operators.distances import lane_distance_costs
+from bazaarlens.operators.durations import stage_duration_curves
+from bazaarlens.operators.forecasts import category_sales_forecast
 from bazaarlens.operators.fulfillment import (
     delivered_lines,
     delivery_stages,
@@ -54,6 +59,8 @@ from bazaarlens.operators.pricing import (
     price_summary,
     price_summary_approx,
 )
+from bazaarlens.operators.products import pareto_top_products
+from bazaarlens.operators.reviews import satisfaction_drivers
 from bazaarlens.operators.sales import (
     monthly_order_value,
     monthly_order_volume,
@@ -75,20 +82,24 @@ __all__ = [
     "category_pareto",
     "category_price_stats",
     "category_sales",
+    "category_sales_forecast",
     "category_sales_pct",
     "category_sales_share",
     "category_sales_share_by_year",
     "customer_order_frequency",
     "customer_price_stats",
     "customer_price_stats_approx",
+    "customer_segments",
     "customer_state_share",
     "delivered_lines",
     "delivery_stages",
     "delivery_stages_by_state",
     "distinct_delivered_orders",
+    "distribution_centres",
     "enriched_order_items",
     "freight_by_weight",
     "fulfillment_lead_times",
+    "lane_distance_costs",
     "late_orders",
     "monthly_delivery_performance",
     "monthly_order_value",
@@ -103,6 +114,7 @@ __all__ = [
     "order_totals",
     "orders_with_totals",
     "pareto_top_categories",
+    "pareto_top_products",
     "payment_installments_mix",
     "payment_method_mix",
     "payment_reconciliation",
@@ -111,15 +123,18 @@ __all__ = [
     "price_summary",
     "price_summary_approx",
     "product_categories",
+    "products_bought_together",
     "purchase_time_profile",
     "quarterly_sales",
     "quarterly_sales_growth",
     "quarterly_sales_growth_all",
     "referential_integrity",
     "repeat_customer_share",
+    "satisfaction_drivers",
     "seller_handover_delays",
     "seller_sales",
     "shipping_lanes",
+    "stage_duration_curves",
     "state_demand",
     "state_demand_supply",
     "state_supply",

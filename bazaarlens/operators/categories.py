@@ -100,7 +100,7 @@ def enriched_order_items(t: MarketplaceTables) -> DataFrame:
     )
 
 
-def _approved_lines(t: MarketplaceTables, year: int | None) -> DataFrame:
+def approved_lines(t: MarketplaceTables, year: int | None) -> DataFrame:
     """Item lines joined to each shop_orders row approved in ``year`` (any year if None)."""
     orders = t.shop_orders.where(F.col("order_approved_at").isNotNull())
     if year is not None:
@@ -118,7 +118,7 @@ def category_sales(t: MarketplaceTables, year: int = 2017) -> DataFrame:
     the sum of the non-NULL values, NULL if none.  The NULL category is one row.
     """
     per_product = (
-        _approved_lines(t, year)
+        approved_lines(t, year)
         .groupBy("product_id")
         .agg(F.sum(line_total()).alias("total_price"))
     )
@@ -215,7 +215,7 @@ def pareto_top_categories(t: MarketplaceTables, year: int = 2017, threshold: flo
 def category_sales_share_by_year(t: MarketplaceTables) -> DataFrame:
     """Each category's fraction of sales in every approval year, 3 decimals."""
     per_product = (
-        _approved_lines(t, None)
+        approved_lines(t, None)
         .groupBy("approval_year", "product_id")
         .agg(F.sum(line_total()).alias("total_price"))
     )

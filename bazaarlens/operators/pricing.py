@@ -10,8 +10,8 @@ values: rows are counted per (group, value) in cents, split into ordered
 value buckets, and only the buckets holding the middle
 ranks are walked in order (see :func:`_median_from_histogram`), so a group
 holding a large share of all rows is spread over many tasks.  Building an
-exact-median report runs one job, which stores the histogram in the
-session's checkpoint folder; the returned DataFrame reads it from there.  The
+exact-median report runs one job, which stores the histogram; the returned
+DataFrame reads it from there.  The
 approximate variants use ``percentile_approx``, whose fixed-size sketches
 merge map-side.
 """
@@ -35,6 +35,7 @@ from bazaarlens.functions.numbers import (
 )
 from bazaarlens.operators.categories import WITHOUT_CATEGORY, product_categories
 from bazaarlens.operators.sales import order_totals
+from bazaarlens.plans.storage import new_run_folder, write_table
 from bazaarlens.sources.tables import MarketplaceTables
 
 # Sketch accuracy of the approximate median: its rank error is at most n / accuracy,
@@ -138,9 +139,12 @@ def _median_from_histogram(
     # Spark computes it once and reuses its shuffle output.
     # The histogram feeds three branches of the plan, whose join filters
     # differ enough that Spark would not share one computation of it; it is
-    # stored once in the session's checkpoint folder and read back by all.
+    # stored once and read back by all.
     rows = F.sum(weight) if weight else F.count(F.lit(1))
-    counted = values.groupBy(*keys, value).agg(rows.cast("bigint").alias("c")).checkpoint()
+    counted = write_table(
+        values.groupBy(*keys, value).agg(rows.cast("bigint").alias("c")),
+        new_run_folder(values.sparkSession, "value-counts"),
+    )
     group_figures = [
         F.min(v).alias("low"),
         F.max(v).alias("high"),

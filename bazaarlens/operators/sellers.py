@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.numbers import money_share
+from bazaarlens.plans.storage import new_run_folder, write_table
 from bazaarlens.sources.tables import MarketplaceTables
 
 SALES = "decimal(33,2)"
@@ -59,9 +60,9 @@ def top_sellers(t: MarketplaceTables, n: int = 10) -> DataFrame:
     if int(n) != n or n < 1:
         raise ValueError("n must be a positive whole number")
     # The roll-up (one row per seller) feeds both the ranking and the total.
-    # It is stored once in the session's checkpoint folder, so the item
-    # lines are read and shuffled once, not once per use.
-    per_seller = seller_sales(t).checkpoint()
+    # It is stored once, so the item lines are read and shuffled once, not
+    # once per use.
+    per_seller = write_table(seller_sales(t), new_run_folder(t.order_items.sparkSession, "seller-sales"))
     all_sales = per_seller.agg(F.sum("sales")).scalar()
     order = [F.col("sales").desc_nulls_last(), F.col("seller_id").asc_nulls_last()]
     leaders = per_seller.orderBy(*order).limit(int(n))

@@ -2,8 +2,8 @@
 tables (``<folder>/<table>.parquet``) and returns the report as a DataFrame.
 
 Reports that only read return a DataFrame that runs when the caller acts on
-it; the exact medians and the seller ranking first store, in one job, the
-intermediate table their plan reads more than once.  Jobs whose purpose is to store a table (typed copies, the
+it; some first store an intermediate table that their plan reads more than once.
+Jobs whose purpose is to store a table (typed copies, the
 enriched item lines, the order totals, the report suite) write it to a fresh
 folder under the session's checkpoint folder and return the stored table.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens import operators as ops
 from bazaarlens import streaming
+from bazaarlens.plans.cleaning import clean_tables
 from bazaarlens.plans.storage import new_run_folder, write_table
 from bazaarlens.sources.schemas import TABLE_NAMES
 from bazaarlens.sources.tables import load_tables, read_table
@@ -123,9 +124,44 @@ def category_sales_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return ops.category_sales_share_by_year(_t(spark, folder))
 
 
+def category_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.category_sales_forecast(_t(spark, folder))
+
+
+# Products and customers
+
+
+def pareto_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.pareto_top_products(_t(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.products_bought_together(_t(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.customer_segments(_t(spark, folder))
+
+
+def satisfaction_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.satisfaction_drivers(_t(spark, folder))
+
+
 # Fulfillment
 
 
+def stage_duration_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.stage_duration_curves(_t(spark, folder))
+
+
+def distribution_centres(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.distribution_centres(_t(spark, folder))
+
+
+def lane_distance_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.lane_distance_costs(_t(spark, folder))
+
+
 def delivery_stages(spark: SparkSession, folder: str) -> DataFrame:
     return ops.delivery_stages(_t(spark, folder))
 
@@ -289,6 +325,11 @@ def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return ops.referential_integrity(_t(spark, folder))
 
 
+def clean_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store clean copies of the nine tables; one row per table of what was removed or set aside."""
+    return clean_tables(spark, folder, new_run_folder(spark, "clean_tables"))
+
+
 def load_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Check and store typed copies of the seven tables; one row of row count per table."""
     stored = store_typed_tables(spark, folder, new_run_folder(spark, "typed_tables"))

@@ -1,4 +1,4 @@
-"""Declared schemas of the seven marketplace tables.
+"""Declared schemas of the marketplace tables.
 
 Ids and text are strings, times are wall-clock timestamps without a time
 zone, money is DECIMAL(12,2) and counts and codes are INT.  Every column is
@@ -40,9 +40,17 @@ TABLE_DDL: dict[str, str] = {
     "sellers": (
         "seller_id STRING, seller_zip_code_prefix INT, seller_city STRING, seller_state STRING"
     ),
+    "order_reviews": (
+        "order_id STRING, review_score INT, review_creation_date TIMESTAMP_NTZ, "
+        "review_answer_timestamp TIMESTAMP_NTZ"
+    ),
+    "zip_locations": "zip_code_prefix INT, latitude DOUBLE, longitude DOUBLE",
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
+ALL_TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
+
+# The tables that the standard reports need; reviews and places are read by a few reports only.
+TABLE_NAMES: tuple[str, ...] = ALL_TABLE_NAMES[:7]
 
 
 def table_schema(name: str) -> StructType:

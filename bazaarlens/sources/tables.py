@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from bazaarlens.sources.schemas import TABLE_NAMES, table_schema
+from bazaarlens.sources.schemas import ALL_TABLE_NAMES, TABLE_NAMES, table_schema
 
 
 class SchemaMismatch(ValueError):
@@ -84,7 +84,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class MarketplaceTables:
-    """The seven tables every report draws on, as lazy DataFrames.
+    """The tables that the reports draw on, as lazy DataFrames.
 
     Built either from a folder, where each table is read and checked on
     first use so that a report touches only what it needs, or from
@@ -118,7 +118,7 @@ class MarketplaceTables:
         return self._derived.get(name)
 
     def table(self, name: str) -> DataFrame:
-        if name not in TABLE_NAMES:
+        if name not in ALL_TABLE_NAMES:
             raise KeyError(name)
         if name not in self._frames:
             if self._spark is None or self._folder is None:
@@ -154,15 +154,24 @@ class MarketplaceTables:
     def sellers(self) -> DataFrame:
         return self.table("sellers")
 
+    @property
+    def order_reviews(self) -> DataFrame:
+        return self.table("order_reviews")
+
+    @property
+    def zip_locations(self) -> DataFrame:
+        return self.table("zip_locations")
+
     def items(self) -> dict[str, DataFrame]:
+        """The seven tables of the standard reports."""
         return {name: self.table(name) for name in TABLE_NAMES}
 
 
 def load_tables(spark: SparkSession, folder: str, lazy: bool = True) -> MarketplaceTables:
-    """Bundle the seven tables stored under ``folder``.
+    """Bundle the tables stored under ``folder``.
 
     With ``lazy`` (the default) a table's schema is checked when a report
-    first uses it; otherwise all seven are checked now.
+    first uses it; otherwise those of the standard reports are checked now.
     """
     tables = MarketplaceTables(spark=spark, folder=folder)
     if not lazy:

@@ -1,7 +1,8 @@
 """Order counts kept current while order rows stream in.
 
 Both jobs read appended Parquet files of shop_orders.  A stop and restart
-resumes from the checkpoint and neither recounts nor skips files.
+resumes from the checkpoint and neither recounts nor skips files.  A run with
+another checkpoint on the same table is refused.
 
 The monthly counts live in Spark's state store, one entry per month, and each
 micro-batch writes them as a new table version.  No watermark is set: a late row
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from bazaarlens.functions.dates import month_start
-from bazaarlens.streaming.versions import VERSION, FoldedTable, read_latest, stream_table, write_partition
+from bazaarlens.streaming.versions import (
+    VERSION,
+    FoldedTable,
+    claim_table,
+    partition_ids,
+    read_latest,
+    stream_table,
+    write_partition,
+)
 
 MONTHLY_SCHEMA = StructType(
     [StructField("purchase_year", DateType(), True), StructField("orders", LongType(), True)]
@@ -38,6 +47,7 @@ def run_monthly_order_volume(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every file not yet seen at ``source`` and return the monthly counts table."""
+    claim_table(spark, table_path, partition_ids(spark, table_path, VERSION), checkpoint)
     counts = (
         stream_table(spark, source, "shop_orders", max_files_per_trigger)
         .groupBy(month_start("order_purchase_timestamp").alias("purchase_year"))
@@ -67,6 +77,7 @@ def run_order_status_counts(
     always cover the same files.
     """
     table = FoldedTable(spark, table_path, STATUS_CUSTOMERS_SCHEMA, ["order_status", "customer_id"])
+    table.claim(checkpoint)
 
     def add(rows: DataFrame, batch_id: int) -> None:
         table.add(rows.groupBy("order_status", "customer_id").agg(F.count("*").alias("orders")), batch_id)

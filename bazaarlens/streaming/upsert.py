@@ -50,8 +50,12 @@ def run_order_totals_upsert(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Merge every item-line file not yet seen at ``source`` into the table; return the table."""
+    """Merge every item-line file not yet seen at ``source`` into the table; return the table.
+
+    A table goes on only with the checkpoint that it was started with.
+    """
     table = order_totals_table(spark, table_path)
+    table.claim(checkpoint)
     query = (
         stream_table(spark, source, "order_items", max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)

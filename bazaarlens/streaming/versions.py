@@ -49,13 +49,40 @@ def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
     )
 
 
-def partition_ids(spark: SparkSession, path: str, column: str) -> list[int]:
-    """The ids of the stored partitions, ascending; none if the table was never written."""
+class OtherCheckpoint(ValueError):
+    """A stream was started on a table with another checkpoint than the one it was built with."""
+
+
+def claim_table(spark: SparkSession, path: str, batches: list[int], checkpoint: str) -> None:
+    """Make sure that a stream goes on with the table at ``path`` where it stopped.
+
+    Batch numbers start at 0 in every new checkpoint, so batches from another one would
+    pass for those already stored, and their rows would be lost.  The table therefore
+    remembers its checkpoint.  Raises :class:`OtherCheckpoint` if it holds ``batches``
+    and ``checkpoint`` is a new or a different folder.
+    """
+    owner, checkpoint = f"{path}/_checkpoint", checkpoint.rstrip("/")
+    known = spark.read.text(owner).first() if list_folder(spark, owner) else None
+    started = "metadata" in list_folder(spark, checkpoint)
+    if batches and not (started and (known is None or known["value"] == checkpoint)):
+        raise OtherCheckpoint(
+            f"{path} was built with the checkpoint {known['value'] if known else 'of an earlier run'}; "
+            f"go on with that one, or build a new table with {checkpoint}"
+        )
+    if known is None or known["value"] != checkpoint:
+        spark.createDataFrame([(checkpoint,)], "value string").coalesce(1).write.mode("overwrite").text(owner)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return []
-    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def partition_ids(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The ids of the stored partitions, ascending; none if the table was never written."""
+    names = list_folder(spark, path)
     return sorted(int(m[1]) for m in (re.fullmatch(rf"{re.escape(column)}=(-?\d+)", n) for n in names) if m)
 
 
@@ -84,6 +111,10 @@ class FoldedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
 
+    def claim(self, checkpoint: str) -> None:
+        """Refuse to go on with another checkpoint than before, see :func:`claim_table`."""
+        claim_table(self.spark, self.path, partition_ids(self.spark, f"{self.path}/delta", BATCH), checkpoint)
+
     def add(self, sums: DataFrame, batch_id: int) -> None:
         """Store one batch's sums, a row per key."""
         write_partition(sums, f"{self.path}/delta", BATCH, batch_id)

@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from bazaarlens.sources.schemas import TABLE_NAMES
+from bazaarlens.sources.schemas import ALL_TABLE_NAMES
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in ALL_TABLE_NAMES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

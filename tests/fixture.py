@@ -60,6 +60,13 @@ PRODUCTS = [("p1", "cat_a"), ("p2", "cat_b"), ("p3", "cat_c"), ("p4", None), ("p
 CATEGORY_NAMES = [("cat_a", "toys"), ("cat_b", "books"), ("cat_c", "garden")]
 CUSTOMERS = [("c1", "SP"), ("c2", "SP"), ("c3", "RJ"), ("c4", "TO")]
 SELLERS = [("s1", "SP"), ("s2", "RJ"), ("s3", "PR")]
+REVIEWS = [
+    ("o1", 5, "2017-01-11", "2017-01-12 08:00"),
+    ("o2", 1, "2017-02-26", None),
+    ("o2", 3, "2017-03-05", "2017-03-06 09:00"),
+    ("o4", 5, "2017-11-28", "2017-11-28 10:00"),
+    ("o6", 2, "2018-09-20", None),
+]
 
 
 def fixture_rows() -> dict[str, list[tuple]]:
@@ -71,6 +78,8 @@ def fixture_rows() -> dict[str, list[tuple]]:
         "category_names": list(CATEGORY_NAMES),
         "customers": [(c[0], 1000, "city", c[1]) for c in CUSTOMERS],
         "sellers": [(s[0], 2000, "city", s[1]) for s in SELLERS],
+        "order_reviews": [(r[0], r[1], ts(r[2]), ts(r[3])) for r in REVIEWS],
+        "zip_locations": [(1000, 0.0, 0.0), (2000, 0.0, 90.0), (3000, None, None)],
     }
 
 

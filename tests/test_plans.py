@@ -41,6 +41,12 @@ REPORTS = [
     "payment_reconciliation",
     "category_price_stats",
     "referential_integrity",
+    "products_bought_together",
+    "customer_segments",
+    "pareto_top_products",
+    "lane_distance_costs",
+    "satisfaction_drivers",
+    "stage_duration_curves",
 ]
 
 
@@ -132,8 +138,10 @@ def test_each_side_is_shuffled_by_order_id_once(t, name, sides):
 def test_exact_median_computes_its_histogram_once(t, name):
     # The (group, value) histogram is stored when the report is built; every
     # branch of the plan reads it instead of scanning the raw tables again.
-    plan = getattr(ops, name)(t)._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan" not in plan, plan
+    plan = plan_text(getattr(ops, name)(t))
+    assert "value-counts" in plan
+    for raw in ("order_items", "shop_orders"):
+        assert f"{raw}.parquet" not in plan, plan
 
 
 @pytest.mark.parametrize("name", ["price_histogram", "price_band_distribution", "price_summary_approx"])

@@ -15,6 +15,7 @@ from bazaarlens.functions.numbers import rounded_ratio
 from bazaarlens.operators.pricing import _median_from_histogram
 from bazaarlens.sources import load_tables
 from tests.conftest import data_root
+from tests.fixture import fixture_tables
 
 
 def half_away(n: int, d: int, digits: int) -> float:
@@ -170,3 +171,12 @@ def test_reports_that_reuse_partitioning_do_not_depend_on_it(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("name", ["price_summary", "customer_price_stats", "category_price_stats", "top_sellers"])
+def test_no_checkpoint_folder_is_needed(spark, monkeypatch, name):
+    def refused(self, *args):
+        raise RuntimeError("Checkpoint directory has not been set")
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", refused)
+    assert getattr(ops, name)(fixture_tables(spark)).count() > 0

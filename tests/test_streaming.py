@@ -21,6 +21,7 @@ from bazaarlens.streaming import (
     run_order_status_counts,
     run_order_totals_upsert,
 )
+from bazaarlens.streaming.versions import OtherCheckpoint
 from tests.conftest import data_root
 
 
@@ -115,6 +116,27 @@ def test_stored_order_totals_hold_one_row_per_order_after_every_run(spark):
     _same(_newest_base(spark, f"{run}/table"), ops.order_totals(load_tables(spark, folder)))
 
 
+@pytest.mark.parametrize(
+    "job, name",
+    [(run_order_totals_upsert, "order_items"), (run_order_status_counts, "shop_orders"), (run_monthly_order_volume, "shop_orders")],
+)
+def test_another_checkpoint_is_refused(spark, job, name):
+    # Its batches would start at 0 again and pass for those already stored.
+    paths = _split(spark, os.path.join(data_root(), "sf0.001"), name, 2)
+    run = tempfile.mkdtemp(prefix="bazaarlens-checkpoints-")
+    source = os.path.join(run, "source")
+    os.makedirs(source)
+    _stage(paths, 1, source)
+    first = job(spark, source, f"{run}/table", f"{run}/ckpt").collect()
+    _stage(paths, 2, source)
+    with pytest.raises(OtherCheckpoint):
+        job(spark, source, f"{run}/table", f"{run}/new")
+    job(spark, source, f"{run}/other", f"{run}/new")
+    with pytest.raises(OtherCheckpoint):
+        job(spark, source, f"{run}/table", f"{run}/new")
+    assert job(spark, source, f"{run}/table", f"{run}/ckpt/").collect() != first
+
+
 def test_order_totals_batch_replay_counts_once(spark):
     folder = os.path.join(data_root(), "sf0.001")
     lines = load_tables(spark, folder).order_items

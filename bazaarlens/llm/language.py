@@ -10,24 +10,23 @@ texts walk through all automata at once, in numpy.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Characters of training text per language, from so many documents at most.
-TRAIN_CHARS = 16_000
+#: A language is learned from whole texts, so many at most, and only as many as it
+#: takes to reach so many bytes.  Texts of about this many characters come first.
 TRAIN_DOCS = 40
+TRAIN_BYTES = 16_000
+TRAIN_LENGTH = 500
 
-#: Letters with a symbol of their own; rarer ones never match.
-ALPHABET = 60
-
-#: Symbols after which a phrase ends in any case, so that a long text is walked
-#: through in many places at once.
+#: Bytes after which a phrase ends in any case, so that a long text is walked through
+#: in many places at once.
 BLOCK = 512
 
 UNDETERMINED = "und"
@@ -37,14 +36,16 @@ _SPACE, _OTHER = 0, 1
 
 @dataclass
 class LanguageModel:
-    """``steps[state + symbol]`` is the next state, or ~state where a phrase ends."""
+    """``steps[state + symbol]`` is the next state, or ~state where a phrase ends.
+
+    Each language has symbols of its own, one for every byte of its training text.
+    """
 
     languages: list[str]
-    symbols: dict[str, int]
+    symbols: np.ndarray  # by language and byte
     steps: np.ndarray
     roots: np.ndarray
     bits: np.ndarray
-    width: int
 
 
 def _automaton(text: np.ndarray, width: int) -> np.ndarray:
@@ -81,58 +82,58 @@ def _automaton(text: np.ndarray, width: int) -> np.ndarray:
     return table
 
 
-def build_model(samples: dict[str, list[str]], train_chars: int = TRAIN_CHARS) -> LanguageModel:
+def build_model(samples: dict[str, list[str]]) -> LanguageModel:
     """A model from sample texts by language; needs at least one letter in each."""
-    letters = Counter(c for texts in samples.values() for text in texts for c in text.lower() if c.isalpha())
-    symbols = {c: k + 2 for k, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:ALPHABET])}
-    width = len(symbols) + 3  # the last symbol pads blocks
+    symbols = np.full((len(samples), 256), _OTHER, np.uint8)
     tables, roots, bits, base = [], [], [], 0
-    for language in sorted(samples):
-        text = _symbols(samples[language], symbols)[0][:train_chars]
-        table = _automaton(text, width)
+    for own, language in zip(symbols, sorted(samples)):
+        text = _letters(samples[language])[0]
+        used = np.setdiff1d(text, [ord(" ")])
+        own[used] = np.arange(len(used)) + 2
+        own[ord(" ")] = _SPACE
+        width = len(used) + 2
+        table = _automaton(own[text], width)
         table[:, _OTHER] = -1
         fresh = np.maximum(table[0], 0)
-        table = np.where(table >= 0, (table * width + base), ~(fresh * width + base))
-        table[:, width - 1] = np.arange(len(table)) * width + base
-        tables.append(table.ravel())
+        tables.append(np.where(table >= 0, table * width + base, ~(fresh * width + base)).ravel())
         roots.append(base)
         bits.append(math.log2(len(text) + 1))
         base += table.size
     steps = np.concatenate(tables).astype(np.int32)
-    return LanguageModel(sorted(samples), symbols, steps, np.array(roots, np.int32), np.array(bits), width)
+    return LanguageModel(sorted(samples), symbols, steps, np.array(roots, np.int32), np.array(bits))
 
 
-def _letter_table(symbols: dict[str, int]) -> np.ndarray:
-    table = np.fromiter((_OTHER if chr(c).isalpha() else _SPACE for c in range(0x110000)), np.uint8, 0x110000)
-    for c, symbol in symbols.items():
-        table[ord(c)] = symbol
-    return table
-
+@cache
+def _is_letter() -> np.ndarray:
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
-_tables: dict[tuple, np.ndarray] = {}
 
+def _letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts in lower case, a space for each run of other characters.
 
-def _symbols(texts: list[str | None], symbols: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of all texts, one for each run of non-letters, and where each text starts."""
-    known = tuple(symbols)
-    if known not in _tables:
-        _tables.clear()
-        _tables[known] = _letter_table(symbols)
+    Also where each text starts, and how many letters it has.
+    """
     joined = [text.lower() if isinstance(text, str) else "" for text in texts]
     codes = np.frombuffer("\n".join([*joined, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    out = _tables[known][codes]
+    letter = _is_letter()[codes]
     starts = np.cumsum([0, *(len(text) + 1 for text in joined)])
-    keep = np.ones(len(out), bool)
-    keep[1:] = (out[1:] != _SPACE) | (out[:-1] != _SPACE)
+    keep = letter.copy()
+    keep[0] = True
+    keep[1:] |= letter[:-1]  # the first character after letters stands for its run
+    keep[starts[:-1]] = True
     keep[starts[1:] - 1] = False  # the joints
-    return out[keep], np.concatenate([[0], np.cumsum(keep)])[starts]
+    kept = np.where(letter, codes, np.uint32(ord(" ")))[keep]
+    sizes = 1 + (kept >= 0x80) + (kept >= 0x800) + (kept >= 0x10000)
+    data = np.frombuffer(kept.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass"), np.uint8)
+    firsts = np.concatenate([[0], np.cumsum(keep)])[starts]
+    return data, np.concatenate([[0], np.cumsum(sizes)])[firsts], np.diff(np.concatenate([[0], np.cumsum(letter)])[starts])
 
 
 def _phrase_bits(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Bits each language needs for each text, and each text's letters."""
-    symbols, starts = _symbols(texts, model.symbols)
+    data, starts, letters = _letters(texts)
+    symbols = model.symbols[:, data]
     sizes = np.diff(starts)
-    letters = np.diff(np.concatenate([[0], np.cumsum(symbols != _SPACE)])[starts])
     blocks = -(-sizes // BLOCK)
     owner = np.repeat(np.arange(len(texts)), blocks)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
@@ -145,63 +146,74 @@ def _phrase_bits(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndar
     live = np.searchsorted(-length, -np.arange(BLOCK), side="left")  # blocks longer than each place
     for at in range(int(length[0]) if len(length) else 0):
         n = live[at]
-        step = model.steps[state[:, :n] + symbols[first[:n] + at]]
+        step = model.steps[state[:, :n] + symbols[:, first[:n] + at]]
         phrases[:, :n] += step < 0
         state[:, :n] = step ^ (step >> 31)
     total = np.stack([np.bincount(owner, p, len(texts)) for p in phrases])
     return total * model.bits[:, None], letters
 
 
-def _samples(docs: DataFrame, train_docs: int, train_chars: int) -> dict[str, list[str]]:
-    """Excerpts of labelled texts, chosen by a hash of their ids."""
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    excerpt = F.substring("text", 1, 4 * train_chars // train_docs)
+def _samples(docs: DataFrame, train_docs: int, train_bytes: int) -> dict[str, list[str]]:
+    """Whole labelled texts by language, near the usual length first, then by a hash of the text.
+
+    Of a language with very many texts only those with a small hash are ranked, so that
+    no task sees more than some hundred times what is taken.
+    """
     labelled = docs.where(F.col("known") & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    picked = labelled.select("id", "lang", excerpt.alias("text")).withColumn("n", F.row_number().over(chosen))
+    labelled = labelled.select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("hash"))
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min("hash").alias("least"))
+    limit = F.greatest("least", (1 << 40) * 100.0 * train_docs / F.col("n"))
+    few = labelled.join(counts, "lang").where(F.col("hash") <= limit).dropDuplicates(["lang", "hash"])
+    away = F.abs(F.log(F.length("text") / TRAIN_LENGTH))
+    chosen = Window.partitionBy("lang").orderBy(F.floor(away * 2), "hash")
+    rows = few.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= train_docs).select("lang", "n", "text")
     samples: dict[str, list[str]] = {}
-    for row in picked.where(F.col("n") <= train_docs).orderBy("lang", "n").collect():
-        if any(c.isalpha() for c in row["text"]):
+    held: dict[str, int] = {}
+    for row in rows.orderBy("lang", "n").collect():
+        if held.get(row["lang"], 0) < train_bytes and any(c.isalpha() for c in row["text"]):
             samples.setdefault(row["lang"], []).append(row["text"])
+            held[row["lang"]] = held.get(row["lang"], 0) + len(row["text"].encode())
     return samples
 
 
-def identify_languages(
+def language_guess(
     docs: DataFrame,
     known: Column | None = None,
     train_docs: int = TRAIN_DOCS,
-    train_chars: int = TRAIN_CHARS,
-    id_col: str = "doc_id",
+    train_bytes: int = TRAIN_BYTES,
     text_col: str = "text",
     lang_col: str = "lang",
-) -> DataFrame:
-    """Predict the language of every whole text.
-
-    The model learns from excerpts of at most ``train_docs`` texts per language,
-    ``train_chars`` characters in all, among the rows where ``known`` holds and
-    the language is not null.  Returns one row per input row: the id,
-    ``lang_pred`` (a learned language, or ``und`` for a text that is null or has
-    no letter) and ``score``, from 0 to 1: how much more the second-best
-    language needs.  Languages that need the same are taken by name.  With no
-    labelled text at all, everything is ``und``.
-    """
+) -> Column:
+    """An expression for the ``lang`` and ``score`` of each of the ``docs``, see :func:`identify_languages`."""
     texts = docs.select(
-        F.col(id_col).alias("id"),
         F.col(text_col).cast("string").alias("text"),
         F.col(lang_col).alias("lang"),
         (F.lit(True) if known is None else known).alias("known"),
     )
-    samples = _samples(texts, train_docs, train_chars)
-    model = docs.sparkSession.sparkContext.broadcast(build_model(samples, train_chars) if samples else None)
+    samples = _samples(texts, train_docs, train_bytes)
+    model = docs.sparkSession.sparkContext.broadcast(build_model(samples) if samples else None)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = [_predict(model.value, part) for part in _parts(batch.tolist())]
             yield pd.concat(parts) if parts else pd.DataFrame({"lang": [], "score": []})
 
-    guess = F.pandas_udf(predict, "lang string, score double")
-    return texts.select("id", guess("text").alias("guess")).select(
-        F.col("id").alias(id_col), F.col("guess.lang").alias("lang_pred"), F.col("guess.score").alias("score")
-    )
+    return F.pandas_udf(predict, "lang string, score double")(F.col(text_col).cast("string"))
+
+
+def identify_languages(docs: DataFrame, known: Column | None = None, id_col: str = "doc_id", **options: object) -> DataFrame:
+    """Predict the language of every whole text.
+
+    The model learns from whole texts, at most ``train_docs`` per language and no more
+    once they have ``train_bytes`` bytes, among the rows where ``known`` holds and the
+    language is not null.  Every letter of any script can match.  Returns one row per
+    input row: the id, ``lang_pred`` (a learned language, or ``und`` for a text that is
+    null or has no letter) and ``score``, from 0 to 1: how much more the second-best
+    language needs.  Languages that need the same are taken by name.  With no labelled
+    text at all, everything is ``und``.  ``options`` are those of :func:`language_guess`.
+    """
+    guessed = docs.select(F.col(id_col), language_guess(docs, known, **options).alias("guess"))
+    return guessed.select(id_col, F.col("guess.lang").alias("lang_pred"), F.col("guess.score").alias("score"))
 
 
 def _parts(texts: list[str | None], most: int = 2_000_000) -> Iterator[list[str | None]]:

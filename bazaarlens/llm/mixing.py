@@ -12,15 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.words import hashed_words
 from bazaarlens.plans.storage import new_run_folder, write_table
 
-#: Labelled texts of each domain the classifier is trained on, and their characters used.
+#: Labelled texts of each domain that the classifier is trained on, about.
 TRAIN_DOCS = 1_500
-TRAIN_CHARS = 20_000
 
 #: Word hashes fall into so many features.
 FEATURES = 2048
@@ -48,9 +47,8 @@ def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return chances / chances.sum(axis=1, keepdims=True)
 
 
-def fit_classifier(texts: list[str], domains: list[int], shares: np.ndarray) -> np.ndarray:
+def fit_classifier(x: np.ndarray, domains: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression by feature and domain, for domains with these ``shares``."""
-    x, _ = _features(texts)
     y = np.eye(len(shares))[domains]
     weight = (shares / np.maximum(y.sum(axis=0), 1))[domains][:, None]
     weights, moved = np.zeros((x.shape[1], len(shares))), np.zeros((x.shape[1], len(shares)))
@@ -73,8 +71,8 @@ def mixing_rates(
 ) -> DataFrame:
     """How often to use each document so that domains meet the ``targets``.
 
-    ``labels`` names the domain of some ids; those in ``targets``, at most
-    ``train_docs`` of each chosen by a hash of the id, train the classifier.
+    ``labels`` names the domain of some ids.  The whole texts of those in ``targets``,
+    about ``train_docs`` of each at most, chosen by a hash of the id, train the classifier.
     ``targets`` are positive shares of all words.  The mix has the size that
     changes rates least.  Returns one row per input row: the id, ``n_words``,
     ``posteriors`` (the chance of each domain, in the order of ``targets``) and
@@ -93,21 +91,31 @@ def mixing_rates(
     marked = labels.select(F.col(id_col).alias("id"), F.col(domain_col).alias("domain")).dropna()
     marked = marked.where(F.col("domain").isin(names)).dropDuplicates(["id"])
     counts = {r["domain"]: r["count"] for r in marked.groupBy("domain").count().collect()}
-    order = Window.partitionBy("domain").orderBy(F.xxhash64("id"), "id")
-    chosen = marked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= train_docs)
+    # Chosen by a hash below a limit for each domain, so no task ranks the texts of one.
+    drawn = F.pmod(F.xxhash64("id", F.lit("mixing")), F.lit(1 << 30)) / (1 << 30)
+    limit = F.lit(0.0)
+    for name, count in counts.items():
+        limit = F.when(F.col("domain") == name, min(1.0, train_docs / count)).otherwise(limit)
+
+    def describe(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            features, _ = _features(part["text"].tolist())
+            yield pd.DataFrame({"domain": part["domain"], "features": [row.tobytes() for row in features.astype(np.float32)]})
+
+    # Only features reach the driver, of the same size however long the texts are.
     examples = (
-        texts.join(F.broadcast(chosen), "id")  # at most train_docs rows for each target
-        .select("domain", "n", F.substring("text", 1, TRAIN_CHARS).alias("text"))
+        texts.join(marked.where(drawn < limit), "id")
         .where("text IS NOT NULL")
-        .orderBy("domain", "n", "text")
-        .collect()
+        .select("domain", "text")
+        .mapInPandas(describe, "domain string, features binary")
+        .toPandas()
+        .sort_values(["domain", "features"])
     )
     weights = None
-    if examples:
+    if len(examples):
         shares = np.array([counts.get(name, 0) for name in names], float)
-        weights = fit_classifier(
-            [r["text"] for r in examples], [names.index(r["domain"]) for r in examples], shares / shares.sum()
-        )
+        features = np.frombuffer(b"".join(examples["features"]), np.float32).reshape(len(examples), -1)
+        weights = fit_classifier(features, examples["domain"].map(names.index).to_numpy(int), shares / shares.sum())
 
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:

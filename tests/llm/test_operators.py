@@ -48,6 +48,18 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= row["score"] <= 1 for row in got.values())
 
 
+def test_languages_of_many_scripts(spark):
+    """Made-up texts of random letters from each script's own range, and from parts of one script."""
+    rng = random.Random(2)
+    ranges = {"ko": (0xAC00, 0xAE00), "ru": (0x430, 0x450), "el": (0x3B1, 0x3C9), "zh": (0x4E00, 0x4F00), "hi": (0x905, 0x930), "en": (97, 123)}
+    words = {lang: ["".join(chr(rng.randrange(*span)) for _ in range(rng.randint(2, 6))) for _ in range(80)] for lang, span in ranges.items()}
+    words["ja"] = [word[::-1] for word in words["zh"]]  # the same letters in another order
+    langs = [lang for lang in words for _ in range(30)]
+    docs = documents(spark, [" ".join(rng.choices(words[lang], k=25)) for lang in langs], langs)
+    got = by_id(identify_languages(docs, known=docs["doc_id"] % 2 == 0))
+    assert [got[k]["lang_pred"] for k in range(len(langs))] == langs
+
+
 def test_languages_without_labels_or_rows(spark):
     assert by_id(identify_languages(documents(spark, ["text"])))[0]["lang_pred"] == "und"
     assert identify_languages(spark.createDataFrame([], DOCS)).collect() == []

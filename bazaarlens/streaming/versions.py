@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bazaarlens.plans.storage import list_folder
 from bazaarlens.sources.schemas import table_schema
 from bazaarlens.sources.tables import conform
 
@@ -73,13 +74,6 @@ def claim_table(spark: SparkSession, path: str, batches: list[int], checkpoint:
         spark.createDataFrame([(checkpoint,)], "value string").coalesce(1).write.mode("overwrite").text(owner)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
-
-
 def partition_ids(spark: SparkSession, path: str, column: str) -> list[int]:
     """The ids of the stored partitions, ascending; none if the table was never written."""
     names = list_folder(spark, path)

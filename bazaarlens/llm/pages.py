@@ -12,9 +12,11 @@ as such.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -45,12 +47,12 @@ OTHER_WORDS = frozenset(
     " newsletter subscribe signup login search share social related recommended pagination copyright".split()
 )
 HEADERS = frozenset(["header"])
-COMMENTS = frozenset("comment comments disqus replies respond".split())
+COMMENTS = frozenset("comment comments disqus opinions reactions replies respond responses talkback".split())
 
 #: Words that class names of such parts are made up with, as in "share-buttons".
 PART_WORDS = frozenset(
     "area bar block box button buttons container content form icons inner item items link links list posts"
-    " section thread widget wrap wrapper".split()
+    " reader readers section thread user users widget wrap wrapper".split()
 )
 
 _TAG = re.compile(
@@ -89,26 +91,46 @@ def _is_other_part(tag: str, attributes: str, in_article: bool) -> bool:
     return not words.isdisjoint(OTHER_WORDS | COMMENTS | (frozenset() if in_article else HEADERS))
 
 
-def read_blocks(html: str | None) -> list[tuple[str, str, bool]]:
-    """The page's blocks of text in order: the elements around each, its text, and whether an article holds it.
+class Place(NamedTuple):
+    """Where a block of text stands."""
+
+    path: int  # a hash of the elements around it
+    headline: bool
+    article: int  # the article or main element that holds it, counted from 1; 0 for none
+    element: bool  # whether it has an element of its own there
+
+
+class Open(NamedTuple):
+    """An element whose end is still to come."""
+
+    tag: str
+    left_out: bool
+    place: Place
+
+
+def read_blocks(html: str | None) -> list[tuple[Place, str, bool]]:
+    """The page's blocks of text in order: where each stands, its text, and whether an article holds it.
 
     Parts that are named as something else than the article are left out.
     """
-    blocks: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, left out, in an article
+    blocks: list[tuple[Place, str, bool]] = []
+    top = Open("", False, Place(0, False, 0, True))
+    stack: list[Open] = [top]
+    waiting: Counter[str] = Counter()  # open elements by tag
     line: list[str] = []
     html = html or ""
-    at = 0
+    at = articles = 0
 
     def finish() -> None:
         text = " ".join(unescape("".join(line)).split())
         if text:
-            blocks.append(("/".join(tag for tag, _, _ in stack if tag not in INLINE), text, bool(stack) and stack[-1][2]))
+            place = stack[-1].place
+            blocks.append((place, text, place.article > 0))
         line.clear()
 
     while at < len(html):
         found = _TAG.search(html, at)
-        if not (stack and stack[-1][1]):
+        if not stack[-1].left_out:
             line.append(html[at : found.start() if found else len(html)])
         if not found:
             break
@@ -121,48 +143,66 @@ def read_blocks(html: str | None) -> list[tuple[str, str, bool]]:
         elif tag == "br":
             line.append(" ")
         if end:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            closed = None
+            while waiting[tag] and closed != tag:
+                closed = stack.pop().tag
+                waiting[closed] -= 1
         elif tag in RAW:
             close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
             at = close.end() if close else len(html)
         elif tag not in EMPTY and not attributes.endswith("/"):
-            if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == tag:
-                stack.pop()
-            _, out, inside = stack[-1] if stack else ("", False, False)
-            inside = inside or tag in ("article", "main")
-            stack.append((tag, out or _is_other_part(tag, attributes, inside), inside))
+            if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack[-1].tag == tag:
+                waiting[stack.pop().tag] -= 1
+            _, out, place = stack[-1]
+            if tag not in INLINE:
+                begins = tag in ("article", "main")
+                articles += begins and not place.article
+                place = Place(
+                    crc32(f"/{tag}".encode(), place.path),
+                    place.headline or tag == "h1",
+                    place.article or articles * begins,
+                    not begins,
+                )
+            stack.append(Open(tag, out or _is_other_part(tag, attributes, place.article > 0), place))
+            waiting[tag] += 1
     finish()
     return blocks
 
 
 class Block(NamedTuple):
-    """A block of text: a hash of its host, elements and text, the text, and where it stands."""
+    """A block of text: hashes of its place on the host, without and with its text, the text, and its :class:`Place`."""
 
+    frame: int
     token: int
     text: str
     headline: bool
-    inside: bool  # an article
+    article: int
+    element: bool
 
 
 #: The columns that hold the fields of a page's blocks.
-PARTS = {"tokens": "long", "texts": "string", "headlines": "boolean", "inside": "boolean"}
+PARTS = {"frames": "long", "tokens": "long", "texts": "string", "headlines": "boolean", "articles": "int", "elements": "boolean"}
 
 
 def _read_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every page's blocks: their hashes by host, elements and text, their texts, and whether they are headlines and in articles."""
+    """Every page with the fields of its blocks, see :class:`Block`."""
     for batch in batches:
         pages = [read_blocks(html) for html in batch.pop("html")]
-        keys = [f"{host}\n{path}={text}" for host, blocks in zip(batch["host"], pages) for path, text, _ in blocks]
-        hashes = hash_array(np.array(keys, object), categorize=False).view(np.int64)
+        frames = [f"{host}\n{place.path}" for host, blocks in zip(batch["host"], pages) for place, *_ in blocks]
+        texts = [text for blocks in pages for _, text, _ in blocks]
         ends = np.cumsum([len(blocks) for blocks in pages])
+
+        def hashed(keys: list[str]) -> list[np.ndarray]:
+            hashes = hash_array(np.array(keys, object), categorize=False).view(np.int64)
+            return [hashes[end - len(blocks) : end] for end, blocks in zip(ends, pages)]
+
         yield batch.assign(
-            tokens=[hashes[end - len(blocks) : end] for end, blocks in zip(ends, pages)],
+            frames=hashed(frames),
+            tokens=hashed([f"{frame}={text}" for frame, text in zip(frames, texts)]),
             texts=[[text for _, text, _ in blocks] for blocks in pages],
-            headlines=[["h1" in path.split("/") for path, *_ in blocks] for blocks in pages],
-            inside=[[inside for *_, inside in blocks] for blocks in pages],
+            headlines=[[place.headline for place, *_ in blocks] for blocks in pages],
+            articles=[[place.article for place, *_ in blocks] for blocks in pages],
+            elements=[[place.element for place, *_ in blocks] for blocks in pages],
         )
 
 
@@ -173,30 +213,37 @@ def _size(blocks: list[Block]) -> int:
 def own_blocks(blocks: list[Block], shared: list[tuple[int, int, int]], host_pages: int) -> list[Block]:
     """The blocks that hold the page's article.
 
-    ``shared`` has the page's tokens that other pages have too, each with its
-    number of pages and the fingerprint of its occurrences.  A class on fewer
+    ``shared`` has the page's tokens and frames that other pages have too, each with
+    its number of pages and the fingerprint of its occurrences.  A class on fewer
     than half of the host's pages is a template's only if it has several texts, no
     headline, and less of the page than what it surrounds; otherwise it is a phrase
-    that recurs, or an article with more than one address.
+    that recurs, or an article with more than one address.  In article elements, text
+    belongs to the template only if at least half of the pages with text in that place
+    have it.
     """
+    pages = {token: on_pages for token, on_pages, _ in shared}
     classes: dict[tuple[int, int], set[int]] = {}
     for token, on_pages, vector in shared:
         classes.setdefault((on_pages, vector), set()).add(token)
     for (on_pages, _), tokens in sorted(classes.items(), reverse=True):
-        rest = [block for block in blocks if block.token not in tokens]
+        held, rest = [], []
+        for block in blocks:
+            recurs = block.token in tokens and (not block.article or 2 * on_pages >= pages.get(block.frame, 0))
+            (held if recurs else rest).append(block)
         if on_pages == host_pages:
             nested = True
         elif 2 * on_pages >= host_pages:
             nested = bool(rest)
         else:
-            held = [block for block in blocks if block.token in tokens]
             several = len({block.text for block in held}) > 1
             nested = several and not any(block.headline for block in held) and _size(held) < _size(rest)
         if nested:
             blocks = rest
-    # Article elements that hold less than what is around them are teasers or quotes.
-    inside = [block for block in blocks if block.inside]
-    return inside if 2 * _size(inside) >= _size(blocks) else blocks
+    # Several article elements that hold less than what is around them are teasers, and
+    # one whose text has no element of its own is a quote.  Otherwise the article is there.
+    inside = [block for block in blocks if block.article]
+    real = len({block.article for block in inside}) == 1 and any(block.element for block in inside)
+    return inside if real or 2 * _size(inside) >= _size(blocks) else blocks
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -218,8 +265,9 @@ def extract_articles(
     article's blocks in page order with a line break between them.  White space
     within a block is one space, and character references are decoded.  Text
     that templates of the host repeat is left out, in articles too, and so are
-    parts that are named as something else.  If ``article`` and ``main``
-    elements hold most of the rest, only their text counts.  Pages that are null
+    parts that are named as something else.  If the page has one ``article`` or
+    ``main`` element with paragraphs, or several with most of the text, only their
+    text counts.  Pages that are null
     or empty, or hold no article text, get an empty text, and say nothing about
     templates.  Pages without a usable URL share no template.
     """
@@ -243,7 +291,7 @@ def extract_articles(
         .where(F.size("tokens") > 0)
         # The host itself stands for the page body, which all its pages have.
         .withColumn("host", F.xxhash64("host"))
-        .select("host", "page", F.explode(F.concat("tokens", F.array("host"))).alias("token"))
+        .select("host", "page", F.explode(F.concat("tokens", F.array_distinct("frames"), F.array("host"))).alias("token"))
         .groupBy("host", "page", "token")
         .agg(F.count("*").alias("n"))
     )

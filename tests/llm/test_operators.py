@@ -17,7 +17,7 @@ from bazaarlens.llm import mixing, neighbours, toxicity
 from bazaarlens.llm.components import connected_components
 from bazaarlens.llm.exact import DigestIndex, exact_duplicates
 from bazaarlens.llm.language import identify_languages
-from bazaarlens.llm.lines import drop_common_lines
+from bazaarlens.llm.lines import LineRuns, drop_common_lines
 from bazaarlens.llm.near import near_duplicates
 from bazaarlens.llm.pages import extract_articles, read_blocks
 from bazaarlens.llm.secrets import find_secrets
@@ -167,6 +167,20 @@ def test_common_lines_go_everywhere(spark):
     assert [(got[k]["text"], got[k]["n_lines"]) for k in (11, 12)] == [("", 1), ("", 1)]
 
 
+def test_line_runs_count_on_in_a_later_session(spark):
+    """Random lines in 11 batches, against a plain count; the runs are opened anew before each."""
+    rng = random.Random(8)
+    folder, seen = new_run_folder(spark, "line-runs"), []
+    for _ in range(11):
+        batch = [bytes([rng.randrange(1 + rng.randrange(60))]) for _ in range(40)]
+        seen += batch
+        runs = LineRuns(spark, folder, enough=10, fanout=3)
+        runs.add(spark.createDataFrame([(line,) for line in batch], "line binary"))
+    found = {bytes(row["line"]) for row in LineRuns(spark, folder, enough=10, fanout=3).common().collect()}
+    assert found == {line for line in seen if seen.count(line) >= 10}
+    assert runs.runs == [(0, 8), (9, 9), (10, 10)]
+
+
 def test_exact_duplicates_now_and_later(spark):
     index = DigestIndex(spark, new_run_folder(spark, "test-index"), buckets=4)
     got = by_id(exact_duplicates(documents(spark, ["a", "b", "a", None, ""]), index))
@@ -289,6 +303,35 @@ def test_articles_without_what_templates_repeat(spark):
     assert {got[k] for k in (40, 41, 42)} == {"Same text"}
 
 
+def test_a_short_article_brings_nothing_along(spark):
+    # All pages and readers are made up.
+    page = (
+        "<div>Daily News</div><article><p>Rain {0}.</p><p>Sun {0}.</p></article>"
+        "<div class='{1}'><p>I do not agree at all with what was said about day {0}, and I will say why.</p></div>"
+    )
+    kinds = ["reader-opinions", "x", "talk", "comments", "y"]
+    rows = [(k, f"http://c.example/{k}", page.format(k, kind)) for k, kind in enumerate(kinds)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {row["page_id"]: row["text"] for row in extract_articles(pages).collect()}
+    assert got == {k: f"Rain {k}.\nSun {k}." for k in range(5)}
+
+
+def test_articles_keep_paragraphs_that_recur(spark):
+    # Three of twelve articles quote the same two made-up lines.
+    quote = "<p>The quoted first line.</p><p>And its second line.</p>"
+    def body(k):
+        return f"<div>Site</div><article><h1>No {k}</h1><p>Story number {k} has a text of its own here.</p>{quote * (k < 3)}<p>Share it</p></article>"
+    pages = spark.createDataFrame([(k, f"http://d.example/{k}", body(k)) for k in range(12)], "page_id long, url string, html string")
+    got = {row["page_id"]: row["text"] for row in extract_articles(pages).collect()}
+    story = "No {0}\nStory number {0} has a text of its own here."
+    assert got == {k: story.format(k) + "\nThe quoted first line.\nAnd its second line." * (k < 3) for k in range(12)}
+
+
+def test_pages_with_very_many_open_elements():
+    blocks = read_blocks("<div>x</span>" * 40_000 + "</p>" * 40_000)
+    assert len(blocks) == 40_000 and {text for _, text, _ in blocks} == {"x"}
+
+
 def test_articles_keep_parts_named_after_their_subject():
     page = (
         '<article><h2 id="how-to-share-files">How to share files</h2><section id="related-work"><p>Others</p></section>'

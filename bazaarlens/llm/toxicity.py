@@ -148,9 +148,10 @@ def score_toxicity(
     marked = marked.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     fold = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT))
-    labelled = texts.join(marked, "id").where("text IS NOT NULL")
+    # There may be as many labels as texts, so they are never broadcast here.
+    labelled = texts.join(marked.where(fold != 0).hint("shuffle_hash"), "id").where("text IS NOT NULL")
     sizes = {row["toxic"]: row["count"] for row in marked.groupBy("toxic").count().collect()}
-    model = build_model(*_word_texts(labelled.where(fold != 0)))
+    model = build_model(*_word_texts(labelled))
 
     # Chosen by hash, so no task ranks the texts of a class.
     share = {toxic: min(1.0, SCALE_DOCS * HELD_OUT / n) for toxic, n in sizes.items()}
@@ -162,7 +163,8 @@ def score_toxicity(
         for batch in batches:
             yield pd.Series(evidence(counted.value, batch.tolist()))
 
-    held = labelled.where((fold == 0) & (drawn < limit)).select("toxic", F.pandas_udf(weigh, "double")("text").alias("x"))
+    few = F.broadcast(marked.where((fold == 0) & (drawn < limit)))  # some SCALE_DOCS of each class
+    held = texts.join(few, "id").where("text IS NOT NULL").select("toxic", F.pandas_udf(weigh, "double")("text").alias("x"))
     held = held.toPandas().sort_values(["toxic", "x"])
     toxic = held["toxic"].to_numpy(bool)
     weight = np.where(toxic, 1 / share.get(True, 1.0), 1 / share.get(False, 1.0))

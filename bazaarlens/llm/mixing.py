@@ -24,6 +24,9 @@ TRAIN_DOCS = 1_500
 #: Word hashes fall into so many features.
 FEATURES = 2048
 
+#: The classifier is trained until no weight moves by more in a step.
+SETTLED = 2e-3
+
 #: Steps of the fit at most, and the error relative to all words that ends it.
 STEPS = 20
 TOLERANCE = 1e-6
@@ -55,6 +58,8 @@ def fit_classifier(x: np.ndarray, domains: np.ndarray, shares: np.ndarray) -> np
     for _ in range(400):
         moved = 0.9 * moved + 2.0 * (x.T @ (weight * (y - _chances(weights, x))) - 1e-4 * weights)
         weights = weights + moved
+        if np.abs(moved).max() < SETTLED:
+            break
     return weights
 
 
@@ -104,7 +109,7 @@ def mixing_rates(
 
     # Only features reach the driver, of the same size however long the texts are.
     examples = (
-        texts.join(marked.where(drawn < limit), "id")
+        texts.join(F.broadcast(marked.where(drawn < limit)), "id")  # some train_docs rows for each target
         .where("text IS NOT NULL")
         .select("domain", "text")
         .mapInPandas(describe, "domain string, features binary")
@@ -114,7 +119,7 @@ def mixing_rates(
     weights = None
     if len(examples):
         shares = np.array([counts.get(name, 0) for name in names], float)
-        features = np.frombuffer(b"".join(examples["features"]), np.float32).reshape(len(examples), -1)
+        features = np.frombuffer(b"".join(examples["features"]), np.float32).reshape(len(examples), -1).astype(float)
         weights = fit_classifier(features, examples["domain"].map(names.index).to_numpy(int), shares / shares.sum())
 
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

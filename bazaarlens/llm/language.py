@@ -161,9 +161,13 @@ def _samples(docs: DataFrame, train_docs: int, train_bytes: int) -> dict[str, li
     """
     labelled = docs.where(F.col("known") & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("hash"))
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min("hash").alias("least"))
-    limit = F.greatest("least", (1 << 40) * 100.0 * train_docs / F.col("n"))
-    few = labelled.join(counts, "lang").where(F.col("hash") <= limit).dropDuplicates(["lang", "hash"])
+    # One row for each language.
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min("hash").alias("least")).collect()
+    limit = F.lit(0)
+    for row in counts:
+        share = max(row["least"], int((1 << 40) * min(1.0, 20 * train_docs / row["n"])))
+        limit = F.when(F.col("lang") == row["lang"], share).otherwise(limit)
+    few = labelled.where(F.col("hash") <= limit).dropDuplicates(["lang", "hash"])
     away = F.abs(F.log(F.length("text") / TRAIN_LENGTH))
     chosen = Window.partitionBy("lang").orderBy(F.floor(away * 2), "hash")
     rows = few.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= train_docs).select("lang", "n", "text")

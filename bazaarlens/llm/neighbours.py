@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from bazaarlens.plans.storage import new_run_folder, write_table
 
 #: Projections, and the chance with which the stopping test keeps a true neighbour.
-PROJECTIONS = 8
-CONFIDENCE = 0.98
+PROJECTIONS = 16
+CONFIDENCE = 0.95
 
 #: Vectors in the sample that the cells are cut by, wanted in a cell and in a
 #: leaf of a cell's own tree, and cells at most; fuller cells are searched in blocks.
@@ -97,7 +97,8 @@ def _search(space: _Space, stop: float, count: int):
             leaves = [g for g in _cut(points, max(0, (len(ids) // LEAF_ROWS).bit_length()))[2] if len(g)]
             low = np.stack([points[g].min(axis=0) for g in leaves])
             high = np.stack([points[g].max(axis=0) for g in leaves])
-            leaf_data, leaf_ids = [data[g] for g in leaves], [ids[g] for g in leaves]
+            leaf_data, leaf_ids, leaf_points = ([x[g] for g in leaves] for x in (data, ids, points))
+            leaf_squares = [(p**2).sum(axis=1) for p in leaf_points]
             asked = np.stack(queries["vector"]).astype(np.float64)
             for own, vector, point, worst in zip(
                 queries["id"], asked, space.project(asked, query=True), queries["worst"]
@@ -106,13 +107,16 @@ def _search(space: _Space, stop: float, count: int):
                 norm = float(vector @ vector) + space.longest**2
                 scores, names = np.zeros(0), np.zeros(0, np.int64)
                 for leaf in np.argsort(away, kind="stable"):
-                    # A neighbour must beat `worst`; its true distance is then under this.
-                    if away[leaf] > stop * max(norm - 2 * worst, 0.0) + 1e-9:
+                    # A neighbour must beat `worst`; its true distance is then under a limit.
+                    reach = stop * max(norm - 2 * worst, 0.0) + 1e-9
+                    if away[leaf] > reach:
                         break
-                    own_scores = leaf_data[leaf] @ vector
-                    good = (own_scores >= worst) & (leaf_ids[leaf] != own)
+                    near = leaf_squares[leaf] - 2 * (leaf_points[leaf] @ point) + point @ point <= reach
+                    near &= leaf_ids[leaf] != own
+                    own_scores, own_names = leaf_data[leaf][near] @ vector, leaf_ids[leaf][near]
+                    good = own_scores >= worst
                     scores = np.concatenate([scores, own_scores[good]])
-                    names = np.concatenate([names, leaf_ids[leaf][good]])
+                    names = np.concatenate([names, own_names[good]])
                     best = np.lexsort((names, -scores))[:count]
                     scores, names = scores[best], names[best]
                     if len(scores) == count:

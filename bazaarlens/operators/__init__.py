@@ -5,6 +5,7 @@ Every function takes a :class:`~bazaarlens.sources.MarketplaceTables` bundle
 reads an intermediate table more than once store it when built.
 """
 
+from bazaarlens.operators.backlog import order_backlog_by_day
 from bazaarlens.operators.baskets import products_bought_together
 from bazaarlens.operators.categories import (
     category_pareto,
@@ -18,6 +19,7 @@ from bazaarlens.operators.categories import (
     product_categories,
 )
 from bazaarlens.operators.centres import distribution_centres
+from bazaarlens.operators.cube import sales_change_drivers, sales_cube
 from bazaarlens.operators.customers import customer_order_frequency, customer_segments
 from bazaarlens.operators.distances import lane_distance_costs
 from bazaarlens.operators.durations import stage_duration_curves
@@ -61,6 +63,7 @@ from bazaarlens.operators.pricing import (
 )
 from bazaarlens.operators.products import pareto_top_products
 from bazaarlens.operators.reviews import satisfaction_drivers
+from bazaarlens.operators.risks import late_delivery_risk
 from bazaarlens.operators.sales import (
     monthly_order_value,
     monthly_order_volume,
@@ -75,7 +78,8 @@ from bazaarlens.operators.sales import (
     quarterly_sales_growth,
     quarterly_sales_growth_all,
 )
-from bazaarlens.operators.sellers import seller_sales, top_sellers
+from bazaarlens.operators.sellers import seller_sales, seller_scorecard, top_sellers
+from bazaarlens.operators.suppliers import key_sellers
 
 __all__ = [
     "category_fulfillment",
@@ -99,7 +103,9 @@ __all__ = [
     "enriched_order_items",
     "freight_by_weight",
     "fulfillment_lead_times",
+    "key_sellers",
     "lane_distance_costs",
+    "late_delivery_risk",
     "late_orders",
     "monthly_delivery_performance",
     "monthly_order_value",
@@ -107,6 +113,7 @@ __all__ = [
     "on_time_delivery",
     "on_time_rate",
     "open_order_ageing",
+    "order_backlog_by_day",
     "order_payment_lines",
     "order_product_totals",
     "order_status_by_month",
@@ -130,9 +137,12 @@ __all__ = [
     "quarterly_sales_growth_all",
     "referential_integrity",
     "repeat_customer_share",
+    "sales_change_drivers",
+    "sales_cube",
     "satisfaction_drivers",
     "seller_handover_delays",
     "seller_sales",
+    "seller_scorecard",
     "shipping_lanes",
     "stage_duration_curves",
     "state_demand",

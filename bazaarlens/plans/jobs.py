@@ -10,6 +10,7 @@ folder under the session's checkpoint folder and return the stored table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,18 @@ from bazaarlens import streaming
 from bazaarlens.plans.cleaning import clean_tables
 from bazaarlens.plans.storage import new_run_folder, write_table
 from bazaarlens.sources.schemas import TABLE_NAMES
-from bazaarlens.sources.tables import load_tables, read_table
+from bazaarlens.sources.tables import MarketplaceTables, load_tables, read_table
 
 
-def _t(spark: SparkSession, folder: str):
-    return load_tables(spark, folder)
+def _report(operator: Callable[[MarketplaceTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The operator as a job over a folder of tables, with its default parameters."""
+
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return operator(load_tables(spark, folder))
+
+    job.__name__ = job.__qualname__ = operator.__name__
+    job.__doc__ = operator.__doc__
+    return job
 
 
 # Intermediate tables
@@ -33,261 +41,114 @@ def _t(spark: SparkSession, folder: str):
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Roll item lines up per order and store the order totals table."""
     out = new_run_folder(spark, "order_totals")
-    return write_table(ops.order_totals(_t(spark, folder)), out)
-
-
-def orders_with_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.orders_with_totals(_t(spark, folder))
+    return write_table(ops.order_totals(load_tables(spark, folder)), out)
 
 
-def order_product_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.order_product_totals(_t(spark, folder))
+orders_with_totals = _report(ops.orders_with_totals)
+order_product_totals = _report(ops.order_product_totals)
 
 
 def enriched_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Denormalise item lines with category, English name and seller state, and store them."""
     out = new_run_folder(spark, "enriched_order_items")
-    return write_table(ops.enriched_order_items(_t(spark, folder)), out)
-
-
-# Sales over time
-
-
-def monthly_order_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.monthly_order_volume(_t(spark, folder))
-
-
-def quarterly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.quarterly_sales(_t(spark, folder))
-
-
-def quarterly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.quarterly_sales_growth(_t(spark, folder))
-
+    return write_table(ops.enriched_order_items(load_tables(spark, folder)), out)
 
-def quarterly_sales_growth_all(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.quarterly_sales_growth_all(_t(spark, folder))
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum up sales for every choice of month, category and customer state, and store the cube."""
+    out = new_run_folder(spark, "sales_cube")
+    return write_table(ops.sales_cube(load_tables(spark, folder)), out)
 
-def order_status_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.order_status_snapshot(_t(spark, folder))
-
-
-def open_order_ageing(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.open_order_ageing(_t(spark, folder))
-
-
-def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.order_status_by_month(_t(spark, folder))
-
-
-def repeat_customer_share(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.repeat_customer_share(_t(spark, folder))
-
-
-def monthly_order_value(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.monthly_order_value(_t(spark, folder))
-
-
-def purchase_time_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.purchase_time_profile(_t(spark, folder))
 
+# Sales over time
 
-def customer_order_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.customer_order_frequency(_t(spark, folder))
+monthly_order_volume = _report(ops.monthly_order_volume)
+quarterly_sales = _report(ops.quarterly_sales)
+quarterly_sales_growth = _report(ops.quarterly_sales_growth)
+quarterly_sales_growth_all = _report(ops.quarterly_sales_growth_all)
+sales_change_drivers = _report(ops.sales_change_drivers)
+order_status_snapshot = _report(ops.order_status_snapshot)
+open_order_ageing = _report(ops.open_order_ageing)
+order_status_by_month = _report(ops.order_status_by_month)
+repeat_customer_share = _report(ops.repeat_customer_share)
+monthly_order_value = _report(ops.monthly_order_value)
+purchase_time_profile = _report(ops.purchase_time_profile)
+customer_order_frequency = _report(ops.customer_order_frequency)
 
 
 # Categories
 
-
-def category_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.category_sales(_t(spark, folder))
-
-
-def category_sales_share(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.category_sales_share(_t(spark, folder))
-
-
-def category_sales_pct(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.category_sales_pct(_t(spark, folder))
-
-
-def category_pareto(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.category_pareto(_t(spark, folder))
-
-
-def pareto_top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.pareto_top_categories(_t(spark, folder))
-
-
-def category_sales_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.category_sales_share_by_year(_t(spark, folder))
-
-
-def category_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.category_sales_forecast(_t(spark, folder))
+category_sales = _report(ops.category_sales)
+category_sales_share = _report(ops.category_sales_share)
+category_sales_pct = _report(ops.category_sales_pct)
+category_pareto = _report(ops.category_pareto)
+pareto_top_categories = _report(ops.pareto_top_categories)
+category_sales_share_by_year = _report(ops.category_sales_share_by_year)
+category_sales_forecast = _report(ops.category_sales_forecast)
 
 
 # Products and customers
 
-
-def pareto_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.pareto_top_products(_t(spark, folder))
-
-
-def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.products_bought_together(_t(spark, folder))
-
-
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.customer_segments(_t(spark, folder))
-
-
-def satisfaction_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.satisfaction_drivers(_t(spark, folder))
+pareto_top_products = _report(ops.pareto_top_products)
+products_bought_together = _report(ops.products_bought_together)
+customer_segments = _report(ops.customer_segments)
+satisfaction_drivers = _report(ops.satisfaction_drivers)
 
 
 # Fulfillment
 
-
-def stage_duration_curves(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.stage_duration_curves(_t(spark, folder))
-
-
-def distribution_centres(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.distribution_centres(_t(spark, folder))
-
-
-def lane_distance_costs(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.lane_distance_costs(_t(spark, folder))
-
-
-def delivery_stages(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.delivery_stages(_t(spark, folder))
-
-
-def fulfillment_lead_times(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.fulfillment_lead_times(_t(spark, folder))
-
-
-def on_time_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.on_time_delivery(_t(spark, folder))
-
-
-def on_time_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.on_time_rate(_t(spark, folder))
-
-
-def delivery_stages_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.delivery_stages_by_state(_t(spark, folder))
-
-
-def late_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.late_orders(_t(spark, folder))
-
-
-def seller_handover_delays(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.seller_handover_delays(_t(spark, folder))
-
-
-def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.shipping_lanes(_t(spark, folder))
-
-
-def category_fulfillment(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.category_fulfillment(_t(spark, folder))
-
-
-def monthly_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.monthly_delivery_performance(_t(spark, folder))
-
-
-def freight_by_weight(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.freight_by_weight(_t(spark, folder))
+order_backlog_by_day = _report(ops.order_backlog_by_day)
+late_delivery_risk = _report(ops.late_delivery_risk)
+stage_duration_curves = _report(ops.stage_duration_curves)
+distribution_centres = _report(ops.distribution_centres)
+lane_distance_costs = _report(ops.lane_distance_costs)
+delivery_stages = _report(ops.delivery_stages)
+fulfillment_lead_times = _report(ops.fulfillment_lead_times)
+on_time_delivery = _report(ops.on_time_delivery)
+on_time_rate = _report(ops.on_time_rate)
+delivery_stages_by_state = _report(ops.delivery_stages_by_state)
+late_orders = _report(ops.late_orders)
+seller_handover_delays = _report(ops.seller_handover_delays)
+shipping_lanes = _report(ops.shipping_lanes)
+category_fulfillment = _report(ops.category_fulfillment)
+monthly_delivery_performance = _report(ops.monthly_delivery_performance)
+freight_by_weight = _report(ops.freight_by_weight)
 
 
 # Sellers
 
-
-def top_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.top_sellers(_t(spark, folder))
+top_sellers = _report(ops.top_sellers)
+seller_scorecard = _report(ops.seller_scorecard)
+key_sellers = _report(ops.key_sellers)
 
 
 # Payments
 
-
-def order_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.order_payment_lines(_t(spark, folder))
-
-
-def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.payment_method_mix(_t(spark, folder))
-
-
-def payment_installments_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.payment_installments_mix(_t(spark, folder))
-
-
-def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.payment_reconciliation(_t(spark, folder))
+order_payment_lines = _report(ops.order_payment_lines)
+payment_method_mix = _report(ops.payment_method_mix)
+payment_installments_mix = _report(ops.payment_installments_mix)
+payment_reconciliation = _report(ops.payment_reconciliation)
 
 
 # Prices
 
-
-def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.price_histogram(_t(spark, folder))
-
-
-def price_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.price_band_distribution(_t(spark, folder))
-
-
-def price_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.price_summary(_t(spark, folder))
-
-
-def price_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.price_summary_approx(_t(spark, folder))
-
-
-def customer_price_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.customer_price_stats(_t(spark, folder))
-
-
-def customer_price_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.customer_price_stats_approx(_t(spark, folder))
-
-
-def category_price_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.category_price_stats(_t(spark, folder))
+price_histogram = _report(ops.price_histogram)
+price_band_distribution = _report(ops.price_band_distribution)
+price_summary = _report(ops.price_summary)
+price_summary_approx = _report(ops.price_summary_approx)
+customer_price_stats = _report(ops.customer_price_stats)
+customer_price_stats_approx = _report(ops.customer_price_stats_approx)
+category_price_stats = _report(ops.category_price_stats)
 
 
 # Geography
 
-
-def state_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.state_demand(_t(spark, folder))
-
-
-def state_supply(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.state_supply(_t(spark, folder))
-
-
-def customer_state_share(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.customer_state_share(_t(spark, folder))
-
-
-def state_demand_supply(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.state_demand_supply(_t(spark, folder))
-
-
-def top_customer_states(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.top_customer_states(_t(spark, folder))
-
-
-def states_without_supply(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.states_without_supply(_t(spark, folder))
+state_demand = _report(ops.state_demand)
+state_supply = _report(ops.state_supply)
+customer_state_share = _report(ops.customer_state_share)
+state_demand_supply = _report(ops.state_demand_supply)
+top_customer_states = _report(ops.top_customer_states)
+states_without_supply = _report(ops.states_without_supply)
 
 
 # Loading
@@ -321,8 +182,7 @@ def store_typed_tables(
         return dict(zip(TABLE_NAMES, pool.map(store, TABLE_NAMES)))
 
 
-def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.referential_integrity(_t(spark, folder))
+referential_integrity = _report(ops.referential_integrity)
 
 
 def clean_marketplace_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,3 +294,15 @@ def order_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.run_order_totals_upsert(
         spark, table_files(folder, "order_items"), f"{run}/table", f"{run}/checkpoint"
     )
+
+
+def daily_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream shop_orders and order_items side by side into orders and sales per purchase day."""
+    run = new_run_folder(spark, "daily_sales_stream")
+    return streaming.run_daily_sales(
+        spark,
+        table_files(folder, "shop_orders"),
+        table_files(folder, "order_items"),
+        f"{run}/table",
+        f"{run}/checkpoint",
+    )

@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarlens import operators as ops
 from bazaarlens.operators.centres import moved, served
@@ -239,3 +240,70 @@ def test_each_step_shortens_the_way():
         totals.append(sums[:, 1].sum())
         centres = moved(centres, sums)
     assert all(b <= a * (1 + 1e-12) for a, b in zip(totals, totals[1:]))
+
+
+def ranked_better(risks):
+    """The share of pairs of a late and a punctual order in which the late one has the higher risk."""
+    late, punctual = (np.array([r[1] for r in risks if r[2] is state]) for state in (True, False))
+    wins = (late[:, None] > punctual).mean() + (late[:, None] == punctual).mean() / 2
+    return wins, sum(late) + sum(punctual), len(late)
+
+
+def test_late_delivery_risk(spark):
+    tables = load_tables(spark, os.path.join(data_root(), "sf0.01"))
+    got = sorted(rows(ops.late_delivery_risk(tables)))
+    wins, expected, late = ranked_better(got)
+    assert wins >= 0.75 and abs(expected - late) <= 0.4 * late
+    assert len({r[0] for r in got}) == len(got) and all(0 <= r[1] <= 1 for r in got)
+
+    # What was recorded from the cutoff on, and any status, may not change a risk.
+    orders = tables.shop_orders.withColumn("order_status", F.lit("created"))
+    for c in ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"):
+        orders = orders.withColumn(c, F.when(F.col(c) < F.expr("TIMESTAMP_NTZ '2018-08-01 00:00:00'"), F.col(c)))
+    names = ("order_items", "customers", "sellers")
+    blind = type(tables)({"shop_orders": orders, **{n: tables.table(n) for n in names}})
+    assert sorted(rows(ops.late_delivery_risk(blind))) == [(*r[:2], None) for r in got]
+
+
+def test_late_delivery_risk_without_a_past(t):
+    got = {r[0]: r[1:] for r in rows(ops.late_delivery_risk(t, cutoff="2016-01-01"))}
+    assert len(got) == 7 and {r[0] for r in got.values()} == {0.5}
+    assert [got[o][1] for o in ("o1", "o2", "o3", "o5")] == [False, True, True, None]
+
+
+def sellers_of(spark, sales):
+    """Tables with one item line for each (seller, product, price)."""
+    data = fixture_rows()
+    data["order_items"] = [(f"o{k}", 1, p, s, None, money(str(v)), money("0.00")) for k, (s, p, v) in enumerate(sales)]
+    return fixture_tables(spark, data)
+
+
+def covers(sales, chosen, threshold):
+    """The categories in which the chosen sellers reach the threshold."""
+    reached = Counter(), Counter()
+    for seller, product, value in sales:
+        category = product if product in ("p1", "p2", "p3") else None
+        reached[0][category] += value
+        reached[1][category] += value * (seller in chosen)
+    return {c for c in reached[0] if 100 * reached[1][c] >= threshold * reached[0][c]}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_key_sellers_come_close_to_the_fewest(spark, seed):
+    rng = random.Random(seed)
+    names = [f"s{k}" for k in range(11)]
+    products = ["p1", "p2", "p3", "p4", None]
+    sales = [(s, p, int(rng.paretovariate(1) * 10)) for s in names for p in rng.sample(products, 2)]
+    everywhere = covers(sales, names, 80)
+    fewest = next(n for n in range(1, 12) if any(covers(sales, c, 80) == everywhere for c in combinations(names, n)))
+    got = rows(ops.key_sellers(sellers_of(spark, sales), round_sellers=3))
+    chosen = {r[0] for r in got}
+    assert covers(sales, chosen, 80) == everywhere and len(chosen) == len(got) <= math.ceil(1.25 * fewest)
+    for seller, total, needed in got:
+        assert total == sum(v for s, _, v in sales if s == seller)
+        assert needed == len(everywhere - covers(sales, chosen - {seller}, 80)) >= 1
+
+
+def test_key_sellers_without_sales(spark):
+    assert rows(ops.key_sellers(sellers_of(spark, []))) == []
+    assert rows(ops.key_sellers(sellers_of(spark, [("s1", "p1", 5)]), threshold=0)) == []

@@ -17,11 +17,14 @@ from bazaarlens.sources.tables import SchemaMismatch
 from bazaarlens.streaming import (
     batch_totals,
     order_totals_table,
+    run_daily_sales,
     run_monthly_order_volume,
     run_order_status_counts,
     run_order_totals_upsert,
 )
+from bazaarlens.streaming.daily import DAILY_SALES_STREAM_SQL
 from bazaarlens.streaming.versions import OtherCheckpoint
+from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root
 
 
@@ -164,3 +167,22 @@ def test_stream_refuses_files_without_a_declared_column(spark):
         stored.drop(stored.columns[-1]).write.parquet(f"{run}/{name}")
         with pytest.raises(SchemaMismatch):
             job(spark, f"{run}/{name}", f"{run}/{name}-table", f"{run}/{name}-ckpt")
+
+
+@pytest.mark.parametrize("ahead, behind", [("shop_orders", "order_items"), ("order_items", "shop_orders")])
+def test_daily_sales_match_orders_and_lines_that_arrive_far_apart(spark, ahead, behind):
+    folder = os.path.join(data_root(), "sf0.001")
+    run = tempfile.mkdtemp(prefix="bazaarlens-daily-")
+    paths = {name: _split(spark, folder, name, 3) for name in (ahead, behind)}
+    # The first file arrives once more at the end.
+    for files in paths.values():
+        files.append((files[0][0], "part-again.parquet"))
+    for name in paths:
+        os.makedirs(os.path.join(run, name))
+    for upto in ({ahead: 3, behind: 1}, {ahead: 3, behind: 2}, {ahead: 4, behind: 4}, {ahead: 4, behind: 4}):
+        for name, files in upto.items():
+            _stage(paths[name], files, os.path.join(run, name))
+        got = run_daily_sales(
+            spark, f"{run}/shop_orders", f"{run}/order_items", f"{run}/table", f"{run}/ckpt", max_files_per_trigger=1
+        )
+    assert_same_rows(got, *duckdb_rows(DAILY_SALES_STREAM_SQL, folder))

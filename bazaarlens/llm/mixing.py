@@ -28,8 +28,11 @@ FEATURES = 2048
 SETTLED = 2e-3
 
 #: Steps of the fit at most, and the error relative to all words that ends it.
-STEPS = 20
-TOLERANCE = 1e-6
+STEPS = 30
+TOLERANCE = 1e-5
+
+#: How many times its first size the mix may reach to meet its targets.
+MOST_GROWTH = 2
 
 
 def _features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +82,7 @@ def mixing_rates(
     ``labels`` names the domain of some ids.  The whole texts of those in ``targets``,
     about ``train_docs`` of each at most, chosen by a hash of the id, train the classifier.
     ``targets`` are positive shares of all words.  The mix has the size that
-    changes rates least.  Returns one row per input row: the id, ``n_words``,
+    changes rates least, or grows until its bounds leave room for the targets.  Returns one row per input row: the id, ``n_words``,
     ``posteriors`` (the chance of each domain, in the order of ``targets``) and
     ``rate``, at least ``least_rate``, and at least 1 for documents that most
     likely belong to the domain ``kept``.  Where these bounds rule the targets
@@ -145,46 +148,51 @@ def mixing_rates(
 
 
 def _fit_rates(members: DataFrame, wanted: np.ndarray, least: Column) -> Column:
-    """Least squares with lower bounds, as an expression over a document's posteriors.
+    """Least squares with lower bounds by projected gradient, as an expression over a document's posteriors.
+
+    From using everything once, each step moves every document's rate against the
+    gradient of the domains' errors, then back to its bound if it fell below.  Errors are
+    first weighed by how the domains overlap, so that one step would meet the goal if no
+    bound stood in the way.  Where bounds do and a step brings little, the goal grows: a
+    larger mix leaves more room beside what has to stay.
 
-    The best rates are 1 and a weight for each domain times its chance, or the
-    bound if that is higher.  Newton's steps find the weights.  All that a step
-    needs from the documents are each domain's expected words at the present
-    rates, and how the domains overlap in documents above their bounds.
+    A step is the same few numbers for all documents.  So nothing is stored for them
+    between steps: a pass repeats the steps so far and returns one sum for each domain.
     """
     size = range(len(wanted))
     chance = [F.col("posteriors")[d] for d in size]
-
-    def rate(weights: np.ndarray) -> tuple[Column, Column]:
-        free = F.lit(1.0) + sum(chance[d] * float(weights[d]) for d in size)
-        return free, F.greatest(least, free)
-
-    best, error, step = np.zeros(len(wanted)), np.inf, np.zeros(len(wanted))
-    goal = None
-    for _ in range(STEPS):
-        free, used = rate(best + step)
-        moving = F.when(free >= least, F.col("n_words")).otherwise(0)
-        sums = members.agg(
-            *(F.sum(F.col("n_words") * used * chance[d]) for d in size),
-            *(F.sum(F.col("n_words") * least * chance[d]) for d in size),
-            *(F.sum((moving if goal is not None else F.col("n_words")) * chance[d] * chance[e]) for d in size for e in size),
-        ).first()
-        now, bound, overlap = np.split(np.array([x or 0.0 for x in sums]), [len(wanted), 2 * len(wanted)])
-        if not now.sum():
-            break
-        overlap = overlap.reshape(len(wanted), -1)
-        overlap += np.eye(len(wanted)) * max(1e-6 * np.trace(overlap), 1e-9 * now.sum())
+    steps: list[np.ndarray] = []
+
+    def rate() -> Column:
+        start = F.greatest(least, F.lit(1.0))
+        if not steps:
+            return start
+        taken = F.array(*(F.array(*(F.lit(float(x)) for x in step)) for step in steps))
+        return F.aggregate(taken, start, lambda now, step: F.greatest(least, now - sum(chance[d] * step[d] for d in size)))
+
+    sums = members.agg(
+        *(F.sum(F.col("n_words") * least * chance[d]) for d in size),
+        *(F.sum(F.col("n_words") * chance[d] * chance[e]) for d in size for e in size),
+    ).first()
+    bound, overlap = np.split(np.array([x or 0.0 for x in sums]), [len(wanted)])
+    if not overlap.sum():
+        return rate()
+    overlap = overlap.reshape(len(wanted), -1) + np.eye(len(wanted)) * 1e-9 * overlap.sum()
+    goal, error = None, np.inf
+    while len(steps) < STEPS:
+        used = members.agg(*(F.sum(F.col("n_words") * rate() * chance[d]) for d in size)).first()
+        now = np.array(used, float)
         if goal is None:
             pull = np.linalg.solve(overlap, wanted)
             goal = max(pull @ now / (pull @ wanted), (bound / wanted).max()) * wanted
-        if np.abs(goal - now).max() >= error:
-            step = step / 2  # too far
-            continue
-        best, error = best + step, np.abs(goal - now).max()
-        if error <= TOLERANCE * goal.sum():
+            largest = MOST_GROWTH * goal.sum()
+        before, error = error, np.abs(goal - now).max() / goal.sum()
+        if error <= TOLERANCE:
             break
-        step = np.linalg.solve(overlap, goal - now)
-    return rate(best)[1]
+        if error > 0.7 * before and 1.05 * goal.sum() <= largest:
+            goal = 1.05 * goal
+        steps.append(np.linalg.solve(overlap, now - goal))
+    return rate()
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -159,6 +159,15 @@ def test_mixing_keeps_a_domain_and_meets_its_targets(spark):
     assert used.sum() < 1.2 * 3 * len(texts)
 
 
+def test_mixing_brings_no_training_texts_to_the_driver(spark, monkeypatch):
+    texts = ["river stone green", "stone river walk", "paper music lamp", "music paper light"] * 5  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, "ab"[k % 4 // 2]) for k in range(16)], "doc_id long, domain string")
+    monkeypatch.setattr(type(docs), "toPandas", None)
+    rates = mixing.mixing_rates(docs, labels, {"a": 0.5, "b": 0.5}).collect()
+    assert all((row["posteriors"][0] > 0.5) == (row["doc_id"] % 4 < 2) for row in rates) and len(rates) == 20
+
+
 def test_common_lines_go_everywhere(spark):
     texts = [f"Line {k}\n Shared Line\t\n\nshared line" for k in range(10)] + ["only here\nLINE 3", None, ""]
     got = by_id(drop_common_lines(documents(spark, texts), min_docs=10))
@@ -208,6 +217,15 @@ def linked_by_all_pairs(texts, size, percent):
     return sets, root
 
 
+def test_a_bucket_of_digests_is_one_file_however_many_tasks_write(spark, monkeypatch):
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('made up ', id) AS text")
+    deal = type(docs).repartition
+    monkeypatch.setattr(type(docs), "repartition", lambda self, count, *by: deal(self, 5 * count + 1, *by))
+    index = DigestIndex(spark, new_run_folder(spark, "test-index"), buckets=4)
+    assert exact_duplicates(docs, index).where("kept").count() == 200
+    assert len(index.rows().inputFiles()) == 4
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(4)
     base = [[f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(5)]

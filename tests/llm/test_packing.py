@@ -51,6 +51,15 @@ def test_each_token_lies_in_one_full_window(spark, monkeypatch, held):
         assert len(set(step.values())) == 1 and sum(step.values()) <= 8192
 
 
+def test_words_of_common_letters_need_the_model_alone():
+    definition = load_tokenizer()
+    library = Tokenizer.from_str(definition)
+    encoder = packing._Encoder(definition)
+    encoder.tokenizer = None
+    for word in ["Äpfel,", "naïve", "ÉTÉ's", "Łódź²x½", "İstanbul", "¿ñ?", "l'œuvre", "plain", "$3.5"]:
+        assert np.frombuffer(encoder.encode(word), "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
+
+
 def test_steps_cost_about_the_same():
     windows = [[packing.Piece(None, 0, n), packing.Piece(None, 0, 64 - n)] for n in range(1, 33)]
     groups, count = packing.step_groups(windows, 8 * 64)
